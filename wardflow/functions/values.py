@@ -20,6 +20,10 @@ def sql_value(value: str | int | float) -> str:
     return f"{value!r}D" if isinstance(value, float) else str(value)
 
 
+def sql_array(values: Iterable[str | int | float]) -> str:
+    return f"array({', '.join(map(sql_value, values))})"
+
+
 def finite(name: str) -> Column:
     """The column as a double, with NaN and infinities as null. Spark orders NaN above infinity."""
     return F.expr(f"CASE WHEN abs(double({name})) < double('Infinity') THEN double({name}) END")

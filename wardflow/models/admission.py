@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.values import sql_value
-from wardflow.models.classifier import RiskModel, fit, logistic
+from wardflow.models.encoding import training_set
+from wardflow.models.logistic import LogisticModel, fit_logistic
 from wardflow.models.newton import Likelihood, maximize
 from wardflow.models.study import unambiguous
 from wardflow.operators.reshape import literal_rows, stack
@@ -121,9 +122,9 @@ def admission_outcome_models(spark: SparkSession, data_dir: str, folds: int = FO
     )
     taught_by = {EVENT: study, EARLY_EVENT: study.where(F.col(EVENT) == 1)}
 
-    def fit_without(fold: int, label: str) -> RiskModel:
+    def fit_without(fold: int, label: str) -> LogisticModel:
         others = taught_by[label].where(F.col("fold") != fold)
-        return fit(others, logistic(0.01), ADMISSION_FEATURES, label, key=[PATIENT])
+        return fit_logistic(training_set(others, ADMISSION_FEATURES, label), penalty=0.01)
 
     tasks = list(product(range(folds), taught_by))
     models = dict(zip(tasks, concurrently(spark, [partial(fit_without, *task) for task in tasks])))

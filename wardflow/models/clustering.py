@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.values import sql_value
-from wardflow.models.classifier import SEED, repeatable_layout
+from wardflow.models.classifier import SEED
+from wardflow.models.encoding import lay_out
 from wardflow.plans.alerts.scores import valid_scores
 from wardflow.runtime import materialize
 from wardflow.schema import HOUR, KEY, LABS, PATIENT, SCORE
@@ -40,12 +41,12 @@ def trajectory_clusters(
     if not count:
         return trajectories.selectExpr(PATIENT, "0 AS cluster_no", "0D AS distance")
     assembler = VectorAssembler(inputCols=list(TRAJECTORY), outputCol="features")
-    points = assembler.transform(repeatable_layout(trajectories, count, [PATIENT]))
+    points = lay_out(assembler.transform(trajectories), count, [PATIENT])
 
     # Now and then k-means leaves a centre without members, which another start mends.
     for start in range(_MAX_STARTS):
         model = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed + start).fit(points)
-        assigned = model.transform(assembler.transform(trajectories))
+        assigned = model.transform(points)
         centres = assigned.groupBy("prediction").avg(*TRAJECTORY).collect()
         if len(centres) == len(model.clusterCenters()):
             break

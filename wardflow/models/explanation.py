@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.values import sql_value
-from wardflow.models.classifier import RiskModel, fit, logistic, random_forest
+from wardflow.models.classifier import random_forest
+from wardflow.models.encoding import TrainingSet, training_set
+from wardflow.models.logistic import fit_logistic
 from wardflow.models.study import load_study
 from wardflow.operators.reshape import literal_rows
 from wardflow.runtime import concurrently
@@ -18,30 +20,18 @@ from wardflow.schema import CATEGORIES, FEATURES, KEY, LABEL
 _IMPORTANCES = "model_name string, feature string, importance double, importance_rank int"
 
 
-def log_odds_terms(model: RiskModel) -> dict[str, str]:
-    """SQL for each feature's whole term in a logistic model's log-odds.
-
-    The inputs are centred, so every term averages 0 over the rows that the model was fitted on.
-    """
-    addends = {feature: ["0D"] for feature in FEATURES}
-    if model.classifier is not None:
-        for each, weight in zip(model.inputs, model.classifier.coefficients.toArray().tolist()):
-            addends[each.feature].append(f"{sql_value(weight)} * {each.sql}")
-    return {feature: f"({' + '.join(parts)})" for feature, parts in addends.items()}
-
-
-def _term_deviations(rows: DataFrame) -> dict[str, float]:
-    terms = log_odds_terms(fit(rows, logistic()))
-    deviations = rows.selectExpr(*(f"stddev_pop({sql})" for sql in terms.values())).first()
-    return {feature: deviation or 0.0 for feature, deviation in zip(terms, deviations)}
+def _term_deviations(rows: DataFrame, training: TrainingSet) -> dict[str, float]:
+    model = fit_logistic(training)
+    terms = rows.selectExpr(*(f"{model.term_sql(name)} AS {name}" for name in FEATURES))
+    spread = terms.unpivot([], None, "feature", "term").groupBy("feature").agg(F.stddev_pop("term"))
+    return dict.fromkeys(FEATURES, 0.0) | dict(spread.collect())
 
 
-def _impurity_reductions(rows: DataFrame) -> dict[str, float]:
-    model = fit(rows, random_forest())
+def _impurity_reductions(training: TrainingSet) -> dict[str, float]:
     reductions = dict.fromkeys(FEATURES, 0.0)
-    if model.classifier is not None:
-        shares = model.classifier.featureImportances.toArray().tolist()
-        for each, share in zip(model.inputs, shares):
+    if training.examples is not None:
+        shares = random_forest().fit(training.examples).featureImportances.toArray().tolist()
+        for each, share in zip(training.inputs, shares):
             reductions[each.feature] += share
     return reductions
 
@@ -62,8 +52,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load_study(spark, data_dir)
     for name, allowed in CATEGORIES.items():
         rows = rows.where(F.col(name).isin(*allowed))
-    measures = {"logistic": _term_deviations, "random_forest": _impurity_reductions}
-    weights = concurrently(spark, [partial(measure, rows) for measure in measures.values()])
+    training = training_set(rows, FEATURES, LABEL, KEY)
+    measures = {
+        "logistic": partial(_term_deviations, rows, training),
+        "random_forest": partial(_impurity_reductions, training),
+    }
+    weights = concurrently(spark, measures.values())
     ranked = [line for name, found in zip(measures, weights) for line in _ranking(name, found)]
     return literal_rows(spark, ranked, _IMPORTANCES)
 
@@ -75,18 +69,13 @@ def prediction_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     ``contributions`` follows the order of the features in the model-ready view.
     """
     study = load_study(spark, data_dir)
-    model = fit(study, logistic())
-    if model.classifier is not None:
-        base_value = model.classifier.intercept
-    else:
-        # Half a row in each class keeps the log-odds of a one-class cohort finite.
-        odds = f"(count_if({LABEL} = 1) + 0.5D) / (count_if({LABEL} = 0) + 0.5D)"
-        base_value = study.selectExpr(f"ln({odds})").first()[0]
-    terms = log_odds_terms(model).values()
-    return study.selectExpr(
+    model = fit_logistic(training_set(study, FEATURES, LABEL))
+    base_value = sql_value(model.intercept)
+    terms = {f"{name}_term": F.expr(model.term_sql(name)) for name in FEATURES}
+    return study.withColumns(terms).selectExpr(
         *KEY,
         LABEL,
-        f"{sql_value(base_value)} + {' + '.join(terms)} AS log_odds",
-        f"{sql_value(base_value)} AS base_value",
+        f"{base_value} + {' + '.join(terms)} AS log_odds",
+        f"{base_value} AS base_value",
         f"array({', '.join(terms)}) AS contributions",
     )

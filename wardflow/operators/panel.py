@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.labels import recorded_label
-from wardflow.functions.values import sql_name, without_nan
+from wardflow.functions.values import without_nan
 from wardflow.operators.hourly import shared_hours
 from wardflow.operators.ordering import running_totals
 from wardflow.operators.skew import salted_join
-from wardflow.schema import KEY, LABEL, LABS, ML_READY, PATIENT, PATIENTS, VITALS
+from wardflow.schema import KEY, LABEL, LABS, ML_READY, PANEL, PATIENT, PATIENTS, VITALS
 from wardflow.sources.tables import Cohort
 
 # Up to this many rows, a top-k is cheaper than sorting the patients table.
@@ -85,13 +85,13 @@ def ml_ready(panel: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def in_panel_order(panel: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Sort by patient and hour, with the rows of one key in an order set by their content.
+    """Sort by patient and hour, and the rows of one key by their values, so that reruns agree.
 
-    The two tie-breakers also let the sort cut a hot key, even one of exact copies, into ranges.
+    That also lets the sort cut a hot key into ranges, and the input partition as last criterion
+    does the same for a pile of exact copies.
     """
-    content = F.expr(f"xxhash64({', '.join(map(sql_name, panel.columns))})")
-    tie_breakers = {"_content": content, "_origin": F.spark_partition_id()}
-    return panel.withColumns(tie_breakers).orderBy(*scope, *KEY, *tie_breakers).drop(*tie_breakers)
+    marked = panel.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*scope, *PANEL.columns, "_origin").drop("_origin")
 
 
 def first_patients(cohort: Cohort, limit: int) -> Cohort:

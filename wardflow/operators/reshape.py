@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.values import sql_value
+from wardflow.functions.values import sql_array
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,8 +30,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
 def with_axes(rows: DataFrame, **axes: Iterable[str | int | float]) -> DataFrame:
     """Repeat each row for every value of each parameter, such as a list of thresholds."""
     for name, values in axes.items():
-        listed = ", ".join(map(sql_value, values))
-        rows = rows.withColumn(name, F.expr(f"explode(array({listed}))"))
+        rows = rows.withColumn(name, F.expr(f"explode({sql_array(values)})"))
     return rows
 
 

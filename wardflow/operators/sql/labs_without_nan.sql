@@ -1,10 +1,10 @@
 -- Labs with NaN as null.
 SELECT * REPLACE (
-    nullif(wbc_count, 'NaN'::DOUBLE) AS wbc_count,
-    nullif(lactate, 'NaN'::DOUBLE) AS lactate,
-    nullif(creatinine, 'NaN'::DOUBLE) AS creatinine,
-    nullif(crp_level, 'NaN'::DOUBLE) AS crp_level,
-    nullif(hemoglobin, 'NaN'::DOUBLE) AS hemoglobin,
-    nullif(sepsis_risk_score, 'NaN'::DOUBLE) AS sepsis_risk_score
+    if(isnan(wbc_count), NULL, wbc_count) AS wbc_count,
+    if(isnan(lactate), NULL, lactate) AS lactate,
+    if(isnan(creatinine), NULL, creatinine) AS creatinine,
+    if(isnan(crp_level), NULL, crp_level) AS crp_level,
+    if(isnan(hemoglobin), NULL, hemoglobin) AS hemoglobin,
+    if(isnan(sepsis_risk_score), NULL, sepsis_risk_score) AS sepsis_risk_score
 )
 FROM labs

@@ -1,3 +1,3 @@
 -- Patients with NaN as null.
-SELECT * REPLACE (nullif(baseline_risk_score, 'NaN'::DOUBLE) AS baseline_risk_score)
+SELECT * REPLACE (if(isnan(baseline_risk_score), NULL, baseline_risk_score) AS baseline_risk_score)
 FROM patients

@@ -5,7 +5,7 @@ WITH hours AS (
         hour_from_admission,
         coalesce(bool_or(nurse_alert = 1), false) AS nurse_alerted,
         coalesce(bool_or(sepsis_risk_score BETWEEN 0.5 AND 1), false) AS score_alerted
-    FROM vitals JOIN labs USING (patient_id, hour_from_admission)
+    FROM vitals JOIN ${labs_without_nan} AS l USING (patient_id, hour_from_admission)
     GROUP BY ALL
 )
 SELECT

@@ -13,7 +13,7 @@ WITH pairs AS (
             AND deterioration_hour::BIGINT - hour_from_admission BETWEEN 1 AND 12,
             false
         ) AS positive
-    FROM labs JOIN patients USING (patient_id)
+    FROM ${labs_without_nan} AS l JOIN patients USING (patient_id)
     WHERE hour_from_admission IS NOT NULL AND sepsis_risk_score BETWEEN 0 AND 1
 ),
 ranked AS (

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.values import finite, holds
+from wardflow.functions.values import finite, holds, without_nan
 from wardflow.operators.ordering import exact_quantiles
 from wardflow.operators.skew import salted_join
 from wardflow.operators.stays import tagged_rows
@@ -35,7 +35,7 @@ def publish_valid_stays(
     cohort = read_cohort(spark, data_dir, keep_extras=True)
     has_id = F.col(PATIENT).isNotNull()
 
-    judged = judge_stays(tagged_rows(cohort.tables()).where(has_id))
+    judged = judge_stays(without_nan(tagged_rows(cohort.tables())).where(has_id))
     verdicts = write_table(
         judged.withColumn("first_rule", first_failure(strict)).selectExpr(
             PATIENT,

@@ -17,7 +17,7 @@ WITH typical (table_name, column_name, low, high) AS (
         ('labs', 'sepsis_risk_score', 0.02, 1)
 ),
 cells AS (
-    SELECT column_name, nullif(value, 'NaN'::DOUBLE) AS value
+    SELECT column_name, if(isnan(value), NULL, value) AS value
     FROM (FROM patients UNION ALL BY NAME FROM vitals UNION ALL BY NAME FROM labs)
     UNPIVOT (value FOR column_name IN (
         baseline_risk_score, heart_rate, respiratory_rate, spo2_pct, temperature_c, systolic_bp,

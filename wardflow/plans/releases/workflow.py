@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.errors import WardflowError
 from wardflow.operators.reshape import stack
 from wardflow.plans.releases.manifests import MATCHES, MISMATCH, NO_MANIFEST, check_manifests
-from wardflow.plans.releases.panels import release_panels
+from wardflow.plans.releases.panels import RELEASE_PANEL, release_panels
 from wardflow.plans.releases.validation import first_error, judge_releases
 from wardflow.plans.views.publish import write_views
 from wardflow.runtime import materialize, output_folder
@@ -113,8 +113,8 @@ def _publish(releases: DataFrame, records: DataFrame, out_dir: str) -> DataFrame
     # Spark writes no folder for a release without rows, whose views are just their headers.
     empty = sizes.where("panel_rows = 0")
     if not empty.isEmpty():
-        for view, columns in ((PANEL.name, panels.columns), (ML_READY.name, ML_READY.columns)):
-            file = F.format_string(f"{view}/{RELEASE}=%d/part-00000.csv", RELEASE)
+        for view, columns in ((PANEL, RELEASE_PANEL.columns), (ML_READY, ML_READY.columns)):
+            file = F.format_string(f"{view.name}/{RELEASE}=%d/part-00000.csv", RELEASE)
             header = F.lit(",".join(columns))
             write_text_files(empty.select(file.alias("file"), header.alias("line")), out_dir)
     return sizes

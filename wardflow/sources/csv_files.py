@@ -15,6 +15,15 @@ from wardflow.sources import paths
 # Quotes are doubled, a backslash is an ordinary character, and text is never trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Records end at LF either way; naming CRLF keeps line breaks inside quotes from being rewritten.
+_MULTI_LINE = {"multiLine": True, "lineSep": "\r\n"}
+
+# On a mounted disk, publish the parts without a hidden checksum file beside each.
+_NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 _INFINITY = r"(?i)\A *[+-]?inf(inity)? *\z"
 
 
@@ -30,7 +39,8 @@ def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
         numbered = rows.withColumn("_line", F.monotonically_increasing_id())
         writer = numbered.sortWithinPartitions(*folders, "_line").drop("_line").write
         writer = writer.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").options(header=True, emptyValue="", **_DIALECT).csv(path)
+    options = {"header": True, "emptyValue": "", **_DIALECT, **_NO_SIDE_FILES}
+    writer.mode("overwrite").options(**options).csv(path)
 
 
 def read_view(spark: SparkSession, path: str, view: Table) -> DataFrame:
@@ -49,7 +59,7 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     not fit its column fails the job, since a silent null would pass the range rules.
     """
     pattern = paths.literal(path)
-    options = {**_DIALECT, "multiLine": _has_quoted_line_breaks(spark, pattern)}
+    options = _DIALECT | (_MULTI_LINE if _has_quoted_line_breaks(spark, pattern) else {})
     header = [name or "" for name in spark.read.options(**options).csv(pattern).first() or ()]
     if not header:
         return spark.range(0).drop("id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,16 @@ _SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# On a mounted disk Hadoop keeps checksums itself, and the default way of committing checkpoint
+# files would start several processes for each of them.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
@@ -92,9 +103,15 @@ def _make_oldest_first(spark: SparkSession, inbox: str) -> bool:
     return all(earlier.modified_ms < later.modified_ms for earlier, later in pairwise(parts()))
 
 
+def _stream_settings(spark: SparkSession, out_dir: str) -> AbstractContextManager[None]:
+    """A query copies the session's settings as it starts, so these need only last until then."""
+    is_mounted = paths.uri(spark, out_dir).startswith("file:")
+    return default_settings(spark, _SETTINGS | (_MOUNTED_DISK_SETTINGS if is_mounted else {}))
+
+
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> None:
     writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True)
-    with default_settings(spark, _SETTINGS):
+    with _stream_settings(spark, out_dir):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -125,5 +142,5 @@ def read_state(spark: SparkSession, out_dir: str, **options: str) -> DataFrame |
     """What the job's last stateful step holds, as ``key`` and ``value``; None before any batch."""
     if not paths.matching(spark, f"{out_dir}/checkpoint/commits", "[0-9]*"):
         return None
-    with default_settings(spark, _SETTINGS):
+    with _stream_settings(spark, out_dir):
         return spark.read.format("statestore").options(**options).load(f"{out_dir}/checkpoint")

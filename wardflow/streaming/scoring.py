@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.models.classifier import PROBABILITY, RiskModel
+from wardflow.models.classifier import RiskModel
+from wardflow.models.logistic import PROBABILITY
 from wardflow.models.risk import fit_vitals_model
 from wardflow.runtime import output_folder
 from wardflow.schema import KEY
