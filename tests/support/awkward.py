@@ -122,7 +122,7 @@ def _cohort(rng):
         sixth = len(tables[table]) // 4
         tables[table] += [make(rng, HOT_ID, hour) for _ in range(sixth)]
         tables[table] += [make(rng, HOT_ID, hour + 1)] * sixth
-        tables[table] += [make(rng, None, None), make(rng, None, 7), make(rng, 888, None)]
+        tables[table] += [make(rng, None, None), make(rng, None, 7), make(rng, 888, None)] * 5
     return tables
 
 

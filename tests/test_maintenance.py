@@ -1,4 +1,4 @@
-"""Publishing valid stays, repairing oxygen rows and comparing versions."""
+"""Publishing valid stays, repairing oxygen rows, converting formats and comparing versions."""
 
 from collections import defaultdict
 
@@ -15,8 +15,11 @@ from wardflow.plans.maintenance.cleaning import (
     publish_valid_stays,
     repair_oxygen_rows,
 )
+from wardflow.plans.maintenance.exchange import export_cohort_csv, import_cohort, reconcile
 from wardflow.plans.quality.validation import validate
 from wardflow.schema import COHORT_TABLES, KEY, PATIENT, VITALS
+from wardflow.sources.tables import read_cohort
+from wardflow.sqltext import statement
 
 
 def test_each_stay_is_judged_alone_and_no_row_is_lost(spark, any_dir, tmp_path):
@@ -71,6 +74,24 @@ def test_repair_takes_the_median_flow_or_else_removes_the_device(spark, tmp_path
     assert sorted(rows_of(repairs)) == [(1, 0, "mask", "mask", 6.0), (1, 1, "niv", "none", 0.0)]
 
 
+def test_a_cohort_survives_the_way_to_csv_and_back(spark, awkward_dir, tmp_path):
+    export_cohort_csv(spark, awkward_dir, tmp_path / "csv")
+    import_cohort(spark, tmp_path / "csv", tmp_path / "parquet")
+    for table in COHORT_TABLES:
+        delivered = rows_of(run_sql(awkward_dir, statement(f"{table.name}_without_nan")))
+        expected = [tuple(None if value == "" else value for value in row) for row in delivered]
+        assert_same_rows(rows_of(run_sql(tmp_path / "parquet", f"FROM {table.name}")), expected)
+
+
+def test_reconciling_notices_a_value_in_the_wrong_column(spark, small_dir):
+    cohort = read_cohort(spark, small_dir)
+    original, copy = (
+        cohort._replace(vitals=frame(spark, VITALS, [{name: 20.0}]))
+        for name in ("heart_rate", "respiratory_rate")
+    )
+    assert rows_of(reconcile(original, copy).where("NOT same_content")) == [("vitals", 1, 1, False)]
+
+
 def test_versions_are_compared_as_multisets(spark):
     same, copied = vitals_row(1, 0, heart_rate=None), vitals_row(1, 1)
     old = [same, copied, copied, vitals_row(1, 2), vitals_row(1, 3)]

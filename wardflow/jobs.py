@@ -6,6 +6,7 @@ from wardflow.models.explanation import feature_importance, prediction_attributi
 from wardflow.models.recalibration import isotonic_recalibration, logistic_recalibration
 from wardflow.models.risk import deep_sequence_model, logistic_risk_model, tree_trend_model
 from wardflow.models.selection import cross_validated_tuning, model_comparison, rolling_validation
+from wardflow.plans.alerts.bedside_score import early_warning_scores
 from wardflow.plans.alerts.calibration import baseline_risk_deciles, calibration_curve
 from wardflow.plans.alerts.discrimination import (
     bootstrap_roc_interval,
@@ -22,6 +23,7 @@ from wardflow.plans.alerts.thresholds import (
     alert_snooze_policies,
     approx_alerted_patients,
     best_threshold,
+    decision_curve,
     threshold_sweep,
 )
 from wardflow.plans.cohort.courses import hourly_trajectories, oxygen_transitions, pre_event_drift
@@ -37,6 +39,7 @@ from wardflow.plans.features.sequences import sequence_windows, stay_sequences
 from wardflow.plans.features.splits import patient_split, rolling_folds, stratified_patient_folds
 from wardflow.plans.features.trends import smoothed_vitals, trend_features
 from wardflow.plans.maintenance.cleaning import publish_valid_stays, repair_oxygen_rows
+from wardflow.plans.maintenance.exchange import export_cohort_csv, import_cohort
 from wardflow.plans.maintenance.versions import vitals_version_diff
 from wardflow.plans.quality.keys import (
     duplicate_keys,
@@ -46,7 +49,7 @@ from wardflow.plans.quality.keys import (
     stay_length_audit,
 )
 from wardflow.plans.quality.profile import column_completeness, column_profile
-from wardflow.plans.quality.validation import validate_dataset
+from wardflow.plans.quality.validation import validate_dataset, validation_verdict
 from wardflow.plans.quality.violations import (
     labs_violations,
     patient_violations,
@@ -101,6 +104,7 @@ JOBS = (
     missing_hours,
     column_completeness,
     column_profile,
+    validation_verdict,
     # Releases
     validate_releases,
     manifest_build,
@@ -115,6 +119,8 @@ JOBS = (
     publish_valid_stays,
     repair_oxygen_rows,
     vitals_version_diff,
+    export_cohort_csv,
+    import_cohort,
     # Cohort analyses
     cohort_summary,
     outcome_prevalence,
@@ -149,6 +155,8 @@ JOBS = (
     baseline_risk_deciles,
     approx_alerted_patients,
     bootstrap_roc_interval,
+    decision_curve,
+    early_warning_scores,
     # Models
     logistic_recalibration,
     isotonic_recalibration,

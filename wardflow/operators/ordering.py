@@ -69,7 +69,7 @@ def exact_quantiles(
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of each of very many groups, of which a few may be huge.
+    """The median of each of very many groups with non-null keys, of which a few may be huge.
 
     Ordinary groups take Spark's one-pass ``median``, and hot ones :func:`exact_quantiles`.
     """

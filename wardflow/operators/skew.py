@@ -31,7 +31,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     hot = materialize(
         rows.select(*keys)
-        .dropna()
         .sample(fraction=fraction, seed=0)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_tasks"))
@@ -68,10 +67,13 @@ def salted_join(
     # The salt is the input partition: unlike a hash of the row it parts exact copies, and unlike
     # a random number it is the same when a lost task is run again.
     tasks = F.coalesce("_tasks", F.lit(1))
+    # A row with a null in its key matches nothing, so it can go to any task.
+    is_unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salt = F.col("_salt")
     dealt = (
         rows.withColumn("_salt", F.spark_partition_id())
         .join(hot, keys, "left")
-        .withColumn("_salt", F.col("_salt") % tasks)
+        .withColumn("_salt", F.when(is_unmatchable, salt).otherwise(salt % tasks))
     )
     copied = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), tasks - 1))

@@ -47,6 +47,28 @@ def threshold_sweep(
     )
 
 
+def decision_curve(
+    spark: SparkSession, data_dir: str, threshold_pcts: Sequence[int] = range(5, 100, 5)
+) -> DataFrame:
+    """The net benefit per hour of alerting at each threshold, beside that of always alerting.
+
+    Whoever acts at a risk of p holds a false alert to cost p / (1 - p) of a true one. The score
+    is ``worthwhile`` where it then beats both always and never alerting (Vickers and Elkin, 2006).
+    """
+    hours = "true_alerts + false_alerts + missed + true_quiet"
+
+    def net_benefit(true_alerts: str, false_alerts: str) -> str:
+        harm = f"try_divide(({false_alerts}) * threshold_pct, 100 - threshold_pct)"
+        return f"try_divide({true_alerts} - {harm}, {hours})"
+
+    return threshold_sweep(spark, data_dir, threshold_pcts).selectExpr(
+        "threshold_pct",
+        f"{net_benefit('true_alerts', 'false_alerts')} AS net_benefit",
+        f"{net_benefit('true_alerts + missed', 'false_alerts + true_quiet')} AS always_benefit",
+        "net_benefit > greatest(always_benefit, 0) AS worthwhile",
+    )
+
+
 def best_threshold(
     spark: SparkSession, data_dir: str, miss_costs: Sequence[int] = (1, 2, 5, 10, 20, 50)
 ) -> DataFrame:

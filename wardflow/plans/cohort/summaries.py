@@ -143,6 +143,7 @@ def stay_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = ["vitals_hours", "alert_hours", "oxygen_hours"]
     stays = patients.select(PATIENT).dropna().distinct()
+    # All parts are already partitioned by patient, so merging them moves no data.
     for part in (from_vitals, medians, from_labs):
         stays = stays.join(part.hint("merge"), PATIENT, "left")
     return stays.fillna(0, counts).select(

@@ -27,7 +27,7 @@ class Finding:
 
     def __str__(self) -> str:
         rule = RULES[self.rule_id]
-        return f"{self.rule_id} {rule.table_name}: {rule.description} (violations: {self.violations})"
+        return f"{rule.rule_id} {rule.table_name}: {rule.description} (broken {self.violations}x)"
 
 
 @dataclass(frozen=True)
@@ -106,6 +106,22 @@ def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_report(Cohort(*concurrently(spark, tables)))
 
 
+def validation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report boiled down to one row for the default mode and one for the strict."""
+
+    def line(strict: bool) -> dict[str, str]:
+        status = "strict_status" if strict else "status"
+        return {
+            "strict_mode": str(strict),
+            "passed": f"count_if({status} = 'fail') = 0",
+            "first_failure": f"min(if({status} = 'fail', rule_id, NULL))",
+            "failed_rules": f"count_if({status} = 'fail')",
+            "warnings": f"count_if({status} = 'warn')",
+        }
+
+    return aggregate_lines(validate_dataset(spark, data_dir), map(line, (False, True)))
+
+
 def validate(spark: SparkSession, data_dir: str, strict: bool = False) -> Verdict:
     """Pass or fail a data folder. With ``strict``, a broken soft rule is a failure too."""
     findings: dict[str, list[Finding]] = {"fail": [], "warn": []}

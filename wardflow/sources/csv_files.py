@@ -15,9 +15,6 @@ from wardflow.sources import paths
 # Quotes are doubled, a backslash is an ordinary character, and text is never trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Records end at LF either way; naming CRLF keeps line breaks inside quotes from being rewritten.
-_MULTI_LINE = {"multiLine": True, "lineSep": "\r\n"}
-
 # On a mounted disk, publish the parts without a hidden checksum file beside each.
 _NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -40,7 +37,7 @@ def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
         writer = numbered.sortWithinPartitions(*folders, "_line").drop("_line").write
         writer = writer.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
     options = {"header": True, "emptyValue": "", **_DIALECT, **_NO_SIDE_FILES}
-    writer.mode("overwrite").options(**options).csv(path)
+    writer.mode("overwrite").options(**options).csv(paths.replaceable(rows.sparkSession, path))
 
 
 def read_view(spark: SparkSession, path: str, view: Table) -> DataFrame:
@@ -59,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     not fit its column fails the job, since a silent null would pass the range rules.
     """
     pattern = paths.literal(path)
-    options = _DIALECT | (_MULTI_LINE if _has_quoted_line_breaks(spark, pattern) else {})
+    options = _DIALECT | _line_options(spark, pattern)
     header = [name or "" for name in spark.read.options(**options).csv(pattern).first() or ()]
     if not header:
         return spark.range(0).drop("id")
@@ -74,10 +71,14 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return text.withColumns({name: F.expr(_number_or_error(table, name)) for name in numbers})
 
 
-def _has_quoted_line_breaks(spark: SparkSession, pattern: str) -> bool:
+def _line_options(spark: SparkSession, pattern: str) -> dict:
     """Multi-line mode reads each file in a single task, so it is used only where it is needed."""
+    lines = spark.read.text(pattern, lineSep="\n")
     quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return not spark.read.text(pattern).where(f"({quotes}) % 2 = 1").isEmpty()
+    if lines.where(f"({quotes}) % 2 = 1").isEmpty():
+        return {}
+    # Unless it is told how records end, the reader also rewrites line breaks inside quotes.
+    return {"multiLine": True, "lineSep": "\r\n" if lines.first().value.endswith("\r") else "\n"}
 
 
 def _distinct_names(header: list[str], table: Table) -> list[str]:

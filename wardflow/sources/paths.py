@@ -7,6 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from wardflow.errors import WardflowError
+
+# What Spark leaves in a folder: parts, partition folders, markers, and the pieces of a model.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*,metadata,stages}"
+
 
 class Entry(NamedTuple):
     path: str
@@ -46,6 +51,16 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     return sorted(Entry(item.getPath().toString(), item.getModificationTime()) for item in found)
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """``path``, once it is certain that writing there can replace nothing but earlier output."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location):
+        _, pattern = _locate(spark, f"{literal(path)}/{_SPARK_OUTPUT}")
+        if len(filesystem.listStatus(location)) > len(filesystem.globStatus(pattern) or []):
+            raise WardflowError(f"{path} is not the output of an earlier run; it is left as it is")
+    return str(path)
+
+
 def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
     """Set a file's modification time. Object stores ignore this."""
     filesystem, location = _locate(spark, path)

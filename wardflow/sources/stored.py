@@ -64,7 +64,8 @@ class KeyedTable:
 
     A batch costs what it changes, not what the table holds: it is stored beside the earlier
     ones, and reading keeps each key's rows from its newest batch. Every ``compact_every`` batches
-    the result is saved as a snapshot, after which older folders are no longer read.
+    the result is saved as a snapshot, after which older folders are no longer read. Rows with a
+    null key are never replaced.
     """
 
     def __init__(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -32,7 +32,8 @@ class Cohort(NamedTuple):
 
 def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
     """The file or folder that holds a table: ``<name>.parquet``, or else its CSV file."""
-    names = [name for name in (f"{table.name}.parquet", table.csv_name) if name]
+    csv_names = dict.fromkeys([table.csv_name, f"{table.name}.csv"]) if table.csv_name else ()
+    names = [f"{table.name}.parquet", *csv_names]
     for name in names:
         if paths.exists(spark, f"{data_dir}/{name}"):
             return f"{data_dir}/{name}"
@@ -83,10 +84,12 @@ def version_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
     return folder
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write Parquet in place of earlier output, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(paths.literal(path))
+def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Write Parquet, split by the columns in ``folders``, over earlier output; return the table."""
+    spark = rows.sparkSession
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(paths.replaceable(spark, path), partitionBy=list(folders) or None)
+    return spark.read.schema(rows.schema).parquet(paths.literal(path))
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

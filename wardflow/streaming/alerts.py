@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.reshape import stack
 from wardflow.plans.alerts.scores import ALERT_THRESHOLD, alerts
 from wardflow.schema import PATIENT, SCORE
-from wardflow.sources.stored import KeyedTable
 from wardflow.sources.tables import write_table
 from wardflow.streaming.feed import is_kind, on_time, run_on_stored_feed, without_replays
-from wardflow.streaming.runner import BATCHES, append_to_table, for_each_batch, read_state
+from wardflow.streaming.runner import BATCHES, append_to_table, read_state
 
 _LIVE_SCORE = f"lab_values.{SCORE}"
-_LOAD = (
-    "window_start timestamp, message_count bigint, nurse_alerts bigint, score_alerts bigint, "
-    "alerted_patients bigint"
-)
 
 
 def _is_score_alert(threshold: float) -> Column:
@@ -45,12 +39,10 @@ def track_episodes(
     )
     closed = append_to_table(episodes.drop("session_window"), out_dir, "closed_episodes")
 
-    sessions = read_state(feed.sparkSession, out_dir)
+    sessions = read_state(feed.sparkSession, out_dir, episodes.columns)
     if sessions is None:
         return closed
-    # The state of a session has the columns of its result row, under other names.
-    as_result = sessions.select(F.col("value").cast(episodes.schema.simpleString()))
-    still_open = as_result.select("value.*").drop("session_window")
+    still_open = sessions.select(*closed.columns)
     return closed.unionByName(write_table(still_open, f"{out_dir}/open_episodes"))
 
 
@@ -63,36 +55,46 @@ def track_load(
 ) -> DataFrame:
     """Keep counts of on-time messages, alerts and alerted patients per sliding window.
 
-    Patients are counted exactly, yet no window holds a set of them: a patient's first alert in a
-    window becomes one marker row, and the window counts those like any other. Each batch updates
-    the windows that it touches in ``alert_load``.
+    Patients are counted exactly, yet no window holds a set of them: messages are first counted
+    per window and alerted patient, and those cells are then added up. A window is appended to
+    ``closed_windows`` once the watermark has passed it. Those still open when a run ends are
+    listed in ``open_windows``. The result holds both.
     """
-    window = F.window("observed_at", length, slide)
-    is_nurse_alert = is_kind("vitals") & (F.col("vital_values.nurse_alert") == 1)
+    by_nurse = is_kind("vitals") & (F.col("vital_values.nurse_alert") == 1)
+    by_score = _is_score_alert(threshold)
     messages = on_time(feed.where(is_kind("vitals", "labs"))).select(
         "message_id",
         "observed_at",
-        PATIENT,
-        is_nurse_alert.alias("by_nurse"),
-        _is_score_alert(threshold).alias("by_score"),
+        by_nurse.alias("by_nurse"),
+        by_score.alias("by_score"),
+        F.when(by_nurse | by_score, F.col(PATIENT)).alias("alerted_patient"),
     )
-    counted = without_replays(messages).select(window, "message_id", "by_nurse", "by_score")
-    first_alerts = messages.where("by_nurse OR by_score").select(window, PATIENT).dropDuplicates()
-    load = (
-        stack([counted, first_alerts])
-        .groupBy("window")
-        .agg(
-            F.count("message_id").alias("message_count"),
-            F.count_if("by_nurse").alias("nurse_alerts"),
-            F.count_if("by_score").alias("score_alerts"),
-            F.count(PATIENT).alias("alerted_patients"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
+    counts = {
+        "message_count": F.count("*"),
+        "nurse_alerts": F.count_if("by_nurse"),
+        "score_alerts": F.count_if("by_score"),
+    }
+    cells = (
+        without_replays(messages)
+        .groupBy(F.window("observed_at", length, slide), "alerted_patient")
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
-    stored = KeyedTable(feed.sparkSession, f"{out_dir}/alert_load", _LOAD, ["window_start"])
-    for_each_batch(load, out_dir, lambda changed, number: stored.upsert(number, changed), "update")
-    return stored.read()
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        patients = F.count("alerted_patient").alias("alerted_patients")
+        return (
+            rows.groupBy("window")
+            .agg(*(F.sum(name).alias(name) for name in counts), patients)
+            .selectExpr("window.start AS window_start", *counts, "alerted_patients")
+        )
+
+    closed = append_to_table(per_window(cells), out_dir, "closed_windows")
+    # The cells are the middle one of the three steps that hold state.
+    open_cells = read_state(feed.sparkSession, out_dir, list(counts), operatorId="1")
+    if open_cells is None:
+        return closed
+    still_open = per_window(open_cells.select("key.*", *counts))
+    return closed.unionByName(write_table(still_open, f"{out_dir}/open_windows"))
 
 
 def stream_alert_episodes(

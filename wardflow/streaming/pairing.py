@@ -54,14 +54,11 @@ def pair_readings(feed: DataFrame, out_dir: str, salts: int = 4) -> DataFrame:
     )
     pairs = append_to_table(joined, out_dir, "pairs")
 
-    buffered = read_state(spark, out_dir, joinSide="left")
+    buffered = read_state(spark, out_dir, vitals.columns, joinSide="left")
     if buffered is None:
         return pairs
-    waiting = (
-        buffered.select("value.*")
-        .select("vitals_message_id", *KEY, *_VITAL_SIGNS)
-        .join(pairs, "vitals_message_id", "left_anti")
-    )
+    unpaired = buffered.join(pairs, "vitals_message_id", "left_anti")
+    waiting = unpaired.select("vitals_message_id", *KEY, *_VITAL_SIGNS)
     return stack([pairs, write_table(waiting, f"{out_dir}/waiting")])
 
 

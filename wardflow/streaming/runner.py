@@ -8,7 +8,9 @@ from contextlib import AbstractContextManager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField, StructType
 
 from wardflow.runtime import default_settings, estimated_bytes, setting_bytes
 from wardflow.schema import Table
@@ -138,9 +140,18 @@ def has_started(spark: SparkSession, out_dir: str) -> bool:
     return paths.exists(spark, f"{out_dir}/checkpoint")
 
 
-def read_state(spark: SparkSession, out_dir: str, **options: str) -> DataFrame | None:
-    """What the job's last stateful step holds, as ``key`` and ``value``; None before any batch."""
+def read_state(
+    spark: SparkSession, out_dir: str, names: Sequence[str], **options: str
+) -> DataFrame | None:
+    """What a stateful step of the job holds, or None before the first batch.
+
+    The result has the state's ``key``, and the fields of its value under ``names``. Spark's own
+    names for them can repeat, so they are replaced by position.
+    """
     if not paths.matching(spark, f"{out_dir}/checkpoint/commits", "[0-9]*"):
         return None
     with _stream_settings(spark, out_dir):
-        return spark.read.format("statestore").options(**options).load(f"{out_dir}/checkpoint")
+        state = spark.read.format("statestore").options(**options).load(f"{out_dir}/checkpoint")
+    fields = zip(names, state.schema["value"].dataType, strict=True)
+    named = StructType([StructField(name, field.dataType) for name, field in fields])
+    return state.select("key", F.col("value").cast(named)).select("key", "value.*")

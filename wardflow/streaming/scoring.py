@@ -42,6 +42,6 @@ def stream_score_vitals(
     """
     out_dir = output_folder(spark, out_dir, "live-scores")
     if not has_started(spark, out_dir):
-        fit_vitals_model(spark, data_dir).save(f"{out_dir}/model")
+        fit_vitals_model(spark, data_dir).save(spark, f"{out_dir}/model")
     job = partial(score_vitals, model=RiskModel.load(f"{out_dir}/model"))
     return run_on_stored_feed(job, spark, data_dir, out_dir, batches)

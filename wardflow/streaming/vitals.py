@@ -14,12 +14,16 @@ from wardflow.operators.rules import breaks_any, broken_rule_ids
 from wardflow.plans.quality.catalogue import ROW_RULES, UNIQUE_VITALS
 from wardflow.plans.quality.validation import rule_status
 from wardflow.runtime import cached, concurrently, output_folder
-from wardflow.schema import KEY, LABS, PANEL, PATIENTS, VITALS
-from wardflow.sources.stored import AppendTable
+from wardflow.schema import HOUR, KEY, LABS, PANEL, PATIENT, PATIENTS, VITALS
+from wardflow.sources.stored import AppendTable, KeyedTable
 from wardflow.sources.tables import Cohort, read_tables
 from wardflow.streaming.runner import BATCHES, append_to_table, for_each_batch, replay
 
 _REPORT = "rule_id string, violations bigint, status string, rows_seen bigint"
+# As a struct, a key equals itself even if it holds a null.
+_REPEATED_KEYS = f"key struct<{PATIENT}: bigint, {HOUR}: int>, surplus bigint"
+_RULES = ROW_RULES[VITALS]
+_HARD_RULES = [rule for rule in _RULES if not rule.soft]
 
 
 def extend_panel(cohort: Cohort, out_dir: str) -> DataFrame:
@@ -38,50 +42,61 @@ def quarantined_vitals(spark: SparkSession, out_dir: str) -> AppendTable:
 def validate_vitals(vitals: DataFrame, out_dir: str) -> DataFrame:
     """Keep running counts for the rules on vitals alone, and divert rows that break a hard one.
 
-    Each batch adds its counts to the previous ``report`` and stores the sum. A repeated key
-    counts however far apart its rows arrive, so the stream remembers every key.
+    Each batch stores a new ``report``. A repeated key counts however far apart its rows arrive,
+    so the stream keeps a count for every key, and lists those above one in ``repeated_keys``.
     """
-    spark, rules = vitals.sparkSession, ROW_RULES[VITALS]
+    spark = vitals.sparkSession
     reports = AppendTable(spark, f"{out_dir}/report", _REPORT)
+    repeated_keys = KeyedTable(spark, f"{out_dir}/repeated_keys", _REPEATED_KEYS, ["key"])
     quarantine = quarantined_vitals(spark, out_dir)
-    hard_rules = [rule for rule in rules if not rule.soft]
 
-    new_keys = vitals.select(*KEY).dropDuplicates()
-    # Only offending rows are needed whole, and as they came: with NaN still NaN.
-    offenders = without_nan(vitals.withColumn("row", F.struct(*VITALS.columns))).select(
-        F.when(breaks_any(rules), F.col("row")).alias("row"), F.lit(False).alias("is_new_key")
+    # Unlike dropDuplicates, a count combines the rows of a hot key before they are shuffled.
+    repeated = vitals.groupBy(*KEY).count().where("count > 1")
+    repeats = repeated.select(F.struct(*KEY).alias("key"), (F.col("count") - 1).alias("surplus"))
+    # Every row is counted, but only an offender is needed whole, as it came: with NaN still NaN.
+    arrived = without_nan(vitals.withColumn("offender", F.struct(*VITALS.columns))).select(
+        F.when(breaks_any(_RULES), F.col("offender")).alias("offender")
     )
-    findings = stack([offenders, new_keys.select(F.lit(True).alias("is_new_key"))])
-
-    rows_seen = "count_if(NOT is_new_key)"
-    violations = {
-        UNIQUE_VITALS.rule_id: f"{rows_seen} - count_if(is_new_key)",
-        **{rule.rule_id: f"count_if(row IS NOT NULL AND {rule.broken})" for rule in rules},
-    }
-    lines = [
-        {"rule_id": sql_value(rule_id), "violations": count, "rows_seen": rows_seen}
-        for rule_id, count in violations.items()
-    ]
 
     def store(batch: DataFrame, number: int) -> None:
-        checked = without_nan(batch.select("*", "row.*"))
-        diverted = checked.where(F.col("row").isNotNull() & breaks_any(hard_rules)).select(
-            "row.*", broken_rule_ids(hard_rules).alias("rule_ids")
-        )
-        report = (
-            stack([reports.read([number - 1] if number else []), aggregate_lines(checked, lines)])
-            .groupBy("rule_id")
-            .agg(F.sum("violations").alias("violations"), F.sum("rows_seen").alias("rows_seen"))
-            .withColumn("status", rule_status())
+        rows = without_nan(batch.where("surplus IS NULL").select("offender", "offender.*"))
+        diverted = rows.where(F.col("offender").isNotNull() & breaks_any(_HARD_RULES)).select(
+            "offender.*", broken_rule_ids(_HARD_RULES).alias("rule_ids")
         )
-        writes = {quarantine: diverted, reports: report}
+        writes = [
+            partial(quarantine.append, number, diverted),
+            partial(repeated_keys.upsert, number, batch.where("surplus > 0").drop("offender")),
+        ]
         with cached(batch):
-            concurrently(spark, [partial(t.append, number, rows) for t, rows in writes.items()])
+            concurrently(spark, writes)
+            previous = reports.read([number - 1] if number else [])
+            reports.append(number, _next_report(previous, rows, repeated_keys.read()))
 
-    for_each_batch(findings, out_dir, store)
+    for_each_batch(stack([arrived, repeats]), out_dir, store, "update")
     return reports.read(reports.batches()[-1:])
 
 
+def _next_report(previous: DataFrame, rows: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+    """Add a batch's rows to the row rules' counts, and count the surplus rows afresh."""
+    is_key_rule = F.col("rule_id") == UNIQUE_VITALS.rule_id
+    counts = {rule.rule_id: f"count_if(offender IS NOT NULL AND {rule.broken})" for rule in _RULES}
+    lines = (
+        {"rule_id": sql_value(rule_id), "violations": count, "rows_seen": "count(*)"}
+        for rule_id, count in {UNIQUE_VITALS.rule_id: "0L", **counts}.items()
+    )
+    addends = [
+        previous.withColumn("violations", F.when(~is_key_rule, F.col("violations"))),
+        aggregate_lines(rows, lines),
+        repeated_keys.selectExpr(f"'{UNIQUE_VITALS.rule_id}' AS rule_id", "surplus AS violations"),
+    ]
+    return (
+        stack(addends)
+        .groupBy("rule_id")
+        .agg(F.sum("violations").alias("violations"), F.sum("rows_seen").alias("rows_seen"))
+        .withColumn("status", rule_status())
+    )
+
+
 def stream_build_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
