@@ -34,7 +34,8 @@ INT_MAX = 2**31 - 1
 BORDER = BLOCK_HOURS // 2
 
 # Deliberately corrupted text.
-ODD_TEXTS = ["", " F", "ed", "none ", "Ｆ", "😀", 'say "no", twice', "a\nb", "a\r\nb", "a\rb", "\\", "#"]
+ODD_TEXTS = ["", " F", "ed", "none ", "Ｆ", "😀", 'say "no", twice']
+ODD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\\", "#"]
 ODD_SCORES = [0.0, -0.0, 1.0, 0.5, 0.3, 0.7, 0.9, math.nextafter(0.9, 0), math.nextafter(0.5, 0)]
 
 # Ids whose hours lie far outside any stay, with their event hours.
@@ -151,7 +152,8 @@ def _feed(rng):
         admitted, hours = rng.randrange(30) * hour, rng.randint(3, 30)
         plan = [(kind, t) for t in range(hours) for kind in ("vitals", "labs")]
         plan = rng.sample(plan, len(plan) * 4 // 5) + rng.sample(plan, 3)
-        plan += [("deterioration", rng.randrange(-2, hours)) for _ in range(rng.choice([0, 0, 1, 2]))]
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            plan.append(("deterioration", rng.randrange(-2, hours)))
         plan += [(rng.choice(["discharge", "Vitals", "selftest"]), hours)]
         planned += [(kind, patient_id, t, admitted + t * hour) for kind, t in plan]
     planned += [("labs", 30, INT_MAX - t, hour) for t in (0, 12, 13)]

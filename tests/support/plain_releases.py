@@ -10,10 +10,9 @@ from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import cache
 
-import pyarrow.parquet as pq
-
 from tests.support.plain_rules import broken_rules
 from tests.support.releases import MANIFEST, PATHS, is_covered, manifest_text
+from tests.support.tables import stored_rows
 from wardflow.functions.csv_text import MISSING_MARKERS
 from wardflow.schema import COHORT_TYPES, HOUR, LABS, PATIENT, PATIENTS, VITALS
 
@@ -29,7 +28,7 @@ class DataFile:
 @cache
 def read_folders(data_dir, table):
     folders = defaultdict(dict)
-    for row in pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist():
+    for row in stored_rows(data_dir, table):
         folders[row[table.key[0]]][row["path"]] = row["content"]
     return folders
 
@@ -60,10 +59,11 @@ def load(files, table):
     if table.missing_from(header):
         return DataFile("missing_columns", header)
     loaded = DataFile("loaded", header)
+    kinds = dict.fromkeys(header, "string") | table.types
     for record in records:
         try:
             cells = dict(reversed(list(zip(header, record, strict=True))))
-            loaded.rows.append({n: _value(c, table.types.get(n, "string")) for n, c in cells.items()})
+            loaded.rows.append({name: _value(cell, kinds[name]) for name, cell in cells.items()})
         except ValueError:
             loaded.bad_records += 1
     return loaded
@@ -86,7 +86,9 @@ def panel(files):
     patients, vitals, labs = loaded = [load(files, table) for table in PATHS]
     if any(file.state != "loaded" or file.bad_records for file in loaded):
         return []
-    of_patients, of_vitals, of_labs = (set(f.header) - set(t.columns) for t, f in zip(PATHS, loaded))
+    of_patients, of_vitals, of_labs = (
+        set(file.header) - set(table.columns) for table, file in zip(PATHS, loaded)
+    )
     names = {(VITALS, name): name + "_x" * (name in of_labs) for name in of_vitals}
     names |= {(LABS, name): name + "_y" * (name in of_vitals) for name in of_labs}
     of_series = set(names.values())

@@ -124,7 +124,8 @@ def _csv_variants():
     yield edited((PATIENTS, 1, {PATIENT: 1}))
     yield edited((PATIENTS, 1, {"los_hours": 13}))
     yield edited(
-        (VITALS, 0, {"origin": 'a "quoted", note\r\nover\ntwo lines \\', "ward": " A ", "age": "?"}),
+        (VITALS, 0, {"origin": 'a "quoted", note\r\nover\ntwo lines \\'}),
+        (VITALS, 0, {"ward": " A ", "age": "?"}),
         (VITALS, 1, {"origin": "NA", "ward": "é\r"}),
         (LABS, 0, {"origin": None, "bench": "B"}),
         (PATIENTS, 0, {"ward": "C", "origin": "D", "origin_x": "E", "bench": "😀"}),

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from wardflow.schema import EARLY_EVENT, EVENT, HOUR, LABS, PATIENT, PATIENTS, VITALS
 
 START = datetime(2025, 3, 9, tzinfo=UTC)
+USUAL_DELAY = timedelta(minutes=5)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -43,6 +44,10 @@ def write_tables(folder, rows_by_table):
     return str(folder)
 
 
+def stored_rows(data_dir, table):
+    return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
+
+
 def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows))
 
@@ -88,8 +93,8 @@ def correction(correction_id, minute, change_type, patient_id, hour, **changes):
     return head | vitals_row(patient_id, hour, **changes)
 
 
-def message(message_id, kind, patient_id, hour, observed=None, delay=timedelta(minutes=5), **values):
-    """A feed message, observed ``hour`` hours after the start unless ``observed`` says otherwise."""
+def message(message_id, kind, patient_id, hour, observed=None, delay=USUAL_DELAY, **values):
+    """A feed message, observed ``hour`` hours after the start unless ``observed`` is given."""
     observed_at = START + (timedelta(hours=hour) if observed is None else observed)
     return {
         "message_id": message_id,

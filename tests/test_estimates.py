@@ -47,7 +47,8 @@ def test_classes_that_only_touch_have_no_logistic_fit(spark, tmp_path):
 
 def test_isotonic_recalibration_pools_adjacent_violators(spark, filled_dir):
     counts = table(filled_dir, "scored_rows").groupby("score").positive.agg(["size", "sum"])
-    scores, rows, positives, risks = zip(*sorted(rows_of(isotonic_recalibration(spark, filled_dir))))
+    mapping = sorted(rows_of(isotonic_recalibration(spark, filled_dir)))
+    scores, rows, positives, risks = zip(*mapping)
     assert list(zip(scores, rows, positives)) == list(counts.itertuples(name=None))
     assert risks == pytest.approx(metrics.isotonic_rates(rows, positives), abs=1e-12)
 
@@ -87,6 +88,7 @@ def test_clusters_are_settled_and_numbered_by_risk(spark, filled_dir):
     gaps = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     np.testing.assert_allclose(distances, gaps[np.arange(len(ids)), numbers], atol=1e-12)
     assert (gaps.argmin(axis=1) == numbers).mean() >= 0.99
+    assert np.square(distances).sum() <= ((points - points.mean()) ** 2).to_numpy().sum() / 2
 
 
 @pytest.mark.parametrize("levels", [[0.2], [0.1, 0.9], [0.1, 0.1001, 0.1002, 0.9]])
@@ -105,7 +107,8 @@ def test_the_bootstrap_interval_is_near_that_of_many_classic_resamples(spark, fi
     lower, upper = np.percentile(areas, [2.5, 97.5])
 
     (found,) = rows_of(bootstrap_roc_interval(spark, filled_dir))
-    assert found[:2] == (len(ids), pytest.approx(metrics.roc_area(rows.score, rows.positive), 1e-12))
+    assert found[0] == len(ids)
+    assert found[1] == pytest.approx(metrics.roc_area(rows.score, rows.positive), rel=1e-12)
     assert found[2:] == pytest.approx((lower, upper), abs=(upper - lower) / 4)
     assert rows_of(bootstrap_roc_interval(spark, filled_dir)) == [found]
 

@@ -2,12 +2,11 @@
 
 from collections import defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plain_rules import broken_rules
-from tests.support.tables import frame, vitals_row, write_tables
+from tests.support.tables import frame, stored_rows, vitals_row, write_tables
 from wardflow.errors import WardflowError
 from wardflow.operators.changes import diff_versions
 from wardflow.plans.maintenance.cleaning import (
@@ -27,7 +26,7 @@ def test_each_stay_is_judged_alone_and_no_row_is_lost(spark, any_dir, tmp_path):
 
     stays = defaultdict(lambda: ([], [], []))
     for position, table in enumerate(COHORT_TABLES):
-        for row in pq.read_table(f"{any_dir}/{table.name}.parquet").to_pylist():
+        for row in stored_rows(any_dir, table):
             stays[row[PATIENT]][position].append(row)
     stays.pop(None, None)
     reasons = {n: min(broken_rules(*rows) - {"R30"}, default=None) for n, rows in stays.items()}

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import metrics
 from tests.support.compare import run_sql
-from tests.support.tables import frame, patient, valid_cohort, write_tables
+from tests.support.tables import frame, patient, stored_rows, valid_cohort, write_tables
 from wardflow.models.admission import admission_outcome_models
 from wardflow.models.classifier import RiskModel
 from wardflow.models.explanation import feature_importance, prediction_attributions
@@ -68,8 +68,8 @@ def test_held_out_patients_do_not_influence_the_model(spark, awkward_dir, tmp_pa
     assert before.probability.between(0, 1).all()
 
     held_out = set(before[before.split_name != "train"][PATIENT])
-    tables = {t: pq.read_table(f"{awkward_dir}/{t.name}.parquet").to_pylist() for t in COHORT_TABLES}
-    for table, changes in {VITALS: {"heart_rate": 199.0}, PATIENTS: {"deterioration_hour": 9}}.items():
+    tables = {table: stored_rows(awkward_dir, table) for table in COHORT_TABLES}
+    for table, changes in ((VITALS, {"heart_rate": 199.0}), (PATIENTS, {"deterioration_hour": 9})):
         tables[table] = [r | changes if r[PATIENT] in held_out else r for r in tables[table][::-1]]
     after = pandas_of(job(spark, write_tables(tmp_path, tables)))
 
@@ -133,7 +133,7 @@ def test_rolling_validation_scores_the_hours_after_each_cutoff(spark, sample_dir
 
 
 def test_rolling_validation_learns_nothing_from_the_gap(spark, small_dir, tmp_path):
-    tables = {t: pq.read_table(f"{small_dir}/{t.name}.parquet").to_pylist() for t in COHORT_TABLES}
+    tables = {table: stored_rows(small_dir, table) for table in COHORT_TABLES}
     gap = range(13, 25)
     tables[VITALS] = [r | {"heart_rate": 199.0} if r[HOUR] in gap else r for r in tables[VITALS]]
     before, after = (

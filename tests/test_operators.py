@@ -94,11 +94,11 @@ def test_history_reaches_across_blocks(scattered_hours):
             "recent": past.trailing(F.collect_list(HOUR)),
         }
 
-    expected = [
-        (n, t, *(t - k if t - k in own else None for k in (1, 5)), [u for u in own if 0 <= t - u <= 5])
-        for n, own in hours.items()
-        for t in own
-    ]
+    expected = []
+    for n, own in hours.items():
+        for hour in own:
+            previous, earlier = (hour - k if hour - k in own else None for k in (1, 5))
+            expected.append((n, hour, previous, earlier, [t for t in own if 0 <= hour - t <= 5]))
     assert_same_rows(rows_of(timeline.with_history(rows, 5, columns)), expected)
 
 

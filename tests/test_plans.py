@@ -45,7 +45,10 @@ BUDGETS = {
 
 @pytest.fixture(autouse=True)
 def without_broadcast(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 9999}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 9999,
+    }
     with session_settings(spark, settings):
         yield
 
@@ -73,7 +76,8 @@ def test_jobs_stay_in_the_jvm_and_within_their_scans_and_shuffles(spark, small_d
 
 
 def test_scores_are_read_narrowly_and_filtered_in_the_scan(spark, small_dir, plan_of):
-    (labs,) = (s for s in scans(plan_of(thresholds.threshold_sweep(spark, small_dir))) if "labs" in s)
+    plan = plan_of(thresholds.threshold_sweep(spark, small_dir))
+    (labs,) = (scan for scan in scans(plan) if "labs.parquet" in scan)
     assert "struct<patient_id:bigint,hour_from_admission:int,sepsis_risk_score:double>" in labs
     assert "LessThanOrEqual(sepsis_risk_score,1.0)" in labs
 

@@ -67,9 +67,10 @@ def _add_job(jobs: argparse.Action, job: Callable) -> None:
     for parameter in parameters:
         if isinstance(parameter.default, bool):
             reading = {"action": "store_true"}
+        elif parameter.annotation.startswith("str"):
+            reading = {"metavar": "TEXT"}
         else:
-            is_text = parameter.annotation.startswith("str")
-            reading = {"type": str if is_text else json.loads, "metavar": "TEXT" if is_text else "JSON"}
+            reading = {"type": json.loads, "metavar": "JSON"}
         option = "--" + parameter.name.replace("_", "-")
         default = f"default: {parameter.default}"
         parser.add_argument(option, default=parameter.default, help=default, **reading)

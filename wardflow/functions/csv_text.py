@@ -40,7 +40,8 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _CELL = rf"((?:{_QUOTED})?+[^,]*+),"
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
-_DIGITS_ONLY = r"\A-?+\d++\z"
+_PLAIN_INTEGER = r"\A-?+\d++\z"
+_PLAIN_DECIMAL = r"\A-?+\d{1,99}+(?:\.\d++)?+\z"
 
 
 def decoded(content: Column) -> Column:
@@ -75,30 +76,37 @@ def _unquoted(field: Column) -> Column:
     ).otherwise(field)
 
 
-def present_sql(cell: str) -> str:
-    """SQL for the cell's text, or null if it spells a missing value."""
-    markers = ", ".join(map(sql_value, MISSING_MARKERS))
-    return f"CASE WHEN {cell} NOT IN ({markers}) THEN {cell} END"
+def is_present_sql(cell: str) -> str:
+    """SQL that is true unless the cell is null or spells a missing value."""
+    return f"{cell} NOT IN ({', '.join(map(sql_value, MISSING_MARKERS))})"
 
 
 def typed_sql(cell: str, kind: str) -> str:
-    """SQL for the cell's text as a value of Spark type ``kind``, or null if it does not fit.
+    """SQL for the cell as a value of Spark type ``kind``; null if it is missing or does not fit.
 
     Numbers are decimal, with an optional sign, exponent and surrounding spaces. A plain cast
     would also take words, hexadecimal and type suffixes, and would refuse ``3.0`` as an integer.
     """
     if kind == "string":
-        return cell
+        return f"CASE WHEN {is_present_sql(cell)} THEN {cell} END"
+    plain = sql_value(_PLAIN_DECIMAL if kind == "double" else _PLAIN_INTEGER)
+    # Rarer spellings go through a lambda, which Spark does not compile. Written out for every
+    # column, they would make the generated method too long for the JVM to optimise.
+    unusual = f"transform(array({cell}), spelled -> {_number_sql('spelled', kind)})[0]"
+    return (
+        f"CASE WHEN {cell} RLIKE {plain} THEN try_cast({cell} AS {kind}) "
+        f"WHEN {cell} IS NOT NULL THEN {unusual} END"
+    )
+
+
+def _number_sql(cell: str, kind: str) -> str:
     is_number = f"{cell} RLIKE {sql_value(_NUMBER)}"
     double = f"try_cast({cell} AS double)"
     if kind == "double":
         return f"CASE WHEN {is_number} AND abs({double}) < double('Infinity') THEN {double} END"
     nearest = f"if(abs({double}) < 1, 0, try_cast({cell} AS decimal(19, 0)))"
     is_whole = f"{_significant_digits(cell)} = {_significant_digits(f'string({nearest})')}"
-    return (
-        f"CASE WHEN {cell} RLIKE {sql_value(_DIGITS_ONLY)} THEN try_cast({cell} AS {kind}) "
-        f"WHEN {is_number} AND {is_whole} THEN try_cast({nearest} AS {kind}) END"
-    )
+    return f"CASE WHEN {is_number} AND {is_whole} THEN try_cast({nearest} AS {kind}) END"
 
 
 def _significant_digits(number: str) -> str:

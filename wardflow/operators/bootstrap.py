@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +15,13 @@ from wardflow.operators.ranking import rank_scores, roc_area
 from wardflow.schema import PATIENT
 
 _WEIGHT_BITS = 16
-_SEGMENT = {
-    "resample": "bigint",
-    "score": "double",
-    "positives": "bigint",
-    "negatives": "bigint",
-    "excess_wins": "double",
-}
 
+# A stretch of scores in one resample, named by its highest score. ``excess_wins`` counts the
+# pairs inside it that the positive wins, beyond the half that it would win if all were ties.
+_SEGMENT_SUMS = {"positives": "bigint", "negatives": "bigint", "excess_wins": "double"}
+_SEGMENT = {"resample": "bigint", "score": "double", **_SEGMENT_SUMS}
 
-def _poisson_weights() -> np.ndarray:
-    """Evenly spaced quantiles of the Poisson distribution with mean 1."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
-    return np.searchsorted(cumulative, (np.arange(2**_WEIGHT_BITS) + 0.5) / 2**_WEIGHT_BITS)
+_Batches = Iterator[pa.RecordBatch]
 
 
 def resampled_roc_areas(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
@@ -39,36 +33,58 @@ def resampled_roc_areas(counts: DataFrame, resamples: int, seed: int) -> DataFra
     score, its lowest, and all between. The outer two stay apart because a tie can go on in the
     neighbouring batches, which lets even the commonest score be spread over many tasks.
     """
-    weights = _poisson_weights()
-    multipliers = np.random.default_rng(seed).integers(2**64, size=resamples, dtype=np.uint64) | 1
-
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, draws, positives, negatives = (column.to_numpy() for column in batch.columns)
-            ties = np.flatnonzero(np.r_[True, scores[1:] != scores[:-1]])
-            cuts = np.unique(np.clip([0, 1, len(ties) - 1], 0, len(ties) - 1))
-            sums = []
-            for multiplier in (None, *multipliers):
-                times = 1
-                if multiplier is not None:
-                    times = weights[draws.view(np.uint64) * multiplier >> 64 - _WEIGHT_BITS]
-                pos, neg = (np.add.reduceat(n * times, ties) for n in (positives, negatives))
-                # The positives of the same segment that have a higher score.
-                above = np.cumsum(pos, dtype=float) - pos
-                above -= np.repeat(above[cuts], np.diff(cuts, append=len(ties)))
-                wins = np.add.reduceat(neg * (above + pos / 2), cuts)
-                pos, neg = np.add.reduceat(pos, cuts), np.add.reduceat(neg, cuts)
-                sums.append((pos, neg, wins - pos / 2 * neg))
-            labels = np.repeat(np.arange(len(sums)), len(cuts)), np.tile(scores[ties[cuts]], len(sums))
-            yield pa.record_batch([*labels, *map(np.concatenate, zip(*sums))], names=list(_SEGMENT))
-
-    merged = (
-        counts.select("score", draw(PATIENT, seed, "bootstrap").alias("draw"), "positives", "negatives")
+    patient_draw = draw(PATIENT, seed, "bootstrap").alias("draw")
+    segments = (
+        counts.select("score", patient_draw, "positives", "negatives")
         .orderBy(F.desc("score"), "draw")
-        .mapInArrow(segments, ", ".join(f"{name} {kind}" for name, kind in _SEGMENT.items()))
+        .mapInArrow(_segmenter(resamples, seed), ", ".join(map(" ".join, _SEGMENT.items())))
         .groupBy("resample", "score")
-        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "excess_wins")))
+        .agg(*(F.sum(name).alias(name) for name in _SEGMENT_SUMS))
     )
     wins_within = F.expr("positives / 2 * negatives + excess_wins")
-    ranked = rank_scores(merged, ["resample"])
+    ranked = rank_scores(segments, ["resample"])
     return ranked.groupBy("resample").agg(roc_area(wins_within).alias("roc_area"))
+
+
+def _poisson_quantiles() -> np.ndarray:
+    """Evenly spaced quantiles of the Poisson distribution with mean 1."""
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+    return np.searchsorted(cumulative, (np.arange(2**_WEIGHT_BITS) + 0.5) / 2**_WEIGHT_BITS)
+
+
+def _segmenter(resamples: int, seed: int) -> Callable[[_Batches], _Batches]:
+    """The function for the tasks. It is a closure, so executors do not need this package."""
+    quantiles = _poisson_quantiles()
+    multipliers = np.random.default_rng(seed).integers(2**64, size=resamples, dtype=np.uint64) | 1
+
+    def weightings(draws: np.ndarray) -> Iterator[np.ndarray | int]:
+        yield 1
+        for multiplier in multipliers:
+            yield quantiles[(draws.view(np.uint64) * multiplier) >> (64 - _WEIGHT_BITS)]
+
+    def segment_sums(positives: np.ndarray, negatives: np.ndarray, starts: np.ndarray) -> tuple:
+        """From the counts at each distinct score, highest first."""
+        higher = np.cumsum(positives, dtype=float) - positives
+        higher -= np.repeat(higher[starts], np.diff(starts, append=len(higher)))
+        wins = np.add.reduceat(negatives * (higher + positives / 2), starts)
+        positives, negatives = (np.add.reduceat(n, starts) for n in (positives, negatives))
+        return positives, negatives, wins - positives / 2 * negatives
+
+    def segments(batches: _Batches) -> _Batches:
+        for batch in batches:
+            scores, draws, *classes = (column.to_numpy() for column in batch.columns)
+            tie_starts = np.flatnonzero(np.r_[True, scores[1:] != scores[:-1]])
+            last_tie = len(tie_starts) - 1
+            starts = np.unique([0, min(1, last_tie), last_tie])
+            sums = [
+                segment_sums(*(np.add.reduceat(n * times, tie_starts) for n in classes), starts)
+                for times in weightings(draws)
+            ]
+            columns = [
+                np.repeat(np.arange(len(sums)), len(starts)),
+                np.tile(scores[tie_starts[starts]], len(sums)),
+                *map(np.concatenate, zip(*sums)),
+            ]
+            yield pa.record_batch(columns, names=list(_SEGMENT))
+
+    return segments

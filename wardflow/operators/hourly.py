@@ -73,7 +73,7 @@ def per_patient(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def outcomes(patients: DataFrame) -> DataFrame:
-    """One row per known id: its earliest ``event_hour`` or null, and whether it ``deteriorated``."""
+    """Per known id: its earliest ``event_hour`` or null, and whether it ``deteriorated``."""
     return per_patient(
         patients,
         F.min(recorded_event_hour()).alias(EVENT_HOUR),

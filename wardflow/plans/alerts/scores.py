@@ -26,7 +26,7 @@ def valid_scores(labs: DataFrame) -> DataFrame:
 
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid scores of known patients, repeats included, with ``event_hour`` and ``positive``."""
+    """Known patients' valid scores, repeats included, with ``event_hour`` and ``positive``."""
     patients, labs = read_tables(spark, data_dir, PATIENTS, LABS)
     known = outcomes(patients).select(PATIENT, EVENT_HOUR)
     return salted_join(valid_scores(labs), known, [PATIENT]).withColumn("positive", event_follows())

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.values import any_holds, finite, only_finite, sql_value
+from wardflow.functions.values import any_holds, finite, only_finite, sql_array, sql_value
 from wardflow.operators.correlation import pairwise_correlations
 from wardflow.operators.hourly import keyed, within_stay
 from wardflow.operators.ordering import exact_medians, exact_quantiles
@@ -77,19 +77,19 @@ def approx_measure_quantiles(
     spark: SparkSession,
     data_dir: str,
     percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
-    rank_error: float = 0.0005,
+    sketch_size: int = 4096,
 ) -> DataFrame:
     """Percentile bands of every measurement for each hour of the stay.
 
-    They come from mergeable sketches, so only sketches are shuffled, never readings.
+    They come from KLL sketches, so only sketches are shuffled, never readings. Bands are exact
+    up to ``sketch_size`` values. Beyond the default size, ranks are good to about 0.07%.
     """
-    fractions = ", ".join(sql_value(percent / 100) for percent in percents)
 
     def line(name: str) -> dict[str, str]:
         return {
             "measure": sql_value(name),
             "value_count": f"count({name})",
-            "bands": f"percentile_approx({name}, array({fractions}), {int(1 / rank_error)})",
+            "sketch": f"kll_sketch_agg_double({name}, {sketch_size})",
         }
 
     sketched = stack(
@@ -98,8 +98,13 @@ def approx_measure_quantiles(
         )
         for table, rows in zip(SERIES, read_tables(spark, data_dir, *SERIES))
     )
+    fractions = sql_array(percent / 100 for percent in percents)
     bands = (F.col("bands")[i].alias(f"p{percent:02d}") for i, percent in enumerate(percents))
-    return sketched.where("value_count > 0").select("measure", HOUR, "value_count", *bands)
+    return (
+        sketched.where("value_count > 0")
+        .withColumn("bands", F.expr(f"kll_sketch_get_quantile_double(sketch, {fractions})"))
+        .select("measure", HOUR, "value_count", *bands)
+    )
 
 
 def stay_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def sequence_windows(
     An hour is complete if every measure has a finite reading. Nothing is padded or filled in.
     """
     patients, vitals, labs = read_cohort(spark, data_dir)
-    complete = patient_hours(vitals, labs, *mean_readings(measures)).select(*KEY, *measures).dropna()
+    hours = patient_hours(vitals, labs, *mean_readings(measures))
+    complete = hours.select(*KEY, *measures).dropna()
 
     def sequences(past: History) -> dict[str, Column]:
         return {f"{name}_sequence": past.trailing(F.collect_list(name)) for name in measures}

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.csv_text import present_sql
+from wardflow.functions.csv_text import typed_sql
 from wardflow.functions.values import sql_value, without_nan
 from wardflow.operators.reshape import aggregate_lines, stack
 from wardflow.runtime import concurrently, output_folder
@@ -51,7 +51,7 @@ def reconcile(original: Cohort, copy: Cohort) -> DataFrame:
     """
 
     def hashed(table: Table, rows: DataFrame, sign: int) -> DataFrame:
-        values = [present_sql(n) if kind == "string" else n for n, kind in table.types.items()]
+        values = [typed_sql(n, kind) if kind == "string" else n for n, kind in table.types.items()]
         # The hash skips nulls, so it is also given their positions.
         row_hash = f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
         return without_nan(rows).select(

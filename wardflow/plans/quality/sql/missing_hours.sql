@@ -8,8 +8,9 @@ WITH expected AS (
 absent AS (
     SELECT
         *,
-        hour_from_admission
-        - row_number() OVER (PARTITION BY table_name, patient_id ORDER BY hour_from_admission) AS run
+        hour_from_admission - row_number() OVER (
+            PARTITION BY table_name, patient_id ORDER BY hour_from_admission
+        ) AS run
     FROM (SELECT unnest(['vitals', 'labs']) AS table_name, * FROM expected) AS wanted
     ANTI JOIN ${series_keys} AS present USING (table_name, patient_id, hour_from_admission)
 )

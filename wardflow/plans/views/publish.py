@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.panel import first_patients, in_panel_order, join_panel, ml_ready
-from wardflow.runtime import concurrently, materialize, output_folder
+from wardflow.runtime import concurrently, materialize, output_folder, wide_rows
 from wardflow.schema import FEATURES, LABEL, ML_READY, PANEL
 from wardflow.sources.csv_files import read_view, write_csv
 from wardflow.sources.tables import read_cohort
@@ -33,10 +33,12 @@ def write_views(panel: DataFrame, out_dir: str, scope: Sequence[str] = ()) -> Da
     The panel is joined and sorted once, and both views are cut from that copy, so line n of one
     is line n of the other. With ``scope``, each cohort gets a folder of its own in both views.
     """
-    ordered = materialize(in_panel_order(panel, scope))
+    spark = panel.sparkSession
+    with wide_rows(spark):
+        ordered = materialize(in_panel_order(panel, scope))
     views = {PANEL.name: ordered, ML_READY.name: ml_ready(ordered, scope)}
     concurrently(
-        panel.sparkSession,
+        spark,
         [partial(write_csv, rows, f"{out_dir}/{name}", scope) for name, rows in views.items()],
     )
     return ordered
@@ -65,7 +67,8 @@ def build_ml_ready_view(
 ) -> DataFrame:
     """Publish only the training table, and return it as its users will load it from CSV."""
     path = f"{output_folder(spark, out_dir, 'views')}/{ML_READY.name}"
-    write_csv(ml_ready(in_panel_order(hourly_panel(spark, data_dir))), path)
+    with wide_rows(spark):
+        write_csv(ml_ready(in_panel_order(hourly_panel(spark, data_dir))), path)
     return read_view(spark, path, ML_READY)
 
 

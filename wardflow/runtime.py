@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -105,3 +105,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """For actions on rows with dozens of columns: do not fuse their operators into long methods.
+
+    The JVM takes many seconds to optimise such a method, and above 8,000 bytes never does.
+    """
+    return default_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "2500"})

@@ -6,11 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The JVM never compiles a method of over 8,000 bytes, so Spark should split one rather than fuse.
-COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 SETTINGS = {
-    **COMPILABLE_METHODS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

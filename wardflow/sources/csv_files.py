@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.csv_text import present_sql, typed_sql
+from wardflow.functions.csv_text import is_present_sql, typed_sql
 from wardflow.functions.values import sql_name, sql_value
 from wardflow.schema import Table
 from wardflow.sources import paths
@@ -61,14 +61,12 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if not header:
         return spark.range(0).drop("id")
     names = _distinct_names(header, table)
-    text = (
+    return (
         spark.read.schema(", ".join(f"{sql_name(name)} string" for name in names))
         .options(header=True, enforceSchema=names != header, mode="FAILFAST", **options)
         .csv(pattern)
-        .selectExpr(*(f"{present_sql(sql_name(name))} AS {sql_name(name)}" for name in names))
+        .selectExpr(*(f"{_value_or_error(table, name)} AS {sql_name(name)}" for name in names))
     )
-    numbers = [name for name in names if table.types.get(name, "string") != "string"]
-    return text.withColumns({name: F.expr(_number_or_error(table, name)) for name in numbers})
 
 
 def _line_options(spark: SparkSession, pattern: str) -> dict:
@@ -94,13 +92,15 @@ def _distinct_names(header: list[str], table: Table) -> list[str]:
     return names
 
 
-def _number_or_error(table: Table, name: str) -> str:
-    kind = table.types[name]
+def _value_or_error(table: Table, name: str) -> str:
+    kind = table.types.get(name, "string")
+    if kind == "string":
+        return typed_sql(sql_name(name), kind)
     complaint = sql_value(f"{table.name}.{name} is not of type {kind}: ")
     return f"""
-        CASE WHEN {name} IS NOT NULL THEN coalesce(
+        coalesce(
             {typed_sql(name, kind)},
             CASE WHEN {name} RLIKE {sql_value(_INFINITY)} THEN try_cast({name} AS {kind}) END,
-            raise_error({complaint} || {name})
-        ) END
+            CASE WHEN {is_present_sql(name)} THEN raise_error({complaint} || {name}) END
+        )
     """

@@ -47,10 +47,10 @@ def read_as_delivered(spark: SparkSession, data_dir: str, table: Table) -> DataF
         rows = read_csv(spark, path, table)
     else:
         rows = spark.read.parquet(paths.literal(path))
-    found = rows.columns
+    present = {name: kind for name, kind in table.types.items() if name in rows.columns}
     return rows.selectExpr(
-        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items() if name in found),
-        *(sql_name(name) for name in found if name not in table.types),
+        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in present.items()),
+        *(sql_name(name) for name in rows.columns if name not in present),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.changes import correction_problem, precedence, upserts, winning_corrections
 from wardflow.operators.panel import join_panel
-from wardflow.runtime import cached, concurrently, output_folder
+from wardflow.runtime import cached, concurrently, output_folder, wide_rows
 from wardflow.schema import CORRECTIONS, HOUR, KEY, PANEL, PATIENT, VITALS
 from wardflow.sources.stored import AppendTable, KeyedTable
 from wardflow.sources.tables import Cohort, read_cohort, read_table
@@ -51,7 +51,8 @@ def _maintain(
     ledger = AppendTable(spark, f"{out_dir}/ledger", _LEDGER)
     quarantine = quarantined_corrections(spark, out_dir)
     if table.next_batch() == 0:
-        table.upsert(0, uncorrected())
+        with wide_rows(spark):
+            table.upsert(0, uncorrected())
 
     def apply(batch: DataFrame, number: int) -> None:
         unusable = batch.withColumn("problem", correction_problem()).where("problem IS NOT NULL")

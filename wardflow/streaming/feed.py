@@ -13,6 +13,7 @@ from wardflow.schema import FEED
 from wardflow.streaming.runner import replay
 
 KINDS = ("vitals", "labs", "deterioration", "discharge")
+RECEIPT_ORDER = ("received_at", "message_id")
 MAX_DELAY_HOURS = 6
 MICROS_PER_SECOND = 1_000_000
 MAX_DELAY_MICROS = MAX_DELAY_HOURS * 3600 * MICROS_PER_SECOND
@@ -57,5 +58,5 @@ def run_on_stored_feed(
 ) -> DataFrame:
     """Run a job on the feed of a data folder. Jobs with a watermark need it in order of receipt."""
     out_dir = output_folder(spark, out_dir, "feed")
-    order = ["received_at", "message_id"] if in_order else []
+    order = RECEIPT_ORDER if in_order else ()
     return job(replay(spark, data_dir, FEED, out_dir, batches, order), out_dir)

@@ -2,33 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.hourly import keyed
-from wardflow.operators.reshape import stack, with_axes
-from wardflow.schema import HOUR, KEY, PATIENT, SCORE
+from wardflow.operators.reshape import stack
+from wardflow.runtime import output_folder
+from wardflow.schema import FEED, HOUR, KEY, PATIENT, SCORE
 from wardflow.sources.tables import write_table
-from wardflow.streaming.feed import is_kind, on_time, run_on_stored_feed, without_replays
-from wardflow.streaming.runner import BATCHES, append_to_table, read_state
+from wardflow.streaming.feed import RECEIPT_ORDER, is_kind, on_time, without_replays
+from wardflow.streaming.runner import BATCHES, append_to_table, read_state, replay, replayed_rows
 
 MAX_GAP = "INTERVAL 1 HOUR"
 
 _VITAL_SIGNS = ("heart_rate", "systolic_bp")
 _LAB_RESULTS = ("lactate", SCORE)
+_MAX_BUSY = 20
+_MAX_SALTS = 256
+
 
+def busy_patients(messages: DataFrame) -> dict[int, int]:
+    """The busiest senders in a stretch of the feed, each with a number of salts for the join.
+
+    That is the sender's number of vitals per labs message, so the copies of its labs never
+    outnumber its vitals, and an ordinary stay is not salted at all.
+    """
+    vitals, labs = F.count_if(is_kind("vitals")), F.count_if(is_kind("labs"))
+    salts = F.least(F.floor(vitals / (labs + 1)), F.lit(_MAX_SALTS))
+    senders = keyed(messages).groupBy(PATIENT).agg(vitals.alias("vitals"), salts.alias("salts"))
+    busiest = senders.where("salts > 1").orderBy(F.desc("vitals"), PATIENT).limit(_MAX_BUSY)
+    return {row[PATIENT]: row.salts for row in busiest.collect()}
 
-def pair_readings(feed: DataFrame, out_dir: str, salts: int = 4) -> DataFrame:
+
+def pair_readings(
+    feed: DataFrame, out_dir: str, salts: Mapping[int, int] | None = None
+) -> DataFrame:
     """Pair on-time vitals and labs of the same patient-hour, observed at most an hour apart.
 
     Pairs are appended to ``pairs`` as they meet, and vitals without labs once the watermark rules
     out a partner. Vitals that are still waiting when a run ends are listed in ``waiting``. The
     result holds both tables.
 
-    A stream's join cannot adapt to skew, so the vitals of each key are spread over ``salts``
-    partitions and the labs copied to them. The number must stay the same for one ``out_dir``.
+    A stream's join cannot adapt to skew, so the vitals of the patients in ``salts`` are spread
+    over that many partitions, and their labs copied to each; see :func:`busy_patients`. The
+    mapping must stay the same for one ``out_dir``.
     """
     spark = feed.sparkSession
+    own_salts = F.coalesce(
+        *(F.when(F.col(PATIENT) == busy, count) for busy, count in (salts or {}).items()), F.lit(1)
+    )
 
     def messages(kind: str) -> DataFrame:
         return without_replays(on_time(keyed(feed).where(is_kind(kind))))
@@ -38,18 +62,19 @@ def pair_readings(feed: DataFrame, out_dir: str, salts: int = 4) -> DataFrame:
         *KEY,
         "observed_at",
         *(f"vital_values.{name}" for name in _VITAL_SIGNS),
-        F.pmod(F.hash("message_id"), F.lit(salts)).alias("salt"),
+        F.pmod(F.hash("message_id"), own_salts).alias("salt"),
     )
     labs = messages("labs").select(
         *(F.col(name).alias(f"labs_{name}") for name in ("message_id", *KEY, "observed_at")),
         *(f"lab_values.{name}" for name in _LAB_RESULTS),
+        F.explode(F.sequence(F.lit(0), own_salts - 1)).alias("labs_salt"),
     )
     are_partners = F.expr(
         f"{PATIENT} = labs_{PATIENT} AND {HOUR} = labs_{HOUR} AND salt = labs_salt "
         f"AND labs_observed_at >= observed_at - {MAX_GAP} "
         f"AND labs_observed_at <= observed_at + {MAX_GAP}"
     )
-    joined = vitals.join(with_axes(labs, labs_salt=range(salts)), are_partners, "left").select(
+    joined = vitals.join(labs, are_partners, "left").select(
         "vitals_message_id", "labs_message_id", *KEY, *_VITAL_SIGNS, *_LAB_RESULTS
     )
     pairs = append_to_table(joined, out_dir, "pairs")
@@ -65,5 +90,7 @@ def pair_readings(feed: DataFrame, out_dir: str, salts: int = 4) -> DataFrame:
 def stream_pair_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`pair_readings` on the bedside feed of a data folder."""
-    return run_on_stored_feed(pair_readings, spark, data_dir, out_dir, batches, in_order=True)
+    """Run :func:`pair_readings` on the bedside feed of a data folder, salting busy patients."""
+    out_dir = output_folder(spark, out_dir, "feed")
+    feed = replay(spark, data_dir, FEED, out_dir, batches, RECEIPT_ORDER)
+    return pair_readings(feed, out_dir, busy_patients(replayed_rows(spark, FEED, out_dir)))

@@ -81,6 +81,11 @@ def replay(
     return arrivals(spark, inbox, table, math.ceil(len(parts) / batches))
 
 
+def replayed_rows(spark: SparkSession, table: Table, out_dir: str) -> DataFrame:
+    """All that an ordered :func:`replay` delivers, at rest. It is the same on every resumed run."""
+    return spark.read.schema(table.ddl).parquet(paths.literal(f"{out_dir}/inbox"))
+
+
 def _cut_into_files(rows: DataFrame, inbox: str, batches: int, order: Sequence[str]) -> None:
     if order:
         file_bytes = setting_bytes(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
