@@ -17,6 +17,9 @@ from wardflow.sources.folders import FileTable, FileTree, open_folders, write_te
 from wardflow.sources.release_csv import is_data_file, parse_records
 from wardflow.sources.stored import AppendTable
 
+RELEASES_PER_CORE = 2_500
+MAX_WAVE_SIZE = 1_000_000
+
 _OUTCOMES = (
     f"{RELEASE} bigint, outcome string, reason string, panel_rows bigint, positive_rows bigint, "
     "strict_mode boolean"
@@ -28,7 +31,7 @@ def release_run(
     data_dir: str,
     out_dir: str | None = None,
     strict: bool = False,
-    wave_size: int = 20_000,
+    wave_size: int | None = None,
 ) -> DataFrame:
     """Take every release as far as it gets, and return the outcome of each.
 
@@ -36,9 +39,9 @@ def release_run(
     has views: ordered, headered CSV in ``hourly_panel/release_id=<id>`` and
     ``ml_ready/release_id=<id>``.
 
-    Releases go through in waves of ``wave_size``. A wave's views are moved into place whole, and
-    only then are its outcomes added to the ``outcomes`` table. A later run into the same folder
-    takes up just the releases without an outcome, be they new or left over from a stop.
+    Releases go through in waves, by default sized to the cluster. A wave's views are moved into
+    place whole, and only then are its outcomes added to the ``outcomes`` table. A later run into
+    the same folder takes up just the releases without an outcome, be they new or left by a stop.
     """
     out_dir = output_folder(spark, out_dir, "release-run")
     source = open_folders(spark, data_dir, RELEASE_FILES)
@@ -46,6 +49,8 @@ def release_run(
     if outcomes.batches() and outcomes.read().first().strict_mode != strict:
         raise WardflowError(f"{out_dir} was begun with strict={not strict}; use another folder")
 
+    cores = spark.sparkContext.defaultParallelism
+    wave_size = min(wave_size or cores * RELEASES_PER_CORE, MAX_WAVE_SIZE)
     received = source.listing().select(RELEASE).distinct()
     size = wave_size
     while size == wave_size:
@@ -64,7 +69,7 @@ def _run_wave(
     """Run the three stages. ``id_range`` holds the wave, and is pushed down into the scans."""
 
     def only(releases: DataFrame, rows: DataFrame) -> DataFrame:
-        # No list of releases is longer than the wave.
+        # No list of releases is longer than the wave, which bounds the broadcast.
         return rows.join(F.broadcast(releases.select(RELEASE)), RELEASE, "left_semi")
 
     checked = materialize(check_manifests(only(wave, source.digests(id_range))))

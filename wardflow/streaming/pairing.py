@@ -22,6 +22,9 @@ _LAB_RESULTS = ("lactate", SCORE)
 _MAX_BUSY = 20
 _MAX_SALTS = 256
 
+# The state store in which the join keeps its left rows, and whether each has found a partner.
+_LEFT_ROWS = "left-keyWithIndexToValue"
+
 
 def busy_patients(messages: DataFrame) -> dict[int, int]:
     """The busiest senders in a stretch of the feed, each with a number of salts for the join.
@@ -79,11 +82,10 @@ def pair_readings(
     )
     pairs = append_to_table(joined, out_dir, "pairs")
 
-    buffered = read_state(spark, out_dir, vitals.columns, joinSide="left")
+    buffered = read_state(spark, out_dir, [*vitals.columns, "matched"], storeName=_LEFT_ROWS)
     if buffered is None:
         return pairs
-    unpaired = buffered.join(pairs, "vitals_message_id", "left_anti")
-    waiting = unpaired.select("vitals_message_id", *KEY, *_VITAL_SIGNS)
+    waiting = buffered.where("NOT matched").select("vitals_message_id", *KEY, *_VITAL_SIGNS)
     return stack([pairs, write_table(waiting, f"{out_dir}/waiting")])
 
 

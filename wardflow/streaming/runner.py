@@ -30,6 +30,7 @@ _SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # What is still open after the last batch is read from the state, so no batch need flush it.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "2",
 }
 
 # On a mounted disk Hadoop keeps checksums itself, and the default way of committing checkpoint
@@ -112,8 +113,12 @@ def _make_oldest_first(spark: SparkSession, inbox: str) -> bool:
 
 def _stream_settings(spark: SparkSession, out_dir: str) -> AbstractContextManager[None]:
     """A query copies the session's settings as it starts, so these need only last until then."""
-    is_mounted = paths.uri(spark, out_dir).startswith("file:")
-    return default_settings(spark, _SETTINGS | (_MOUNTED_DISK_SETTINGS if is_mounted else {}))
+    # Spark never merges the partitions of state, so one per core is a better default than 200.
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {**_SETTINGS, "spark.sql.shuffle.partitions": cores}
+    if paths.uri(spark, out_dir).startswith("file:"):
+        settings |= _MOUNTED_DISK_SETTINGS
+    return default_settings(spark, settings)
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> None:
