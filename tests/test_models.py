@@ -3,15 +3,20 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from tests.support import metrics
 from tests.support.compare import run_sql
 from tests.support.tables import frame, patient, stored_rows, valid_cohort, write_tables
 from wardflow.models.admission import admission_outcome_models
 from wardflow.models.classifier import RiskModel
+from wardflow.models.encoding import training_set
 from wardflow.models.explanation import feature_importance, prediction_attributions
+from wardflow.models.logistic import fit_logistic_grid
 from wardflow.models.risk import deep_sequence_model, logistic_risk_model, tree_trend_model
 from wardflow.models.selection import cross_validated_tuning, model_comparison, rolling_validation
+from wardflow.models.study import load_study
 from wardflow.plans.features.splits import patient_split, stratified_patient_folds
 from wardflow.schema import (
     COHORT_TABLES,
@@ -90,6 +95,18 @@ def test_the_logistic_model_is_calibrated_and_loads_for_any_row(spark, sample_di
     assert 0 < scores[0] == scores[1] < 1
 
 
+def test_models_fitted_together_equal_those_that_mllib_fits_alone(spark, sample_dir):
+    study, part = load_study(spark, sample_dir), F.col(PATIENT) % 3
+    subsets, penalties = [{0, 1}, {2}], [0.01, 1.0]
+    fitted = fit_logistic_grid(study, FEATURES, LABEL, part, subsets, penalties)
+    for subset, models in zip(subsets, fitted):
+        training = training_set(study.where(part.isin(*subset)), FEATURES, LABEL)
+        for penalty, together in zip(penalties, models):
+            alone = LogisticRegression(regParam=penalty, tol=1e-7).fit(training.examples)
+            assert together.intercept == pytest.approx(alone.intercept, abs=1e-3)
+            assert together.weights == pytest.approx(alone.coefficients.toArray(), abs=1e-3)
+
+
 def test_comparison_follows_from_the_written_predictions(spark, sample_dir, tmp_path):
     report = pandas_of(model_comparison(spark, sample_dir, tmp_path)).set_index("model_name")
     predictions = pq.read_table(tmp_path / "predictions.parquet").to_pandas()

@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.values import sql_value
-from wardflow.models.encoding import training_set
-from wardflow.models.logistic import LogisticModel, fit_logistic
+from wardflow.models.logistic import fit_logistic_grid
 from wardflow.models.newton import Likelihood, maximize
 from wardflow.models.study import unambiguous
 from wardflow.operators.reshape import literal_rows, stack
 from wardflow.plans.cohort.outcomes import follow_up
-from wardflow.plans.features.splits import FOLDS, assign_folds
+from wardflow.plans.features.splits import FOLDS, assign_folds, other_folds
 from wardflow.runtime import concurrently, materialize
 from wardflow.schema import (
     ADMISSION_FEATURES,
@@ -108,7 +107,9 @@ def admission_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def admission_outcome_models(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+def admission_outcome_models(
+    spark: SparkSession, data_dir: str, folds: int = FOLDS, penalty: float = 0.01
+) -> DataFrame:
     """Each patient's risk of any event and of an early one, from models blind to their fold.
 
     The early risk is the risk of an event times the chance that an event comes early, so it can
@@ -120,18 +121,20 @@ def admission_outcome_models(spark: SparkSession, data_dir: str, folds: int = FO
         .where(f"{EVENT} IN (0, 1) AND {EARLY_EVENT} IN (0, 1)")
         .join(assign_folds(patients, folds).select(PATIENT, "fold"), PATIENT)
     )
+    subsets = other_folds(folds)
     taught_by = {EVENT: study, EARLY_EVENT: study.where(F.col(EVENT) == 1)}
-
-    def fit_without(fold: int, label: str) -> LogisticModel:
-        others = taught_by[label].where(F.col("fold") != fold)
-        return fit_logistic(training_set(others, ADMISSION_FEATURES, label), penalty=0.01)
-
-    tasks = list(product(range(folds), taught_by))
-    models = dict(zip(tasks, concurrently(spark, [partial(fit_without, *task) for task in tasks])))
+    fits = (
+        partial(
+            fit_logistic_grid, rows, ADMISSION_FEATURES, label, F.col("fold"), subsets, [penalty]
+        )
+        for label, rows in taught_by.items()
+    )
+    event_models, early_models = concurrently(spark, fits)
 
     def scored(fold: int) -> DataFrame:
-        own = models[fold, EVENT].score(study.where(F.col("fold") == fold), "event_probability")
-        return models[fold, EARLY_EVENT].score(own, "early_share")
+        (any_event,), (early_if_any,) = event_models[fold], early_models[fold]
+        own = any_event.score(study.where(F.col("fold") == fold), "event_probability")
+        return early_if_any.score(own, "early_share")
 
     return stack(map(scored, range(folds))).selectExpr(
         PATIENT,

@@ -31,7 +31,7 @@ def _impurity_reductions(training: TrainingSet) -> dict[str, float]:
     reductions = dict.fromkeys(FEATURES, 0.0)
     if training.examples is not None:
         shares = random_forest().fit(training.examples).featureImportances.toArray().tolist()
-        for each, share in zip(training.inputs, shares):
+        for each, share in zip(training.encoding.inputs, shares):
             reductions[each.feature] += share
     return reductions
 

@@ -26,12 +26,15 @@ def maximize(
     Each evaluation is a pass over the data. Convergence is quadratic, so about six are enough,
     and once a step is below ``tolerance`` the error after it is about its square. A step that
     overshoots is halved. Where no finite maximum exists, the search ends when it stops gaining.
+
+    Independent problems can be stacked along leading axes, with the sum of their likelihoods.
     """
     position, here, step = start, evaluate(start), None
     for _ in range(_MAX_PASSES):
         if step is None:
-            step = np.linalg.lstsq(here.information, here.gradient, rcond=1e-12)[0]
-        expected_gain = here.gradient @ step / 2
+            inverse = np.linalg.pinv(here.information, rcond=1e-12, hermitian=True)
+            step = (inverse @ here.gradient[..., None])[..., 0]
+        expected_gain = (here.gradient * step).sum() / 2
         if np.abs(step).max() < tolerance or expected_gain < 1e-14 * (1 + abs(here.value)):
             return position + step, here.value + expected_gain
         there = evaluate(position + step)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +25,7 @@ def _log_likelihood_sql(log_odds: str) -> str:
     return f"sum(positives * {log_odds} - (positives + negatives) * ({softplus}))"
 
 
-def _fit_line(
-    counts: DataFrame, centre: float, scale: float, base_odds: float
-) -> tuple[float, float, float]:
+def _fit_line(counts: DataFrame, centre: float, scale: float) -> tuple[float, float, float]:
     """The intercept, slope and log-likelihood of the best line in ``logit``."""
     standardised = counts.withColumn("x", (F.col("logit") - centre) / scale)
 
@@ -46,7 +42,7 @@ def _fit_line(
         )
         return Likelihood(value, np.array(sums[:2]), np.array([sums[2:4], sums[3:5]]))
 
-    (level, slope), value = maximize(evaluate, np.array([math.log(base_odds), 0.0]))
+    (level, slope), value = maximize(evaluate, np.zeros(2))
     return float(level - slope * centre / scale), float(slope / scale), float(value)
 
 
@@ -77,8 +73,7 @@ def logistic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     intercept = slope = loss_after = None
     if found.classes_overlap:
-        base_odds = found.positive_rows / (found.rows - found.positive_rows)
-        intercept, slope, value = _fit_line(counts, found.centre, found.scale or 1.0, base_odds)
+        intercept, slope, value = _fit_line(counts, found.centre, found.scale or 1.0)
         loss_after = -value / found.rows
     result = (found.rows, found.positive_rows, intercept, slope, found.log_loss, loss_after)
     return literal_rows(spark, [result], _RECALIBRATION)

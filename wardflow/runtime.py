@@ -17,6 +17,7 @@ from wardflow.errors import WardflowError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+JVM_METHOD_LIMIT = 8000
 
 Result = TypeVar("Result")
 
@@ -107,9 +108,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+def wide_rows(spark: SparkSession, method_bytes: int = 2500) -> AbstractContextManager[None]:
     """For actions on rows with dozens of columns: do not fuse their operators into long methods.
 
-    The JVM takes many seconds to optimise such a method, and above 8,000 bytes never does.
+    The JVM takes many seconds to optimise such a method, and above its limit never does.
     """
-    return default_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "2500"})
+    return default_settings(spark, {"spark.sql.codegen.hugeMethodLimit": str(method_bytes)})
