@@ -1,5 +1,8 @@
 """Learned models: held-out accuracy, no leakage, and a score for every row however odd."""
 
+from functools import partial
+from itertools import product
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.support import metrics
-from tests.support.compare import run_sql
+from tests.support.compare import rows_of, run_sql
 from tests.support.tables import frame, patient, stored_rows, valid_cohort, write_tables
 from wardflow.models.admission import admission_outcome_models
 from wardflow.models.classifier import RiskModel
@@ -18,6 +21,7 @@ from wardflow.models.risk import deep_sequence_model, logistic_risk_model, tree_
 from wardflow.models.selection import cross_validated_tuning, model_comparison, rolling_validation
 from wardflow.models.study import load_study
 from wardflow.plans.features.splits import patient_split, stratified_patient_folds
+from wardflow.runtime import concurrently
 from wardflow.schema import (
     COHORT_TABLES,
     EARLY_EVENT,
@@ -35,7 +39,6 @@ from wardflow.schema import (
 from wardflow.sqltext import statement
 
 ROW_MODELS = [logistic_risk_model, tree_trend_model, deep_sequence_model]
-by_name = {"ids": lambda job: job.__name__}
 
 
 def study_of(data_dir):
@@ -46,6 +49,12 @@ def pandas_of(result):
     return result.toArrow().to_pandas()
 
 
+def run_all(spark, jobs, folders):
+    """The result of each job on each data folder, computed side by side."""
+    cases = list(product(jobs, folders))
+    return dict(zip(cases, concurrently(spark, [partial(job, spark, at) for job, at in cases])))
+
+
 def beside_study(result, study):
     """The result joined to the study rows, which it must cover one to one and with their labels."""
     found = pandas_of(result)
@@ -54,12 +63,22 @@ def beside_study(result, study):
     return joined
 
 
-@pytest.mark.parametrize("job", ROW_MODELS, **by_name)
-def test_models_beat_the_supplied_score_on_unseen_patients(spark, sample_dir, tmp_path, job):
-    rows = beside_study(job(spark, sample_dir, tmp_path), study_of(sample_dir))
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, tmp_path_factory):
+    """The result and the output folder of each job that writes, on the sample cohort."""
+    jobs = [*ROW_MODELS, model_comparison, cross_validated_tuning]
+    folders = [tmp_path_factory.mktemp(job.__name__) for job in jobs]
+    runs = [partial(job, spark, sample_dir, folder) for job, folder in zip(jobs, folders)]
+    return dict(zip(jobs, zip(concurrently(spark, runs), folders)))
+
+
+@pytest.mark.parametrize("job", ROW_MODELS, ids=lambda job: job.__name__)
+def test_models_beat_the_supplied_score_on_unseen_patients(trained, sample_dir, job):
+    result, out_dir = trained[job]
+    rows = beside_study(result, study_of(sample_dir))
     assert rows.probability.between(0, 1).all()
     assert (rows.groupby(PATIENT).split_name.nunique() == 1).all()
-    assert pq.read_table(tmp_path / "predictions.parquet").num_rows == len(rows)
+    assert pq.read_table(out_dir / "predictions.parquet").num_rows == len(rows)
 
     unseen = rows[rows.split_name != "train"]
     scored = unseen[unseen[SCORE].between(0, 1)]
@@ -67,31 +86,33 @@ def test_models_beat_the_supplied_score_on_unseen_patients(spark, sample_dir, tm
     assert max(0.8, metrics.roc_area(scored[SCORE], scored[LABEL])) < area < 0.99
 
 
-@pytest.mark.parametrize("job", ROW_MODELS, **by_name)
-def test_held_out_patients_do_not_influence_the_model(spark, awkward_dir, tmp_path, job):
-    before = beside_study(job(spark, awkward_dir), study_of(awkward_dir))
-    assert before.probability.between(0, 1).all()
-
-    held_out = set(before[before.split_name != "train"][PATIENT])
+def test_held_out_patients_do_not_influence_a_model(spark, awkward_dir, tmp_path):
+    held_out = {row[0] for row in rows_of(patient_split(spark, awkward_dir)) if row[1] != "train"}
     tables = {table: stored_rows(awkward_dir, table) for table in COHORT_TABLES}
     for table, changes in ((VITALS, {"heart_rate": 199.0}), (PATIENTS, {"deterioration_hour": 9})):
         tables[table] = [r | changes if r[PATIENT] in held_out else r for r in tables[table][::-1]]
-    after = pandas_of(job(spark, write_tables(tmp_path, tables)))
+    changed_dir = write_tables(tmp_path, tables)
 
-    both = before[before.split_name == "train"].merge(after, on=list(KEY))
-    assert both.probability_x.nunique() > 1
-    np.testing.assert_allclose(both.probability_x, both.probability_y, atol=1e-9)
+    results = run_all(spark, ROW_MODELS, [awkward_dir, changed_dir])
+    for job in ROW_MODELS:
+        before = beside_study(results[job, awkward_dir], study_of(awkward_dir))
+        assert before.probability.between(0, 1).all()
+        after = pandas_of(results[job, changed_dir])
+        both = before[before.split_name == "train"].merge(after, on=list(KEY))
+        assert both.probability_x.nunique() > 1
+        np.testing.assert_allclose(both.probability_x, both.probability_y, atol=1e-9)
 
 
-def test_the_logistic_model_is_calibrated_and_loads_for_any_row(spark, sample_dir, tmp_path):
-    rows = pandas_of(logistic_risk_model(spark, sample_dir, tmp_path))
+def test_the_logistic_model_is_calibrated_and_loads_for_any_row(spark, trained, sample_dir):
+    result, out_dir = trained[logistic_risk_model]
+    rows = pandas_of(result)
     train = rows[rows.split_name == "train"]
     assert train.probability.mean() == pytest.approx(train[LABEL].mean(), abs=0.002)
     splits = pandas_of(patient_split(spark, sample_dir))
     assert len(rows.merge(splits, on=[PATIENT, "split_name"])) == len(rows)
 
     odd = frame(spark, ML_READY, [{}, {"heart_rate": np.nan, "lactate": np.inf, "gender": "?"}])
-    scores = pandas_of(RiskModel.load(str(tmp_path / "model")).score(odd)).probability
+    scores = pandas_of(RiskModel.load(str(out_dir / "model")).score(odd)).probability
     assert 0 < scores[0] == scores[1] < 1
 
 
@@ -107,9 +128,10 @@ def test_models_fitted_together_equal_those_that_mllib_fits_alone(spark, sample_
             assert together.weights == pytest.approx(alone.coefficients.toArray(), abs=1e-3)
 
 
-def test_comparison_follows_from_the_written_predictions(spark, sample_dir, tmp_path):
-    report = pandas_of(model_comparison(spark, sample_dir, tmp_path)).set_index("model_name")
-    predictions = pq.read_table(tmp_path / "predictions.parquet").to_pandas()
+def test_comparison_follows_from_the_written_predictions(trained, sample_dir):
+    result, out_dir = trained[model_comparison]
+    report = pandas_of(result).set_index("model_name")
+    predictions = pq.read_table(out_dir / "predictions.parquet").to_pandas()
     study_rows = len(study_of(sample_dir))
     assert set(report.index) == {"logistic", "random_forest", "boosted_trees", "supplied_score"}
     for name, own in predictions.groupby("model_name"):
@@ -127,8 +149,9 @@ def test_comparison_follows_from_the_written_predictions(spark, sample_dir, tmp_
     assert (learned.brier_score < report.brier_score["supplied_score"]).all()
 
 
-def test_tuning_covers_every_fold_and_saves_the_best_model(spark, sample_dir, tmp_path):
-    report = pandas_of(cross_validated_tuning(spark, sample_dir, tmp_path))
+def test_tuning_covers_every_fold_and_saves_the_best_model(spark, trained, sample_dir):
+    result, out_dir = trained[cross_validated_tuning]
+    report = pandas_of(result)
     study = study_of(sample_dir)
     folds = pandas_of(stratified_patient_folds(spark, sample_dir))[[PATIENT, "fold"]]
     sizes = study.merge(folds).fold.value_counts()
@@ -138,7 +161,7 @@ def test_tuning_covers_every_fold_and_saves_the_best_model(spark, sample_dir, tm
     means = report.groupby("penalty").roc_area.mean()
     assert (report.chosen == (report.penalty == means.idxmax())).all()
     assert means.max() >= 0.8
-    RiskModel.load(str(tmp_path / "model"))
+    RiskModel.load(str(out_dir / "model"))
 
 
 def test_rolling_validation_scores_the_hours_after_each_cutoff(spark, sample_dir):
@@ -207,10 +230,9 @@ NOTHING_TO_LEARN = {
 }
 
 
-@pytest.mark.parametrize("job", NOTHING_TO_LEARN, **by_name)
-def test_jobs_cope_with_nothing_to_learn(spark, empty_dir, tmp_path, job):
-    uneventful = write_tables(tmp_path, valid_cohort(patient(1, 30), patient(2, 30)))
-    for data_dir, expected in zip((empty_dir, uneventful), NOTHING_TO_LEARN[job]):
-        rows = pandas_of(job(spark, data_dir))
-        assert len(rows) == expected
-        assert (rows.filter(regex="probability|importance$") < 1e-6).all(axis=None)
+def test_jobs_cope_with_nothing_to_learn(spark, empty_dir, tmp_path):
+    folders = [empty_dir, write_tables(tmp_path, valid_cohort(patient(1, 30), patient(2, 30)))]
+    for (job, data_dir), result in run_all(spark, NOTHING_TO_LEARN, folders).items():
+        rows = pandas_of(result)
+        assert len(rows) == NOTHING_TO_LEARN[job][folders.index(data_dir)], job.__name__
+        assert (rows.filter(regex="probability|importance$") < 1e-6).all(axis=None), job.__name__

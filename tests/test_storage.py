@@ -1,5 +1,6 @@
 """Stored tables, scratch space, and what a job may replace."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -86,3 +87,13 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
         with default_settings(spark, {chosen: "9", free: "zstd"}):
             assert (spark.conf.get(chosen), spark.conf.get(free)) == ("7", "zstd")
         assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("7", None)
+
+
+def test_a_default_setting_outlasts_the_first_of_two_overlapping_users(spark):
+    name = "spark.sql.parquet.compression.codec"
+    with ExitStack() as first, ExitStack() as second:
+        for user in (first, second):
+            user.enter_context(default_settings(spark, {name: "zstd"}))
+        first.close()
+        assert spark.conf.get(name) == "zstd"
+    assert spark.conf.get(name, None) is None

@@ -29,6 +29,11 @@ def _is_covered() -> Column:
     return (F.col("path") == DICTIONARY) | F.col("path").rlike(rf"\A{DATA_FOLDER}/[^/]*\.csv\z")
 
 
+def is_checked() -> Column:
+    """The files that a check of the manifest has to read."""
+    return _is_covered() | (F.col("path") == MANIFEST)
+
+
 def _line() -> Column:
     return F.concat("sha256", F.lit("  "), "path")
 
@@ -39,7 +44,7 @@ def _line_order(path: Column) -> Column:
 
 def file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inventory of every received file: its size, its digest and whether manifests cover it."""
-    digests = open_folders(spark, data_dir, RELEASE_FILES).digests()
+    digests = open_folders(spark, data_dir, RELEASE_FILES).digests(F.lit(True))
     return digests.drop("manifest").withColumn("covered", _is_covered())
 
 
@@ -57,7 +62,7 @@ def manifest_build(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     # A manifest is one file, so its lines have to meet in one task; they only stream through it.
     in_order = Window.partitionBy(DRAFT).orderBy(F.desc("covered"), _line_order(F.col("path")))
     numbered = materialize(
-        drafts.digests()
+        drafts.digests(_is_covered())
         .select(DRAFT, "path", "sha256", _is_covered().alias("covered"))
         .withColumn("line_no", F.row_number().over(in_order))
         # A draft with nothing to cover still gets a manifest: a single empty line.
@@ -107,7 +112,7 @@ def check_manifests(digests: DataFrame) -> DataFrame:
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every release: 0 if its manifest matches its files, 1 if not, 2 if it has none."""
-    return check_manifests(open_folders(spark, data_dir, RELEASE_FILES).digests())
+    return check_manifests(open_folders(spark, data_dir, RELEASE_FILES).digests(is_checked()))
 
 
 def verify_checksums(spark: SparkSession, data_dir: str) -> int:
@@ -147,7 +152,8 @@ def manifest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     signed = releases.listing().where(F.col("path") == MANIFEST)
     return (
-        releases.digests()
+        # A manifest can also name files that it need not cover, so all of them are hashed.
+        releases.digests(F.lit(True))
         .select(RELEASE, F.inline(entries))
         .groupBy(RELEASE, "path")
         .agg(

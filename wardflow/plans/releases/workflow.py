@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from wardflow.errors import WardflowError
 from wardflow.operators.reshape import stack
-from wardflow.plans.releases.manifests import MATCHES, MISMATCH, NO_MANIFEST, check_manifests
+from wardflow.plans.releases.manifests import (
+    MATCHES,
+    MISMATCH,
+    NO_MANIFEST,
+    check_manifests,
+    is_checked,
+)
 from wardflow.plans.releases.panels import RELEASE_PANEL, release_panels
 from wardflow.plans.releases.validation import first_error, judge_releases
 from wardflow.plans.views.publish import write_views
@@ -72,7 +78,8 @@ def _run_wave(
         # No list of releases is longer than the wave, which bounds the broadcast.
         return rows.join(F.broadcast(releases.select(RELEASE)), RELEASE, "left_semi")
 
-    checked = materialize(check_manifests(only(wave, source.digests(id_range))))
+    digests = source.digests(id_range & is_checked()).where(id_range)
+    checked = materialize(check_manifests(only(wave, digests)))
     intact = checked.where(F.col("result_code") == MATCHES)
 
     records = materialize(parse_records(only(intact, source.contents(id_range & is_data_file()))))

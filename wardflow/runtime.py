@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,9 @@ JVM_METHOD_LIMIT = 8000
 
 Result = TypeVar("Result")
 
+_defaults_lock = threading.Lock()
+_defaults_in_use: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach; checkpoints go there too.
@@ -97,15 +103,24 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for one block, except those that the session has chosen for itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply ``settings`` for one block, except those that the session has chosen for itself.
+
+    Blocks in several threads may overlap; a setting is withdrawn when the last of them ends.
+    """
+    with _defaults_lock:
+        in_use = _defaults_in_use.setdefault(spark, Counter())
+        applied = [name for name in settings if in_use[name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            spark.conf.set(name, settings[name])
+        in_use.update(applied)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            in_use.subtract(applied)
+            for name in applied:
+                if not in_use[name]:
+                    spark.conf.unset(name)
 
 
 def wide_rows(spark: SparkSession, method_bytes: int = 2500) -> AbstractContextManager[None]:

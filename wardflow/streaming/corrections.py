@@ -35,6 +35,21 @@ def stored_panel(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/{PANEL.name}", PANEL.ddl, KEY)
 
 
+def _not_superseded(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The batch's winners, unless the ledger has a later correction for their key.
+
+    One that is in the ledger itself stays, so a batch has the same result when it is replayed.
+    """
+    winners = winning_corrections(batch)
+    applied = (
+        ledger.join(winners, list(KEY), "left_semi")
+        .groupBy(*KEY)
+        .agg(F.max(precedence()).alias("applied"))
+    )
+    is_current = F.col("applied").isNull() | (precedence() >= F.col("applied"))
+    return winners.join(applied, list(KEY), "left").where(is_current)
+
+
 def _maintain(
     table: KeyedTable,
     uncorrected: Callable[[], DataFrame],
@@ -44,8 +59,7 @@ def _maintain(
 ) -> DataFrame:
     """Fill ``table`` once, then let each batch replace the keys for which it brings a new winner.
 
-    ``rows_for`` turns winning upserts into rows of the table. A batch consults only the ledger
-    of the batches before it, so after a stop it comes to the same result again.
+    ``rows_for`` turns winning upserts into rows of the table.
     """
     spark = corrections.sparkSession
     ledger = AppendTable(spark, f"{out_dir}/ledger", _LEDGER)
@@ -56,17 +70,13 @@ def _maintain(
 
     def apply(batch: DataFrame, number: int) -> None:
         unusable = batch.withColumn("problem", correction_problem()).where("problem IS NOT NULL")
-        winners = winning_corrections(batch)
-        if earlier := [n for n in ledger.batches() if n < number]:
-            applied = ledger.read(earlier).groupBy(*KEY).agg(F.max(precedence()).alias("applied"))
-            is_newer = F.col("applied").isNull() | (precedence() > F.col("applied"))
-            winners = winners.join(applied, list(KEY), "left").where(is_newer)
+        winners = _not_superseded(batch, ledger.read())
+        writes = [
+            lambda: table.upsert(number + 1, rows_for(upserts(winners)), cleared=winners),
+            lambda: ledger.append(number, winners.select(*KEY, "issued_at", "correction_id")),
+            lambda: quarantine.append(number, unusable),
+        ]
         with cached(winners):
-            ledger.append(number, winners.select(*KEY, "issued_at", "correction_id"))
-            writes = [
-                lambda: table.upsert(number + 1, rows_for(upserts(winners)), cleared=winners),
-                lambda: quarantine.append(number, unusable),
-            ]
             concurrently(spark, writes)
 
     for_each_batch(corrections, out_dir, apply)
