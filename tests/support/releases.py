@@ -130,6 +130,8 @@ def _csv_variants():
         (LABS, 0, {"origin": None, "bench": "B"}),
         (PATIENTS, 0, {"ward": "C", "origin": "D", "origin_x": "E", "bench": "😀"}),
     )
+    yield edited((VITALS, 0, {"note": '",\r\n' * 30_000}))
+    yield edited((PATIENTS, 0, {f"extra {number}": "a,b" for number in range(3000)}))
     for spelling in NUMBER_SPELLINGS:
         yield edited((PATIENTS, 0, {"comorbidity_index": spelling}))
         yield edited((LABS, 0, {"lactate": spelling}))

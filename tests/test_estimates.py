@@ -8,6 +8,7 @@ from tests.support.compare import rows_of, run_sql
 from tests.support.tables import labs_row, patient, write_tables
 from wardflow.models.admission import admission_hazard_model
 from wardflow.models.clustering import trajectory_clusters
+from wardflow.models.newton import Likelihood, maximize
 from wardflow.models.recalibration import isotonic_recalibration, logistic_recalibration
 from wardflow.plans.alerts.discrimination import bootstrap_roc_interval
 from wardflow.plans.alerts.thresholds import approx_alerted_patients
@@ -25,6 +26,18 @@ def valid_scores(data_dir):
     return run_sql(data_dir, f"FROM ({statement('labs_without_nan')}) WHERE {usable}").to_pandas()
 
 
+def test_stacked_newton_problems_take_the_steps_they_would_take_alone():
+    def evaluate(x):
+        """Minus log cosh, on which a full Newton step from afar overshoots."""
+        value = -(np.logaddexp(x, -x)).sum(axis=-1)
+        return Likelihood(value, -np.tanh(x), (1 - np.tanh(x) ** 2)[..., None])
+
+    starts = np.array([[0.05], [3.0], [-1.0]])
+    together, _ = maximize(evaluate, starts, tolerance=0.1)
+    assert together.tolist() == [maximize(evaluate, x, tolerance=0.1)[0].tolist() for x in starts]
+    assert np.abs(together).max() < 0.01
+
+
 def test_logistic_recalibration_is_the_likelihood_maximum(spark, filled_dir):
     rows = table(filled_dir, "scored_rows").query("0 < score < 1")
     logits, labels = np.log(rows.score / (1 - rows.score)), rows.positive.astype(int)

@@ -60,6 +60,16 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
         assert largest_task_share(salted_join(skewed, lookup, ["key"], "left")) < 0.1
 
 
+def test_an_inner_join_spreads_a_key_that_is_hot_on_either_side_or_both(spark, skewed):
+    ordinary = spark.range(9000).selectExpr("id AS key", "id AS value")
+    also_hot = spark.range(3000, numPartitions=50).selectExpr("if(id < 150, 1, id) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        for rows in (ordinary, also_hot):
+            salted, plain = salted_join(rows, skewed, ["key"]), rows.join(skewed, "key")
+            assert largest_task_share(salted) < 0.15
+            assert_same_rows(*(rows_of(joined.groupBy("id").count()) for joined in (salted, plain)))
+
+
 def test_running_totals_cross_slices_and_keep_null_groups(skewed):
     totals = running_totals(skewed, [F.desc("id")], ["id"], ["key"])
     groups = defaultdict(list)

@@ -123,6 +123,12 @@ def test_a_cell_that_does_not_fit_stops_the_job(spark, tmp_path):
         read_table(spark, tmp_path / "data", VITALS).collect()
 
 
+def test_a_ragged_record_stops_the_job_whichever_columns_are_read(spark, tmp_path):
+    write_folder(tmp_path, {LABS.csv_name: edited()[PATHS[LABS]] + b"1,2,3\n"})
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_table(spark, tmp_path, LABS).select(PATIENT).collect()
+
+
 def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
     rows = two_stays()[LABS]
     parts = {"a.csv": to_csv(rows, LABS.columns), "b.csv": to_csv(rows, LABS.columns[::-1])}

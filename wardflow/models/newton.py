@@ -13,33 +13,41 @@ _MAX_PASSES = 100
 class Likelihood(NamedTuple):
     """A log-likelihood at some parameters, its gradient, and the negative of its Hessian."""
 
-    value: float
+    value: float | np.ndarray
     gradient: np.ndarray
     information: np.ndarray
 
 
 def maximize(
     evaluate: Callable[[np.ndarray], Likelihood], start: np.ndarray, tolerance: float = 1e-5
-) -> tuple[np.ndarray, float]:
+) -> tuple[np.ndarray, np.ndarray]:
     """The parameters that maximise a concave log-likelihood, and its value there.
 
     Each evaluation is a pass over the data. Convergence is quadratic, so about six are enough,
     and once a step is below ``tolerance`` the error after it is about its square. A step that
     overshoots is halved. Where no finite maximum exists, the search ends when it stops gaining.
 
-    Independent problems can be stacked along leading axes, with the sum of their likelihoods.
+    Several problems can be stacked along leading axes. They share the passes and nothing else:
+    each takes the very steps that it would take alone.
     """
-    position, here, step = start, evaluate(start), None
+    position, here, stride = start, evaluate(start), np.ones(start.shape[:-1])
     for _ in range(_MAX_PASSES):
-        if step is None:
-            inverse = np.linalg.pinv(here.information, rcond=1e-12, hermitian=True)
-            step = (inverse @ here.gradient[..., None])[..., 0]
-        expected_gain = (here.gradient * step).sum() / 2
-        if np.abs(step).max() < tolerance or expected_gain < 1e-14 * (1 + abs(here.value)):
-            return position + step, here.value + expected_gain
+        inverse = np.linalg.pinv(here.information, rcond=1e-12, hermitian=True)
+        step = stride[..., None] * (inverse @ here.gradient[..., None])[..., 0]
+        gain = (here.gradient * step).sum(axis=-1) / 2
+        is_settled = (np.abs(step).max(axis=-1) < tolerance) | (gain < 1e-14 * (1 - here.value))
+        if is_settled.all():
+            return position + step, here.value + gain
+
         there = evaluate(position + step)
-        if np.isfinite(there.value) and there.value >= here.value:
-            position, here, step = position + step, there, None
-        else:
-            step = step / 2
+        moves = ~is_settled & np.isfinite(there.value) & (there.value >= here.value)
+        position = _where(moves, position + step, position)
+        here = Likelihood(*(_where(moves, new, old) for new, old in zip(there, here)))
+        stride = np.select([is_settled, moves], [stride, 1.0], stride / 2)
     return position, here.value
+
+
+def _where(chosen: np.ndarray, new: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """``new`` for the chosen problems, which run along the leading axes, else ``old``."""
+    trailing = tuple(range(chosen.ndim, np.ndim(new)))
+    return np.where(np.expand_dims(chosen, trailing), new, old)

@@ -11,6 +11,7 @@ from wardflow.functions.labels import recorded_label
 from wardflow.functions.values import without_nan
 from wardflow.operators.hourly import shared_hours
 from wardflow.operators.ordering import running_totals
+from wardflow.operators.reshape import stack
 from wardflow.operators.skew import salted_join
 from wardflow.schema import KEY, LABEL, LABS, ML_READY, PANEL, PATIENT, PATIENTS, VITALS
 from wardflow.sources.tables import Cohort
@@ -36,7 +37,7 @@ def join_panel(cohort: Cohort, scope: Sequence[str] = (), known_only: bool = Fal
         "inner" if known_only else "left",
         VITALS.columns + LABS.columns,
         PATIENTS.columns,
-        skewed_like=vitals,
+        skewed_like=stack([vitals, labs]),
     )
     return panel.withColumn(LABEL, recorded_label())
 

@@ -50,32 +50,46 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for an inner, left, left semi or left anti join.
 
-    A lookup within the session's broadcast threshold is left for Spark to broadcast. Beyond it,
-    the rows of each hot key are dealt out to several tasks, and only that key's lookup rows are
-    copied to them. Streams, and keys that are hot in the lookup, rely on adaptive skew joins.
+    A side within the session's broadcast threshold is left for Spark to broadcast. Beyond it, the
+    rows of each hot key are dealt out to several tasks, and only that key's lookup rows are copied
+    to them. An inner join does the same for keys that are hot in the lookup.
 
     Where ``rows`` is costly to compute, ``skewed_like`` names a cheaper frame in which to look
     for its hot keys.
     """
-    keys = list(keys)
+    keys, salts = list(keys), []
     threshold = setting_bytes(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    shuffled = not rows.isStreaming and estimated_bytes(lookup) > threshold
-    hot = hot_keys(rows if skewed_like is None else skewed_like, keys) if shuffled else None
-    if hot is None:
+    broadcastable = [lookup, rows] if how == "inner" else [lookup]
+    if any(estimated_bytes(side) <= threshold for side in broadcastable):
         return rows.join(lookup, keys, how)
 
-    # The salt is the input partition: unlike a hash of the row it parts exact copies, and unlike
-    # a random number it is the same when a lost task is run again.
+    hot_in_rows = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    hot_in_lookup = hot_keys(lookup, keys) if how == "inner" else None
+    if hot_in_rows is not None:
+        salts.append("_row_salt")
+        rows, lookup = _spread(rows, lookup, hot_in_rows, keys, salts[-1])
+    if hot_in_lookup is not None:
+        salts.append("_lookup_salt")
+        lookup, rows = _spread(lookup, rows, hot_in_lookup, keys, salts[-1])
+    return rows.join(lookup, keys + salts, how).drop(*salts)
+
+
+def _spread(
+    dealt: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give a hot key's rows one salt each on the first side, and every salt on the second.
+
+    The salt comes from the input partition: unlike a hash of the row it parts exact copies, and
+    unlike a random number it is the same when a lost task is run again.
+    """
     tasks = F.coalesce("_tasks", F.lit(1))
     # A row with a null in its key matches nothing, so it can go to any task.
     is_unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.col("_salt")
     dealt = (
-        rows.withColumn("_salt", F.spark_partition_id())
+        dealt.withColumn(salt, F.spark_partition_id())
         .join(hot, keys, "left")
-        .withColumn("_salt", F.when(is_unmatchable, salt).otherwise(salt % tasks))
-    )
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), tasks - 1))
+        .withColumn(salt, F.when(is_unmatchable, F.col(salt)).otherwise(F.col(salt) % tasks))
     )
-    return dealt.drop("_tasks").join(copied.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
+    copied = copied.join(hot, keys, "left").withColumn(salt, every_salt)
+    return dealt.drop("_tasks"), copied.drop("_tasks")

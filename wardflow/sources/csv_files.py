@@ -63,7 +63,9 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     names = _distinct_names(header, table)
     return (
         spark.read.schema(", ".join(f"{sql_name(name)} string" for name in names))
-        .options(header=True, enforceSchema=names != header, mode="FAILFAST", **options)
+        .options(header=True, enforceSchema=names != header, **options)
+        # A parser that skips unused columns does not notice that a record is ragged.
+        .options(mode="FAILFAST", columnPruning=False)
         .csv(pattern)
         .selectExpr(*(f"{_value_or_error(table, name)} AS {sql_name(name)}" for name in names))
     )

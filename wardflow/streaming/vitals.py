@@ -13,11 +13,11 @@ from wardflow.operators.reshape import aggregate_lines, stack
 from wardflow.operators.rules import breaks_any, broken_rule_ids
 from wardflow.plans.quality.catalogue import ROW_RULES, UNIQUE_VITALS
 from wardflow.plans.quality.validation import rule_status
-from wardflow.runtime import cached, concurrently, output_folder
+from wardflow.runtime import cached, concurrently, output_folder, wide_rows
 from wardflow.schema import HOUR, KEY, LABS, PANEL, PATIENT, PATIENTS, VITALS
 from wardflow.sources.stored import AppendTable, KeyedTable
 from wardflow.sources.tables import Cohort, read_tables
-from wardflow.streaming.runner import BATCHES, append_to_table, for_each_batch, replay
+from wardflow.streaming.runner import BATCHES, for_each_batch, replay
 
 _REPORT = "rule_id string, violations bigint, status string, rows_seen bigint"
 # As a struct, a key equals itself even if it holds a null.
@@ -29,9 +29,17 @@ _HARD_RULES = [rule for rule in _RULES if not rule.soft]
 def extend_panel(cohort: Cohort, out_dir: str) -> DataFrame:
     """Join a stream of vitals to labs and patients at rest, and append it to ``hourly_panel``.
 
-    The join holds no state, so no row is ever too late.
+    The join holds no state, so no row is ever too late. It is planned anew for each batch, so a
+    small batch is broadcast and the hot keys of a large one are salted.
     """
-    return append_to_table(join_panel(cohort), out_dir, PANEL.name)
+    panel = AppendTable(cohort.labs.sparkSession, f"{out_dir}/{PANEL.name}", PANEL.ddl)
+
+    def store(batch: DataFrame, number: int) -> None:
+        with wide_rows(batch.sparkSession):
+            panel.append(number, join_panel(cohort._replace(vitals=batch)))
+
+    for_each_batch(cohort.vitals, out_dir, store)
+    return panel.read()
 
 
 def quarantined_vitals(spark: SparkSession, out_dir: str) -> AppendTable:
