@@ -28,6 +28,12 @@ def test_validate_answers_through_its_exit_code(release, capsys):
     assert "missing input patients" in capsys.readouterr().err
 
 
+def test_a_cell_that_cannot_be_read_is_named(tmp_path, capsys):
+    write_folder(tmp_path, edited((VITALS, 0, {"heart_rate": "see chart"})))
+    assert main(["validate", f"{tmp_path}/data"]) == 1
+    assert "vitals.heart_rate is not of type double: see chart" in capsys.readouterr().err
+
+
 def test_signing_and_verifying_a_folder(release):
     assert main(["verify-checksums", release]) == 2
     assert main(["run", "manifest_build", release]) == 0

@@ -14,6 +14,7 @@ from wardflow.operators import timeline
 from wardflow.operators.bootstrap import resampled_roc_areas
 from wardflow.operators.correlation import pairwise_correlations
 from wardflow.operators.ordering import exact_medians, exact_quantiles, running_totals
+from wardflow.operators.pruning import near_patients
 from wardflow.operators.reshape import literal_rows
 from wardflow.operators.skew import hot_keys, salted_join
 from wardflow.schema import HOUR, PATIENT
@@ -70,6 +71,17 @@ def test_an_inner_join_spreads_a_key_that_is_hot_on_either_side_or_both(spark, s
             assert_same_rows(*(rows_of(joined.groupBy("id").count()) for joined in (salted, plain)))
 
 
+def test_pruning_keeps_every_patient_of_the_batch_and_few_others(spark):
+    stored = spark.range(-10, 1_000_000).toDF(PATIENT)
+    scattered = list(range(5, 900_000, 20_000))
+    mostly_recent = [-(2**63), -7, 1, 2**63 - 1, *range(990_000, 999_000, 9)]
+    for ids, most in (([], 0), (mostly_recent, 9000), (scattered, 600_000)):
+        batch = literal_rows(spark, [(None,), *zip(ids)], f"{PATIENT} bigint")
+        nearby = near_patients(stored, batch)
+        assert nearby.count() <= most
+        assert nearby.join(batch, PATIENT).count() == stored.join(batch, PATIENT).count()
+
+
 def test_running_totals_cross_slices_and_keep_null_groups(skewed):
     totals = running_totals(skewed, [F.desc("id")], ["id"], ["key"])
     groups = defaultdict(list)

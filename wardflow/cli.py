@@ -12,6 +12,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from wardflow.errors import WardflowError
@@ -102,6 +103,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         return args.command(build_session(), args)
-    except WardflowError as error:
+    except (WardflowError, SparkRuntimeException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -11,6 +11,7 @@ from wardflow.functions.labels import recorded_label
 from wardflow.functions.values import without_nan
 from wardflow.operators.hourly import shared_hours
 from wardflow.operators.ordering import running_totals
+from wardflow.operators.pruning import near_patients
 from wardflow.operators.reshape import stack
 from wardflow.operators.skew import salted_join
 from wardflow.schema import KEY, LABEL, LABS, ML_READY, PANEL, PATIENT, PATIENTS, VITALS
@@ -42,6 +43,12 @@ def join_panel(cohort: Cohort, scope: Sequence[str] = (), known_only: bool = Fal
     return panel.withColumn(LABEL, recorded_label())
 
 
+def panel_for(vitals: DataFrame, cohort: Cohort) -> DataFrame:
+    """The panel rows of a batch of vitals, against the labs and patients of a stored cohort."""
+    patients, labs = (near_patients(rows, vitals) for rows in (cohort.patients, cohort.labs))
+    return join_panel(Cohort(patients, vitals, labs))
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.runtime import estimated_bytes, materialize, setting_bytes
+from wardflow.runtime import estimated_bytes, materialize, scan_tasks, setting_bytes
 
 ROWS_PER_TASK_SETTING = "spark.wardflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
@@ -24,9 +24,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Returns None if there are none. The counts come from a sample of the key columns; they only
     steer how work is divided, never what a result holds.
     """
-    spark = rows.sparkSession
-    if estimated_bytes(rows) <= setting_bytes(spark, "spark.sql.files.maxPartitionBytes"):
+    if scan_tasks(rows) <= 1:
         return None
+    spark = rows.sparkSession
     rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     hot = materialize(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.ranking import rank_scores, score_counts
@@ -43,7 +43,7 @@ def baseline_risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranked = rank_scores(score_counts(usable, "baseline_risk_score", F.col(EVENT) == 1))
     riskier, everyone = "positives_before + negatives_before", "positives_total + negatives_total"
-    captured = F.sum("event_stays").over(Window.orderBy("decile"))
+    captured = F.expr("try_divide(max(positives_before + positives), max(positives_total))")
     return (
         ranked.withColumn("stays", F.expr("positives + negatives"))
         .groupBy(F.expr(f"int(1 + (10 * ({riskier})) div ({everyone}))").alias("decile"))
@@ -52,8 +52,6 @@ def baseline_risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("positives").alias("event_stays"),
             F.expr("sum(score * stays) / sum(stays)").alias("mean_score"),
             F.expr("sum(positives) / sum(stays)").alias("event_rate"),
-            F.max("positives_total").alias("events"),
+            captured.alias("captured_share"),
         )
-        .withColumn("captured_share", F.try_divide(captured, "events"))
-        .drop("events")
     )

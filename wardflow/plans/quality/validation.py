@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.values import sql_value
@@ -93,10 +93,11 @@ def validation_report(cohort: Cohort) -> DataFrame:
             F.when(~F.col("rule_id").isin(skipped), F.col("violations")).alias("violations"),
         )
         .withColumns({"status": rule_status(), "strict_status": rule_status(strict=True)})
-        .withColumn(
-            "first_failure", F.col("rule_id").eqNullSafe(lowest_failure.over(Window.partitionBy()))
-        )
-        .orderBy("rule_id")
+        # By now there is one row per rule, so they fit in one array.
+        .agg(F.collect_list(F.struct("*")).alias("rules"), lowest_failure.alias("lowest"))
+        .select(F.inline(F.sort_array("rules")), "lowest")
+        .withColumn("first_failure", F.expr("rule_id <=> lowest"))
+        .drop("lowest")
     )
 
 

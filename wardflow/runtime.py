@@ -82,16 +82,19 @@ def setting_bytes(spark: SparkSession, setting: str) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def scan_tasks(rows: DataFrame) -> float:
+    """How many full tasks it would take to read ``rows``, by their estimated size."""
+    task_bytes = setting_bytes(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+    return estimated_bytes(rows) / task_bytes
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out to every core ahead of costly work on each row.
 
     An input whose scan already fills the cluster is returned as it is, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * setting_bytes(spark, "spark.sql.files.maxPartitionBytes"):
-        return rows
-    return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if scan_tasks(rows) >= cores else rows.repartition(cores)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.changes import correction_problem, precedence, upserts, winning_corrections
-from wardflow.operators.panel import join_panel
+from wardflow.operators.panel import join_panel, panel_for
+from wardflow.operators.pruning import near_patients
 from wardflow.runtime import cached, concurrently, output_folder, wide_rows
 from wardflow.schema import CORRECTIONS, HOUR, KEY, PANEL, PATIENT, VITALS
 from wardflow.sources.stored import AppendTable, KeyedTable
@@ -42,7 +43,8 @@ def _not_superseded(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     winners = winning_corrections(batch)
     applied = (
-        ledger.join(winners, list(KEY), "left_semi")
+        near_patients(ledger, batch)
+        .join(winners, list(KEY), "left_semi")
         .groupBy(*KEY)
         .agg(F.max(precedence()).alias("applied"))
     )
@@ -105,7 +107,7 @@ def correct_panel(cohort: Cohort, corrections: DataFrame, out_dir: str) -> DataF
     return _maintain(
         stored_panel(corrections.sparkSession, out_dir),
         lambda: join_panel(cohort),
-        lambda winners: join_panel(cohort._replace(vitals=winners.select(*VITALS.columns))),
+        lambda winners: panel_for(winners.select(*VITALS.columns), cohort),
         corrections,
         out_dir,
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from wardflow.runtime import default_settings, estimated_bytes, setting_bytes
+from wardflow.runtime import default_settings, scan_tasks
 from wardflow.schema import Table
 from wardflow.sources import paths
 from wardflow.sources.stored import MARK_SUCCESS
@@ -89,8 +89,7 @@ def replayed_rows(spark: SparkSession, table: Table, out_dir: str) -> DataFrame:
 
 def _cut_into_files(rows: DataFrame, inbox: str, batches: int, order: Sequence[str]) -> None:
     if order:
-        file_bytes = setting_bytes(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
-        files_per_batch = max(1, math.ceil(estimated_bytes(rows) / batches / file_bytes))
+        files_per_batch = max(1, math.ceil(scan_tasks(rows) / batches))
         writer = rows.repartitionByRange(batches * files_per_batch, *order).write
     else:
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.labels import EVENT_HOUR, horizon_label
 from wardflow.operators.hourly import per_patient
+from wardflow.operators.pruning import near_patients
 from wardflow.operators.reshape import stack
 from wardflow.operators.skew import salted_join
 from wardflow.runtime import cached
@@ -75,7 +76,8 @@ def keep_delayed_labels(feed: DataFrame, out_dir: str) -> DataFrame:
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        known = salted_join(stored.read(), batch.select(PATIENT).distinct(), [PATIENT], "left_semi")
+        nearby = near_patients(stored.read(), batch)
+        known = salted_join(nearby, batch.select(PATIENT).distinct(), [PATIENT], "left_semi")
         hours = (
             stack([known.withColumn("as_stored", F.struct(LABEL, *_REPORTS)), batch])
             .groupBy(*KEY)

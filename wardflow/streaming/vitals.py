@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.values import sql_value, without_nan
-from wardflow.operators.panel import join_panel
+from wardflow.operators.panel import panel_for
 from wardflow.operators.reshape import aggregate_lines, stack
 from wardflow.operators.rules import breaks_any, broken_rule_ids
 from wardflow.plans.quality.catalogue import ROW_RULES, UNIQUE_VITALS
@@ -36,7 +36,7 @@ def extend_panel(cohort: Cohort, out_dir: str) -> DataFrame:
 
     def store(batch: DataFrame, number: int) -> None:
         with wide_rows(batch.sparkSession):
-            panel.append(number, join_panel(cohort._replace(vitals=batch)))
+            panel.append(number, panel_for(batch, cohort))
 
     for_each_batch(cohort.vitals, out_dir, store)
     return panel.read()
