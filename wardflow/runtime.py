@@ -64,7 +64,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lost partitions are recomputed from lineage."""
-    rows.persist()
+    # Otherwise a few cached rows keep every shuffle partition, and are written as that many files.
+    may_merge_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, may_merge_partitions):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -2,5 +2,5 @@
 
 Each job comes in two forms. The plain one takes a streaming DataFrame from any source and an
 output folder, handles what has arrived, and returns the stored result; run again with the same
-folder, it goes on where it stopped. The ``stream_`` form feeds it a table from a data folder.
+folder, it goes on where it stopped. The other feeds it a table from a data folder.
 """

@@ -100,12 +100,18 @@ def track_load(
 def stream_alert_episodes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`track_episodes` on the bedside feed of a data folder."""
+    """Group live high-risk scores into episodes, so that one decline counts as one alarm.
+
+    This runs :func:`track_episodes` on the bedside feed of a data folder.
+    """
     return run_on_stored_feed(track_episodes, spark, data_dir, out_dir, batches, in_order=True)
 
 
 def stream_alert_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`track_load` on the bedside feed of a data folder."""
+    """Track the alarm burden on staff in sliding four-hour windows.
+
+    This runs :func:`track_load` on the bedside feed of a data folder.
+    """
     return run_on_stored_feed(track_load, spark, data_dir, out_dir, batches, in_order=True)

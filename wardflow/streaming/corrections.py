@@ -116,7 +116,10 @@ def correct_panel(cohort: Cohort, corrections: DataFrame, out_dir: str) -> DataF
 def merge_vitals_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`correct_vitals` on the vitals and the corrections of a data folder."""
+    """Merge the log of upserts and deletes into a stored vitals table, batch by batch.
+
+    This runs :func:`correct_vitals` on the vitals and the corrections of a data folder.
+    """
     out_dir = output_folder(spark, out_dir, "corrected-vitals")
     corrections = replay(spark, data_dir, CORRECTIONS, out_dir, batches)
     return correct_vitals(read_table(spark, data_dir, VITALS), corrections, out_dir)
@@ -125,7 +128,10 @@ def merge_vitals_corrections(
 def refresh_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`correct_panel` on the cohort and the corrections of a data folder."""
+    """Keep a stored hourly panel current under vitals corrections, without rebuilding it.
+
+    This runs :func:`correct_panel` on the cohort and the corrections of a data folder.
+    """
     out_dir = output_folder(spark, out_dir, "corrected-panel")
     corrections = replay(spark, data_dir, CORRECTIONS, out_dir, batches)
     return correct_panel(read_cohort(spark, data_dir), corrections, out_dir)

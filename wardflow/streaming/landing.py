@@ -88,5 +88,8 @@ def land_feed(feed: DataFrame, out_dir: str) -> DataFrame:
 def stream_land_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`land_feed` on the bedside feed of a data folder."""
+    """Land each live message once, by kind, and set faulty and late ones aside.
+
+    This runs :func:`land_feed` on the bedside feed of a data folder.
+    """
     return run_on_stored_feed(land_feed, spark, data_dir, out_dir, batches)

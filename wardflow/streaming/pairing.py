@@ -92,7 +92,10 @@ def pair_readings(
 def stream_pair_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`pair_readings` on the bedside feed of a data folder, salting busy patients."""
+    """Join live vitals to the labs of the same hour, and show those whose labs never came.
+
+    This runs :func:`pair_readings` on the bedside feed of a data folder, with busy patients salted.
+    """
     out_dir = output_folder(spark, out_dir, "feed")
     feed = replay(spark, data_dir, FEED, out_dir, batches, RECEIPT_ORDER)
     return pair_readings(feed, out_dir, busy_patients(replayed_rows(spark, FEED, out_dir)))

@@ -36,7 +36,7 @@ def score_vitals(
 def stream_score_vitals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Train and save a vitals-only model, then run :func:`score_vitals` on the stored feed.
+    """Train and save a vitals-only model, then score every live vitals message with it.
 
     Once scoring has begun, later runs load the saved model, so that all scores stay comparable.
     """

@@ -105,12 +105,18 @@ def _labelled(hours: DataFrame) -> DataFrame:
 def stream_patient_board(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`keep_patient_board` on the bedside feed of a data folder."""
+    """Keep one row of current status per patient, from messages in any order.
+
+    This runs :func:`keep_patient_board` on the bedside feed of a data folder.
+    """
     return run_on_stored_feed(keep_patient_board, spark, data_dir, out_dir, batches)
 
 
 def stream_delayed_labels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`keep_delayed_labels` on the bedside feed of a data folder."""
+    """Label live patient-hours once their outcome is known, and revise them after late events.
+
+    This runs :func:`keep_delayed_labels` on the bedside feed of a data folder.
+    """
     return run_on_stored_feed(keep_delayed_labels, spark, data_dir, out_dir, batches)

@@ -108,7 +108,10 @@ def _next_report(previous: DataFrame, rows: DataFrame, repeated_keys: DataFrame)
 def stream_build_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`extend_panel` on the tables of a data folder, with vitals as the stream."""
+    """Extend a stored hourly panel as vitals files arrive.
+
+    This runs :func:`extend_panel` on the tables of a data folder, with vitals as the stream.
+    """
     out_dir = output_folder(spark, out_dir, "live-panel")
     patients, labs = read_tables(spark, data_dir, PATIENTS, LABS)
     vitals = replay(spark, data_dir, VITALS, out_dir, batches)
@@ -118,6 +121,9 @@ def stream_build_panel(
 def stream_validate_vitals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Run :func:`validate_vitals` on the vitals of a data folder."""
+    """Validate vitals as they arrive, so that a faulty sender is noticed early.
+
+    This runs :func:`validate_vitals` on the vitals of a data folder.
+    """
     out_dir = output_folder(spark, out_dir, "live-validation")
     return validate_vitals(replay(spark, data_dir, VITALS, out_dir, batches), out_dir)
