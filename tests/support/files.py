@@ -3,6 +3,9 @@
 import csv
 from pathlib import Path
 
+# Some test cells are longer than the csv module accepts by default.
+csv.field_size_limit(10_000_000)
+
 
 def read_csv_parts(folder):
     """The header and the records of a folder of CSV parts, in the order of their names."""
