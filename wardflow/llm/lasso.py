@@ -22,13 +22,15 @@ def fit_lasso(
     examples: np.ndarray,
     penalty: float,
     only_positive: bool = False,
+    ridge: float = 0.0,
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise total log loss plus ``penalty * sum(abs(weights))``.
 
     Row ``i`` stands for ``examples[i]`` examples, of which ``positives[i]`` have label 1, and a
     feature is the array of the rows in which it holds. The fit is by coordinate descent with
     bounded Newton steps. The intercept also sees half an example of each label, so that it stays
-    finite with one label or none.
+    finite with one label or none. ``ridge`` adds that multiple of half the squared weights, which
+    shares weight among features that tend to hold together.
     """
     intercept = float(np.log((positives.sum() + 0.5) / ((examples - positives).sum() + 0.5)))
     margins = np.full(len(examples), intercept)
@@ -45,7 +47,7 @@ def fit_lasso(
         for index in range(len(features)) if is_full else np.flatnonzero(weights):
             slope, curvature = slope_and_curvature(features[index])
             pull = weights[index] * curvature - slope
-            best = np.sign(pull) * max(abs(pull) - penalty, 0.0) / curvature
+            best = np.sign(pull) * max(abs(pull) - penalty, 0.0) / (curvature + ridge)
             best = max(best, 0.0) if only_positive else best
             step = min(max(best - weights[index], -1.0), 1.0)
             weights[index] += step

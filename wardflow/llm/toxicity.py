@@ -7,6 +7,7 @@ few insults count as much in a long text as in a short one, and harmless filler
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,9 @@ from wardflow.llm.lasso import fit_lasso, sigmoid
 from wardflow.llm.scratch import checkpointed
 
 # A word also counts as its first so many bytes, so that what is learnt extends to its inflections.
-STEM_BYTES = (4, 6)
+STEM_BYTES = range(4, 9)
+# Insults come in company. Without a ridge, a few of them would take the weight of all.
+RIDGE = 0.05
 
 _SIEVE_BITS = 18
 
@@ -59,12 +62,12 @@ def fit_toxicity_model(
     label: str = "toxic",
     max_examples: int = 30_000,
     max_terms: int = 2_000,
-    penalty: float = 0.3,
+    penalty: float = 0.02,
 ) -> ToxicityModel:
     """Learn spelling from all ``docs``, and toxic terms from those that have a row in ``labels``.
 
     The classifier sees at most ``max_examples`` labelled documents. Spark counts their terms and
-    keeps the ``max_terms`` that go most clearly with label 1; a lasso fit picks from these. Without
+    keeps the ``max_terms`` that go most clearly with label 1; an elastic net weighs these. Without
     any labels every score is 0.5.
     """
     characters = fit_character_model(docs)
@@ -91,13 +94,13 @@ def fit_toxicity_model(
     by_term = np.argsort(found, kind="stable")
     features = np.split(rows[by_term], np.searchsorted(found[by_term], np.arange(len(terms))))[1:]
     counts = (patterns[name].to_numpy() for name in ("positives", "examples"))
-    intercept, weights = fit_lasso(features, *counts, penalty, only_positive=True)
+    intercept, weights = fit_lasso(features, *counts, penalty, only_positive=True, ridge=RIDGE)
     return ToxicityModel(characters, terms[weights > 0], weights[weights > 0], intercept)
 
 
 def _candidate_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose documents are toxic more often than chance allows, the clearest first."""
-    base_rate = examples.agg(F.avg("label")).first()[0]
+    """The terms whose documents are mostly toxic, beyond what chance allows; the clearest first."""
+    n_examples, base_rate = examples.agg(F.count("*"), F.avg("label")).first()
     if base_rate in (None, 0, 1):
         return np.empty(0, np.uint64)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -109,7 +112,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         examples.mapInArrow(_count_terms, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic > 1) & (rate > base_rate))
+        .where((rate >= max(0.5, base_rate)) & (log_likelihood_ratio > math.log(n_examples)))
         .orderBy(log_likelihood_ratio.desc(), "term")
     )
     return ranked.limit(max_terms).toArrow()["term"].to_numpy().view(np.uint64)
@@ -121,7 +124,7 @@ def _all_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     hashes = RollingHash(texts.data)
     owners, terms = [texts.owners(starts)], [hashes.spans(starts, ends)]
     for size in STEM_BYTES:
-        has_stem = np.flatnonzero(ends - starts >= size)
+        has_stem = np.flatnonzero(ends - starts > size)
         owners.append(owners[0][has_stem])
         terms.append(~hashes.spans(starts[has_stem], starts[has_stem] + size))
     return np.concatenate(owners), np.concatenate(terms)
