@@ -41,7 +41,7 @@ def test_trees_propose_the_conjunction_behind_the_labels():
 def test_statistics_of_a_known_text_and_of_none(spark):
     docs = documents(spark, [(1, "Ab 12 #|\n\nAb 12 #|\nÉnd."), (2, None)])
     known, missing = rows_of(docs.select(F.inline(F.array(text_statistics()))))
-    assert known == pytest.approx((7, 23 / 7, 7 / 3, 3 / 7, 1 / 3, 1 / 3, 3 / 23, 4 / 23, 4 / 23))
+    assert known == pytest.approx((7, 23 / 7, 7 / 3, 2 / 7, 1 / 3, 1 / 3, 3 / 23, 4 / 23, 4 / 23))
     assert set(missing) == {0}
 
 

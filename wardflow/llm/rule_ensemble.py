@@ -7,7 +7,7 @@ expressions, so scoring is one pass in the JVM, without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
@@ -90,11 +90,14 @@ def text_statistics() -> Column:
     def measure(parts: Column) -> Column:
         n_chars, n_words, n_lines = parts.n_chars, F.size(parts.words), F.size(parts.lines)
         sentence_ends = F.filter(parts.lines, lambda line: F.right(line, F.lit(1)).isin(*".!?\""))
+        # Pairs, unlike single words, do not repeat much more often as a text gets longer.
+        following = F.slice(parts.words, 2, n_words)
+        pairs = F.zip_with(parts.words, following, lambda first, second: F.xxhash64(first, second))
         measures = {
             "n_words": n_words.cast("double"),
             "chars_per_word": share(n_chars, n_words),
             "words_per_line": share(n_words, n_lines),
-            "repeated_word_share": share(n_words - F.size(F.array_distinct(parts.words)), n_words),
+            "repeated_pair_share": share(n_words - F.size(F.array_distinct(pairs)), n_words),
             "repeated_line_share": share(n_lines - F.size(F.array_distinct(parts.lines)), n_lines),
             "sentence_line_share": share(F.size(sentence_ends), n_lines),
         }
@@ -202,6 +205,6 @@ def _best_split(
     return float(gains.max()), float((values[cut] + values[cut + 1]) / 2)
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row however often it is referred to."""
     return F.transform(F.array(value), use)[0]
