@@ -1,6 +1,9 @@
 """The written views, the label, the patient limit, and reading a cohort from CSV."""
 
+import csv
+import io
 import math
+import random
 
 import pytest
 
@@ -8,12 +11,15 @@ from tests.support.awkward import ODD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.files import read_csv_parts, write_folder
 from tests.support.releases import PATHS, cohort_files, edited, to_csv, two_stays
+from tests.support.settings import session_settings
 from tests.support.tables import patient, valid_cohort, write_tables
 from wardflow.errors import MissingColumnsError, MissingInputError
+from wardflow.functions.csv_text import cells
 from wardflow.operators import panel as panel_operators
 from wardflow.plans.views.publish import build_ml_ready_view, build_views, hourly_panel
 from wardflow.schema import HOUR, KEY, LABEL, LABS, ML_READY, PANEL, PATIENT, PATIENTS, VITALS
 from wardflow.sources.csv_files import read_view
+from wardflow.sources.csv_records import number_records, read_records
 from wardflow.sources.tables import read_table
 from wardflow.sqltext import statement
 
@@ -103,6 +109,33 @@ def test_extra_columns_reach_the_panel_but_not_the_model(spark, tmp_path):
         "ward": "B",
     }
     assert read_csv_parts(tmp_path / "out" / ML_READY.name)[0] == ML_READY.columns
+    assert read_view(spark, tmp_path / "out" / PANEL.name, PANEL).first().asDict() == first
+
+
+@pytest.mark.parametrize("longest_field", [0, 300])
+def test_records_are_exact_across_splits_with_mixed_line_ends(spark, tmp_path, longest_field):
+    draw = random.Random(longest_field)
+
+    def field():
+        inside = draw.choices(['""', ",", "\n", "\r\n", "é"], k=draw.randint(0, longest_field))
+        return draw.choice(["none", '5" tube', '"a,""b"""', f'"{"".join(inside)}"'])
+
+    ends = ["\n", "\r\n", "\n\r\n"]
+    text = "".join(f"{field()},{field()}{draw.choice(ends)}" for _ in range(60)) + "last,one"
+    write_folder(tmp_path, {"mixed [1].csv": text.encode("utf-8-sig")})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "250"}):
+        records = read_records(spark, [tmp_path / "mixed [1].csv"])
+        assert records.select("split").distinct().count() > 3
+        found = rows_of(number_records(records).select("record_no", cells(records.record)))
+    assert sorted(found) == list(enumerate(filter(None, csv.reader(io.StringIO(text, newline="")))))
+
+
+def test_a_quoted_line_break_does_not_change_other_values(spark, tmp_path):
+    lines = edited((VITALS, 0, {"oxygen_device": "two\nlines"}))[PATHS[VITALS]].split(b"\n")
+    mixed = b"\n".join(lines[:9]) + b"\n" + b"\r\n".join(lines[9:])
+    rows = read_table(spark, write_folder(tmp_path, {VITALS.csv_name: mixed}), VITALS)
+    counts = rows.groupBy("oxygen_device", "nurse_alert").count()
+    assert sorted(rows_of(counts)) == [("none", 0, 25), ("two\nlines", 0, 1)]
 
 
 def test_a_missing_input_or_column_is_named(spark, tmp_path):
@@ -125,7 +158,7 @@ def test_a_cell_that_does_not_fit_stops_the_job(spark, tmp_path):
 
 def test_a_ragged_record_stops_the_job_whichever_columns_are_read(spark, tmp_path):
     write_folder(tmp_path, {LABS.csv_name: edited()[PATHS[LABS]] + b"1,2,3\n"})
-    with pytest.raises(Exception, match="MALFORMED"):
+    with pytest.raises(Exception, match="labs has a ragged record: 1,2,3"):
         read_table(spark, tmp_path, LABS).select(PATIENT).collect()
 
 

@@ -11,3 +11,7 @@ class MissingInputError(WardflowError, FileNotFoundError):
 
 class MissingColumnsError(WardflowError, ValueError):
     """A table lacks required columns."""
+
+
+class UnreadableInputError(WardflowError, ValueError):
+    """A file has a record, a value or a name that cannot be taken as it is."""

@@ -1,7 +1,7 @@
 """Expressions that take CSV text apart and give its cells their types.
 
-Spark's CSV reader works on files that share one header. Delivered files arrive as rows of a
-table, each with a header of its own, so they are split with the expressions here instead.
+Spark's CSV reader needs files that share one header and one kind of line end, and cannot split a
+file with quoted line breaks. Every delivered file, real or a row of a table, is read with these.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _CELL = rf"((?:{_QUOTED})?+[^,]*+),"
+_UNFINISHED = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _PLAIN_INTEGER = r"\A-?+\d++\z"
 _PLAIN_DECIMAL = r"\A-?+\d{1,99}+(?:\.\d++)?+\z"
@@ -61,6 +62,17 @@ def records(text: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line goes on, because a quoted field is still open."""
+    return line.contains('"') & line.rlike(_UNFINISHED)
+
+
+def field(text: Column) -> Column:
+    """Text as a field of a record, quoted where that is needed."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+
 def cells(record: Column) -> Column:
     """The fields of a record, unquoted but not trimmed."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)

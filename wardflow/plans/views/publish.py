@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +26,18 @@ def hourly_panel(spark: SparkSession, data_dir: str, max_patients: int | None =
     return join_panel(first_patients(cohort, max_patients), known_only=True)
 
 
-def write_views(panel: DataFrame, out_dir: str, scope: Sequence[str] = ()) -> DataFrame:
+def write_views(panel: DataFrame, out_dir: str) -> DataFrame:
     """Write ``hourly_panel`` and ``ml_ready`` below ``out_dir``, and return the ordered panel.
 
     The panel is joined and sorted once, and both views are cut from that copy, so line n of one
-    is line n of the other. With ``scope``, each cohort gets a folder of its own in both views.
+    is line n of the other.
     """
     spark = panel.sparkSession
     with wide_rows(spark):
-        ordered = materialize(in_panel_order(panel, scope))
-    views = {PANEL.name: ordered, ML_READY.name: ml_ready(ordered, scope)}
+        ordered = materialize(in_panel_order(panel))
+    views = {PANEL.name: ordered, ML_READY.name: ml_ready(ordered)}
     concurrently(
-        spark,
-        [partial(write_csv, rows, f"{out_dir}/{name}", scope) for name, rows in views.items()],
+        spark, [partial(write_csv, rows, f"{out_dir}/{name}") for name, rows in views.items()]
     )
     return ordered
 

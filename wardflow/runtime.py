@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
@@ -17,6 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.errors import WardflowError
+from wardflow.sources import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
@@ -28,6 +29,11 @@ _defaults_lock = threading.Lock()
 _defaults_in_use: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, with one disk and a fixed number of cores."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach; checkpoints go there too.
 
@@ -37,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise WardflowError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wardflow-")
     if not context.getCheckpointDir():
@@ -61,6 +67,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, name: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder, split by the columns in ``folders``.
+
+    Unlike a checkpoint, the result tells the planner its true size, and is read only in part
+    where a query needs only some of its columns or folders.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark, None, name)
+    rows.write.parquet(path, partitionBy=list(folders) or None)
+    return spark.read.schema(rows.schema).parquet(paths.literal(path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lost partitions are recomputed from lineage."""

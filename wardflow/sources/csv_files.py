@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.csv_text import is_present_sql, typed_sql
-from wardflow.functions.values import sql_name, sql_value
+from wardflow.errors import MissingColumnsError, UnreadableInputError
+from wardflow.functions.csv_text import cells, is_present_sql, typed_sql
+from wardflow.functions.values import sql_array, sql_name, sql_value
+from wardflow.runtime import stage
 from wardflow.schema import Table
 from wardflow.sources import paths
+from wardflow.sources.csv_records import SPLIT, read_records
 
 # Quotes are doubled, a backslash is an ordinary character, and text is never trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -21,30 +22,29 @@ _NO_SIDE_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
+_FULL_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+_MAX_COMPLAINT_CHARS = 500
 _INFINITY = r"(?i)\A *[+-]?inf(inity)? *\z"
 
 
-def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Write headered parts whose names follow the order of ``rows``, replacing earlier output.
-
-    With ``folders``, each value of those columns gets a folder of its own, and only the folders
-    that ``rows`` has values for are replaced.
-    """
-    writer = rows.write
-    if folders:
-        # Left to itself, the writer would sort by folder alone and could reorder the lines.
-        numbered = rows.withColumn("_line", F.monotonically_increasing_id())
-        writer = numbered.sortWithinPartitions(*folders, "_line").drop("_line").write
-        writer = writer.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
-    options = {"header": True, "emptyValue": "", **_DIALECT, **_NO_SIDE_FILES}
-    writer.mode("overwrite").options(**options).csv(paths.replaceable(rows.sparkSession, path))
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write headered parts whose names follow the order of ``rows``, replacing earlier output."""
+    options = {"header": True, "emptyValue": "", **_DIALECT, **_FULL_TIMES, **_NO_SIDE_FILES}
+    rows.write.mode("overwrite").options(**options).csv(paths.replaceable(rows.sparkSession, path))
 
 
 def read_view(spark: SparkSession, path: str, view: Table) -> DataFrame:
-    """Read back what :func:`write_csv` wrote. A header that differs from the view's fails."""
+    """Read back what :func:`write_csv` wrote: the view's columns typed, and extra ones as text."""
+    options = {"header": True, "multiLine": True, **_DIALECT}
+    names = spark.read.options(**options).csv(paths.literal(path)).columns
+    if missing := view.missing_from(names):
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
     return (
-        spark.read.schema(view.ddl)
-        .options(header=True, enforceSchema=False, multiLine=True, mode="FAILFAST", **_DIALECT)
+        spark.read.schema(", ".join(f"{sql_name(n)} {view.types.get(n, 'string')}" for n in names))
+        .options(enforceSchema=False, mode="FAILFAST", **options)
         .csv(paths.literal(path))
     )
 
@@ -52,33 +52,65 @@ def read_view(spark: SparkSession, path: str, view: Table) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a delivered file, or a folder of parts with one header, binding columns by name.
 
-    Missing markers become null, and extra columns stay text. A ragged record or a cell that does
-    not fit its column fails the job, since a silent null would pass the range rules.
+    The text is parsed once, in splits, into typed Parquet in the shared folder. Missing markers
+    become null, and extra columns stay text. A ragged record or a cell that does not fit its
+    column stops the job, since a silent null would pass the range rules.
     """
-    pattern = paths.literal(path)
-    options = _DIALECT | _line_options(spark, pattern)
-    header = [name or "" for name in spark.read.options(**options).csv(pattern).first() or ()]
-    if not header:
+    records = read_records(spark, [path]).withColumn("cells", cells(F.col("record")))
+    first = records.where("split = 0").first() or records.orderBy(*SPLIT, "place").first()
+    if first is None:
         return spark.range(0).drop("id")
-    names = _distinct_names(header, table)
-    return (
-        spark.read.schema(", ".join(f"{sql_name(name)} string" for name in names))
-        .options(header=True, enforceSchema=names != header, **options)
-        # A parser that skips unused columns does not notice that a record is ragged.
-        .options(mode="FAILFAST", columnPruning=False)
-        .csv(pattern)
-        .selectExpr(*(f"{_value_or_error(table, name)} AS {sql_name(name)}" for name in names))
+    names = _distinct_names(first.cells, table)
+
+    faults = [
+        f"if(is_valid_utf8(record), NULL, '{table.name} is not UTF-8')",
+        f"if(size(cells) = {len(names)}, NULL, '{table.name} has a ragged record: ' || record)",
+    ]
+    values = []
+    for position, name in enumerate(names):
+        cell, kind = f"get(cells, {position})", table.types.get(name, "string")
+        values.append(f"{value_sql(cell, kind)} AS value_{position}")
+        if kind != "string":
+            is_misfit = f"value_{position} IS NULL AND {is_present_sql(cell)}"
+            faults.append(f"if({is_misfit}, {misfit_sql(table, name, cell)}, NULL)")
+    parsed = (
+        records.selectExpr("*", f"cells = {sql_array(first.cells)} AS is_header", *values)
+        .selectExpr("*", f"if(is_header, {faults[0]}, coalesce({', '.join(faults)})) AS fault")
+        .drop("record", "cells")
+    )
+    parsed = stage(parsed, table.name)
+    _refuse_faults(parsed, table)
+    return parsed.where("NOT is_header").selectExpr(
+        *(f"value_{position} AS {sql_name(name)}" for position, name in enumerate(names))
     )
 
 
-def _line_options(spark: SparkSession, pattern: str) -> dict:
-    """Multi-line mode reads each file in a single task, so it is used only where it is needed."""
-    lines = spark.read.text(pattern, lineSep="\n")
-    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    if lines.where(f"({quotes}) % 2 = 1").isEmpty():
-        return {}
-    # Unless it is told how records end, the reader also rewrites line breaks inside quotes.
-    return {"multiLine": True, "lineSep": "\r\n" if lines.first().value.endswith("\r") else "\n"}
+def value_sql(cell: str, kind: str) -> str:
+    """SQL for delivered text as a value, which unlike in a release may also be infinite."""
+    if kind != "double":
+        return typed_sql(cell, kind)
+    infinity = f"if({cell} RLIKE {sql_value(_INFINITY)}, try_cast({cell} AS double), NULL)"
+    return f"coalesce({typed_sql(cell, kind)}, {infinity})"
+
+
+def misfit_sql(table: Table, name: str, value: str) -> str:
+    """SQL for the complaint about a value that its column cannot hold."""
+    return f"'{table.name}.{name} is not of type {table.types[name]}: ' || {value}"
+
+
+def _refuse_faults(parsed: DataFrame, table: Table) -> None:
+    """Raise unless each file has the header once, as its first record, and no bad record."""
+    is_first_split = F.col("split") == F.min("split").over(Window.partitionBy("file"))
+    misplaced = (
+        parsed.groupBy(*SPLIT)
+        .agg(F.count_if("is_header").alias("n"), F.min_by("is_header", "place").alias("leads"))
+        .withColumn("is_first", is_first_split)
+        .where("n != int(is_first) OR leads != is_first")
+        .selectExpr(f"file || ' must start with the header of {table.name}, and have it once'")
+    )
+    for faults in (misplaced, parsed.select("fault").dropna()):
+        if found := faults.first():
+            raise UnreadableInputError(found[0][:_MAX_COMPLAINT_CHARS])
 
 
 def _distinct_names(header: list[str], table: Table) -> list[str]:
@@ -92,17 +124,3 @@ def _distinct_names(header: list[str], table: Table) -> list[str]:
         taken.add(name.lower())
         names.append(name)
     return names
-
-
-def _value_or_error(table: Table, name: str) -> str:
-    kind = table.types.get(name, "string")
-    if kind == "string":
-        return typed_sql(sql_name(name), kind)
-    complaint = sql_value(f"{table.name}.{name} is not of type {kind}: ")
-    return f"""
-        coalesce(
-            {typed_sql(name, kind)},
-            CASE WHEN {name} RLIKE {sql_value(_INFINITY)} THEN try_cast({name} AS {kind}) END,
-            CASE WHEN {is_present_sql(name)} THEN raise_error({complaint} || {name}) END
-        )
-    """

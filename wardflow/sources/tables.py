@@ -9,11 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.errors import MissingColumnsError, MissingInputError, WardflowError
+from wardflow.functions.csv_text import is_present_sql
 from wardflow.functions.values import sql_name
 from wardflow.runtime import concurrently
 from wardflow.schema import COHORT_TABLES, SERIES, Table
 from wardflow.sources import paths
-from wardflow.sources.csv_files import read_csv
+from wardflow.sources.csv_files import misfit_sql, read_csv, value_sql
 
 
 class Cohort(NamedTuple):
@@ -44,16 +45,34 @@ def read_as_delivered(spark: SparkSession, data_dir: str, table: Table) -> DataF
     """The required columns that the table has, in their order and types, then any extra ones."""
     path = locate(spark, data_dir, table)
     if path.endswith(".csv"):
-        rows = read_csv(spark, path, table)
-    else:
-        rows = spark.read.parquet(paths.literal(path))
-    present = {name: kind for name, kind in table.types.items() if name in rows.columns}
+        return conformed(read_csv(spark, path, table), table)
+    return conformed(spark.read.parquet(paths.literal(path)), table)
+
+
+def conformed(rows: DataFrame, table: Table) -> DataFrame:
+    """Order and convert the columns. A value that conversion would change stops the job."""
+    stored = dict(rows.dtypes)
+    present = [name for name in table.columns if name in stored]
     return rows.selectExpr(
-        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in present.items()),
+        *(f"{_converted_sql(table, name, stored[name])} AS {name}" for name in present),
         *(sql_name(name) for name in rows.columns if name not in present),
     )
 
 
+def _converted_sql(table: Table, name: str, stored: str) -> str:
+    kind = table.types[name]
+    if stored == "string" and kind in ("int", "bigint", "double"):
+        value, is_present = value_sql(name, kind), is_present_sql(name)
+    elif stored not in (kind, "void") and kind in ("int", "bigint"):
+        whole = f"try_cast({name} AS {kind})"
+        value = f"if(try_cast({whole} AS {stored}) = {name}, {whole}, NULL)"
+        is_present = f"{name} IS NOT NULL AND NOT isnan(double({name}))"
+    else:
+        return f"CAST({name} AS {kind})"
+    complaint = f"raise_error({misfit_sql(table, name, name)})"
+    return f"coalesce({value}, CASE WHEN {is_present} THEN {complaint} END)"
+
+
 def read_table(
     spark: SparkSession, data_dir: str, table: Table, keep_extras: bool = False
 ) -> DataFrame:
