@@ -45,6 +45,20 @@ def running_totals(
     return sliced.join(offsets, "_slice").withColumns(before).drop("_slice")
 
 
+def _ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    counts = (
+        rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("n"))
+    )
+    return running_totals(counts, [F.col(value)], ["n"], groups)
+
+
+def lower_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Each group's middle ``value``, or the smaller of the two in the middle. Nulls are skipped."""
+    ranked = _ranked_values(rows, groups, value)
+    is_middle = "(n_total - 1) div 2 BETWEEN n_before AND n_before + n - 1"
+    return ranked.where(is_middle).select(*groups, value)
+
+
 def exact_quantiles(
     rows: DataFrame, groups: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
@@ -53,10 +67,7 @@ def exact_quantiles(
     Nulls are skipped. Equal values are counted before the shuffle, and no group is ever held in
     memory, as it is by Spark's ``percentile``.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("n"))
-    )
-    ranked = running_totals(counts, [F.col(value)], ["n"], groups)
+    ranked = _ranked_values(rows, groups, value)
 
     def quantile(fraction: float) -> Column:
         position = (F.col("n_total") - 1) * fraction

@@ -12,8 +12,7 @@ from wardflow.functions.values import without_nan
 from wardflow.operators.hourly import shared_hours
 from wardflow.operators.ordering import running_totals
 from wardflow.operators.pruning import near_patients
-from wardflow.operators.reshape import stack
-from wardflow.operators.skew import salted_join
+from wardflow.operators.skew import KeySample, salted_join
 from wardflow.schema import KEY, LABEL, LABS, ML_READY, PANEL, PATIENT, PATIENTS, VITALS
 from wardflow.sources.tables import Cohort
 
@@ -21,43 +20,45 @@ from wardflow.sources.tables import Cohort
 TOP_K_LIMIT = 10_000
 
 
-def join_panel(cohort: Cohort, scope: Sequence[str] = (), known_only: bool = False) -> DataFrame:
+def join_panel(
+    cohort: Cohort,
+    scope: Sequence[str] = (),
+    known_only: bool = False,
+    labs_sample: KeySample | None = None,
+) -> DataFrame:
     """Pair vitals with labs by patient and hour, attach the patient's record and label the hour.
 
     Hours in only one series vanish, null keys match nothing and repeated rows multiply. Rows of
     an unknown patient stay with null attributes, unless ``known_only``. NaN becomes null. Extra
     columns pass through, and get ``_x`` or ``_y`` where the other side has the same name.
-    ``scope`` names further key columns that keep independent cohorts apart.
+    ``scope`` names further key columns that keep independent cohorts apart. One sample of each
+    series finds the hot keys of both joins; a job with many batches can pass that of labs.
     """
     patients, vitals, labs = map(without_nan, cohort)
-    series = _join(vitals, labs, [*scope, *KEY], "inner", VITALS.columns, LABS.columns)
-    panel = _join(
-        series,
-        patients,
-        [*scope, PATIENT],
-        "inner" if known_only else "left",
-        VITALS.columns + LABS.columns,
-        PATIENTS.columns,
-        skewed_like=stack([vitals, labs]),
+    hour, stay = [*scope, *KEY], [*scope, PATIENT]
+    samples = [KeySample(vitals, hour), labs_sample or KeySample(labs, hour)]
+    vitals, labs = _told_apart(vitals, labs, hour, VITALS.columns, LABS.columns)
+    series = salted_join(vitals, labs, hour, "inner", samples[:1], samples[1])
+    series, patients = _told_apart(
+        series, patients, stay, VITALS.columns + LABS.columns, PATIENTS.columns
     )
+    panel = salted_join(series, patients, stay, "inner" if known_only else "left", samples)
     return panel.withColumn(LABEL, recorded_label())
 
 
-def panel_for(vitals: DataFrame, cohort: Cohort) -> DataFrame:
+def panel_for(vitals: DataFrame, cohort: Cohort, labs_sample: KeySample | None = None) -> DataFrame:
     """The panel rows of a batch of vitals, against the labs and patients of a stored cohort."""
     patients, labs = (near_patients(rows, vitals) for rows in (cohort.patients, cohort.labs))
-    return join_panel(Cohort(patients, vitals, labs))
+    return join_panel(Cohort(patients, vitals, labs), labs_sample=labs_sample)
 
 
-def _join(
+def _told_apart(
     left: DataFrame,
     right: DataFrame,
     keys: list[str],
-    how: str,
     left_required: list[str],
     right_required: list[str],
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     shared = {name.lower() for name in left.columns} & {name.lower() for name in right.columns}
 
     def suffixed(side: DataFrame, required: list[str], suffix: str) -> DataFrame:
@@ -66,8 +67,7 @@ def _join(
             *(c + suffix if c.lower() in shared and c not in kept else c for c in side.columns)
         )
 
-    left, right = suffixed(left, left_required, "_x"), suffixed(right, right_required, "_y")
-    return salted_join(left, right, keys, how, skewed_like)
+    return suffixed(left, left_required, "_x"), suffixed(right, right_required, "_y")
 
 
 def panel_row_counts(cohort: Cohort) -> DataFrame:

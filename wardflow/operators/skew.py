@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.operators.reshape import stack
 from wardflow.runtime import estimated_bytes, materialize, scan_tasks, setting_bytes
 
 ROWS_PER_TASK_SETTING = "spark.wardflow.rowsPerTask"
@@ -18,22 +20,43 @@ MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_TASK = 100
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one key that a task should have to take."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+class KeySample:
+    """A sample of a frame's keys. It is drawn at most once, however many joins ask for it."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, keys
+
+    @cached_property
+    def loads(self) -> DataFrame | None:
+        """Sampled keys with their ``_load`` in tasks, or None if one task can take all rows."""
+        if scan_tasks(self._rows) <= 1:
+            return None
+        task_rows = rows_per_task(self._rows.sparkSession)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
+        drawn = self._rows.select(*self._keys).sample(fraction=fraction, seed=0)
+        load = F.count("*") / (fraction * task_rows)
+        return materialize(drawn.groupBy(*self._keys).agg(load.alias("_load")))
+
+
+def hot_keys(rows: DataFrame | Sequence[KeySample], keys: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than one task should take, each with the ``_tasks`` that it needs.
 
-    Returns None if there are none. The counts come from a sample of the key columns; they only
-    steer how work is divided, never what a result holds.
+    Returns None if there are none. The counts come from a sample of the key columns, or from the
+    sum of given samples; they only steer how work is divided, never what a result holds.
     """
-    if scan_tasks(rows) <= 1:
+    samples = [KeySample(rows, keys)] if isinstance(rows, DataFrame) else rows
+    loads = [sample.loads for sample in samples if sample.loads is not None]
+    if not loads:
         return None
-    spark = rows.sparkSession
-    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     hot = materialize(
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
+        stack(loads)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_tasks"))
+        .agg(F.ceil(F.round(F.sum("_load"), 6)).cast("int").alias("_tasks"))
         .where("_tasks > 1")
         .orderBy(F.desc("_tasks"))
         .limit(MAX_HOT_KEYS)
@@ -46,7 +69,8 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | Sequence[KeySample] | None = None,
+    lookup_sample: KeySample | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for an inner, left, left semi or left anti join.
 
@@ -55,7 +79,7 @@ def salted_join(
     to them. An inner join does the same for keys that are hot in the lookup.
 
     Where ``rows`` is costly to compute, ``skewed_like`` names a cheaper frame in which to look
-    for its hot keys.
+    for its hot keys, or samples that other joins use too. So does ``lookup_sample``.
     """
     keys, salts = list(keys), []
     threshold = setting_bytes(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
@@ -64,7 +88,8 @@ def salted_join(
         return rows.join(lookup, keys, how)
 
     hot_in_rows = hot_keys(rows if skewed_like is None else skewed_like, keys)
-    hot_in_lookup = hot_keys(lookup, keys) if how == "inner" else None
+    lookup_samples = [lookup_sample or KeySample(lookup, keys)]
+    hot_in_lookup = hot_keys(lookup_samples, keys) if how == "inner" else None
     if hot_in_rows is not None:
         salts.append("_row_salt")
         rows, lookup = _spread(rows, lookup, hot_in_rows, keys, salts[-1])

@@ -12,8 +12,8 @@ from wardflow.operators.ordering import exact_quantiles
 from wardflow.operators.skew import salted_join
 from wardflow.operators.stays import tagged_rows
 from wardflow.plans.quality.verdicts import first_failure, judge_stays
-from wardflow.runtime import concurrently, output_folder
-from wardflow.schema import COHORT_TABLES, KEY, PATIENT, SUPPORT_DEVICES, VITALS
+from wardflow.runtime import cached, concurrently, output_folder
+from wardflow.schema import COHORT_TABLES, KEY, PATIENT, SUPPORT_DEVICES, VITALS, Table
 from wardflow.sources.tables import read_cohort, read_table, version_folder, write_table
 
 REASON = "quarantine_reason"
@@ -45,17 +45,17 @@ def publish_valid_stays(
         ),
         f"{out_dir}/verdicts.parquet",
     )
-    rejected = verdicts.where("NOT published").select(PATIENT, F.col("first_rule").alias(REASON))
-
-    writes = []
-    for table, rows in cohort.tables():
-        # Rows without an id bypass the joins, which would send them all to one task.
-        nameless = rows.where(~has_id).withColumn(REASON, F.lit(NO_PATIENT_ID))
-        kept = salted_join(rows.where(has_id), rejected, [PATIENT], "left_anti")
-        set_aside = salted_join(rows, rejected, [PATIENT]).unionByName(nameless)
-        writes.append(partial(write_table, kept, f"{published}/{table.name}.parquet"))
-        writes.append(partial(write_table, set_aside, f"{quarantine}/{table.name}.parquet"))
-    concurrently(spark, writes)
+    rejected = verdicts.where("NOT published").select(PATIENT, F.col("first_rule").alias("_rule"))
+
+    def divide(table: Table, rows: DataFrame) -> None:
+        reason = F.when(has_id, F.col("_rule")).otherwise(NO_PATIENT_ID)
+        with cached(salted_join(rows, rejected, [PATIENT], "left")) as judged_rows:
+            kept = judged_rows.where(reason.isNull())
+            set_aside = judged_rows.where(reason.isNotNull()).withColumn(REASON, reason)
+            write_table(kept.drop("_rule"), f"{published}/{table.name}.parquet")
+            write_table(set_aside.drop("_rule"), f"{quarantine}/{table.name}.parquet")
+
+    concurrently(spark, [partial(divide, table, rows) for table, rows in cohort.tables()])
     return verdicts
 
 
