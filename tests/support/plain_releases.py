@@ -14,7 +14,7 @@ from tests.support.plain_rules import broken_rules
 from tests.support.releases import MANIFEST, PATHS, is_covered, manifest_text
 from tests.support.tables import stored_rows
 from wardflow.functions.csv_text import MISSING_MARKERS
-from wardflow.schema import COHORT_TYPES, HOUR, LABS, PATIENT, PATIENTS, VITALS
+from wardflow.schema import COHORT_TYPES, HOUR, LABEL, LABS, PATIENT, PATIENTS, VITALS
 
 
 @dataclass
@@ -23,6 +23,7 @@ class DataFile:
     header: list = field(default_factory=list)
     rows: list = field(default_factory=list)
     bad_records: int = 0
+    written: list = field(default_factory=list)
 
 
 @cache
@@ -64,6 +65,7 @@ def load(files, table):
         try:
             cells = dict(reversed(list(zip(header, record, strict=True))))
             loaded.rows.append({name: _value(cell, kinds[name]) for name, cell in cells.items()})
+            loaded.written.append(cells)
         except ValueError:
             loaded.bad_records += 1
     return loaded
@@ -82,10 +84,7 @@ def verdict(files, strict):
     return error, not strict and "R30" in broken and (error is None or error > "R30")
 
 
-def panel(files):
-    patients, vitals, labs = loaded = [load(files, table) for table in PATHS]
-    if any(file.state != "loaded" or file.bad_records for file in loaded):
-        return []
+def _extra_names(loaded):
     of_patients, of_vitals, of_labs = (
         set(file.header) - set(table.columns) for table, file in zip(PATHS, loaded)
     )
@@ -94,7 +93,25 @@ def panel(files):
     of_series = set(names.values())
     names = {source: name + "_x" * (name in of_patients) for source, name in names.items()}
     names |= {(PATIENTS, name): name + "_y" * (name in of_series) for name in of_patients}
+    return names
+
+
+def panel_header(files):
+    loaded = {table: load(files, table) for table in PATHS}
+    names = _extra_names(loaded.values())
+    return [
+        names.get((table, name), name)
+        for table in (VITALS, LABS, PATIENTS)
+        for name in dict.fromkeys(loaded[table].header)
+        if table is VITALS or name not in table.key
+    ] + [LABEL]
 
+
+def panel(files):
+    patients, vitals, labs = loaded = [load(files, table) for table in PATHS]
+    if any(file.state != "loaded" or file.bad_records for file in loaded):
+        return []
+    names = _extra_names(loaded)
     labs_by_key = defaultdict(list)
     for row in labs.rows:
         if row[PATIENT] is not None and row[HOUR] is not None:

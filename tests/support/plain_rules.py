@@ -70,6 +70,15 @@ def _series_checks(patients, series, rules):
     return dict(zip(rules, findings))
 
 
+def broken_row_rules(table, row):
+    """The ids of the rules that one row breaks on its own."""
+    if table is LABS:
+        checks = _columns(row, 36, LABS.columns[1:])
+    else:
+        checks = _vitals_checks(row) if table is VITALS else _patient_checks(row)
+    return {f"R{rule:02d}" for rule, is_broken in checks.items() if is_broken}
+
+
 def broken_rules(patients, vitals, labs):
     """The ids of the rules that the rows break, apart from those about columns."""
     keys = [{(row[PATIENT], row[HOUR]) for row in series} for series in (vitals, labs)]

@@ -14,8 +14,9 @@ from tests.support.releases import (
     is_covered,
     manifest_lines,
     manifest_text,
+    signed,
 )
-from wardflow.errors import MissingInputError
+from wardflow.errors import MissingInputError, UnreadableInputError
 from wardflow.plans.releases.manifests import (
     file_digests,
     manifest_build,
@@ -80,6 +81,15 @@ def test_a_real_folder_is_signed_in_place_and_verified(spark, tmp_path):
     assert rows_of(changed) == [(0, "data/_staging.csv", "changed", 1)]
 
 
+@pytest.mark.parametrize("beside", [{}, signed({"data_dictionary.md": b"for all"})])
+def test_no_folder_is_passed_over_for_its_name(spark, tmp_path, beside):
+    write_folder(tmp_path, beside)
+    for name in ("1", "002", "v1.0.3"):
+        write_folder(tmp_path / name, signed(edited()))
+    with pytest.raises(UnreadableInputError, match="2 are not: 002, v1.0.3"):
+        verify_checksums(spark, tmp_path)
+
+
 def test_an_empty_folder_has_no_manifest_and_an_absent_one_is_an_error(spark, tmp_path):
     assert verify_checksums(spark, tmp_path) == 2
     with pytest.raises(MissingInputError, match="nowhere"):

@@ -1,21 +1,28 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from tests.support.settings import session_settings
-from tests.support.tables import patient, write_tables
+from tests.support.files import write_folder
+from tests.support.releases import cohort_files
+from tests.support.settings import LARGE_CLUSTER, session_settings
+from tests.support.tables import labs_row, patient, vitals_row, write_tables
 from wardflow.operators.hourly import with_event_hour
 from wardflow.plans.alerts import calibration, episodes, thresholds
 from wardflow.plans.cohort import summaries
 from wardflow.plans.features import labels, sequences, trends
+from wardflow.plans.maintenance.cleaning import publish_valid_stays
 from wardflow.plans.quality import keys, profile, validation, violations
 from wardflow.plans.releases import loading, manifests
-from wardflow.plans.releases.panels import build_release_panels
+from wardflow.plans.releases.panels import build_release_panels, release_panels
 from wardflow.plans.releases.validation import validate_releases
 from wardflow.plans.views import publish
-from wardflow.schema import HOUR, PATIENT, PATIENTS
+from wardflow.schema import HOUR, LABS, PATIENT, PATIENTS, RELEASE_FILES, VITALS
+from wardflow.sources.folders import open_folders
+from wardflow.sources.release_csv import parse_records, store_records
 from wardflow.sources.tables import read_table
 
 # The most table scans and hash shuffles that a job may take when nothing can be broadcast.
@@ -99,6 +106,33 @@ def test_one_release_is_read_without_the_others(spark, small_dir, plan_of, tmp_p
     assert found and all("EqualTo(release_id,3)" in scan for scan in found)
 
 
+def test_series_from_real_folders_are_salted_and_not_broadcast(spark, plan_of, tmp_path):
+    cohort = {
+        PATIENTS: [patient(1)],
+        VITALS: [vitals_row(n * (n % 2), 0, heart_rate=n / 7) for n in range(6000)],
+        LABS: [labs_row(n, 0, lactate=n / 7) for n in range(6000)],
+    }
+    source = open_folders(spark, write_folder(tmp_path, cohort_files(cohort)), RELEASE_FILES)
+    records = store_records(parse_records(source))
+    with session_settings(spark, LARGE_CLUSTER | {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = plan_of(release_panels(records))
+    assert re.search(rf"SortMergeJoin \[release_id.*{HOUR}#\d+, _row_salt", plan)
+
+
+@pytest.mark.parametrize("job", [publish.hourly_panel, publish_valid_stays])
+def test_each_series_is_sampled_once(spark, awkward_dir, as_on_a_cluster, monkeypatch, job):
+    frame_type, sampled = type(spark.range(0)), Counter()
+    sample = frame_type.sample
+
+    def counted(rows, **options):
+        sampled.update(Path(file).stem for file in rows.inputFiles())
+        return sample(rows, **options)
+
+    monkeypatch.setattr(frame_type, "sample", counted)
+    job(spark, awkward_dir)
+    assert sampled == {"vitals": 1, "labs": 1}
+
+
 def test_spark_can_split_the_outcome_lookup_of_an_endless_stay(spark, plan_of, tmp_path):
     patients = read_table(spark, write_tables(tmp_path, {PATIENTS: [patient(1, 20, 9)]}), PATIENTS)
     hours = spark.range(60_000, numPartitions=20).selectExpr(

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.values import sql_value
 from wardflow.operators.reshape import aggregate_lines, stack
-from wardflow.runtime import concurrently, materialize, output_folder
+from wardflow.runtime import concurrently, output_folder
 from wardflow.schema import COHORT_TABLES, RELEASE, RELEASE_FILES, Table
 from wardflow.sources.folders import open_folders
 from wardflow.sources.release_csv import (
     good_records,
-    is_data_file,
     is_good_record,
     parse_records,
-    with_headers,
+    read_headers,
+    store_records,
 )
 from wardflow.sources.stored import KeyedTable
 
 QUARANTINE = Table(
-    "quarantine", {"path": "string", "record_no": "int", "reason": "string", "record": "string"}
+    "quarantine", {"path": "string", "record_no": "bigint", "reason": "string", "record": "string"}
 )
 
 
@@ -42,8 +42,7 @@ def replace_releases(stored: KeyedTable, releases: DataFrame, rows: DataFrame) -
 
 def release_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the required columns that each data file lacks, and the extra ones it has."""
-    files = open_folders(spark, data_dir, RELEASE_FILES).contents(is_data_file())
-    return with_headers(files).select(
+    return read_headers(open_folders(spark, data_dir, RELEASE_FILES)).select(
         RELEASE,
         "path",
         F.sort_array("missing_names").alias("missing_columns"),
@@ -61,7 +60,7 @@ def load_release_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = output_folder(spark, out_dir, "releases")
     source = open_folders(spark, data_dir, RELEASE_FILES)
     releases = source.listing().select(RELEASE).distinct()
-    records = materialize(parse_records(source.contents(is_data_file())))
+    records = store_records(parse_records(source))
 
     bad = records.where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
     outputs = dict(good_records(records).tables())

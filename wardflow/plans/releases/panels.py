@@ -5,13 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions import csv_text
+from wardflow.functions.values import sql_array
 from wardflow.operators.panel import join_panel
 from wardflow.operators.skew import salted_join
 from wardflow.plans.releases.loading import release_table, replace_releases
-from wardflow.runtime import materialize, output_folder
-from wardflow.schema import COHORT_TABLES, PANEL, RELEASE, RELEASE_FILES, Table
+from wardflow.runtime import output_folder
+from wardflow.schema import (
+    COHORT_TABLES,
+    LABEL,
+    LABS,
+    PANEL,
+    PATIENTS,
+    RELEASE,
+    RELEASE_FILES,
+    VITALS,
+    Table,
+)
 from wardflow.sources.folders import open_folders
-from wardflow.sources.release_csv import good_records, is_data_file, parse_records
+from wardflow.sources.release_csv import good_records, parse_records, store_records
 from wardflow.sources.tables import Cohort
 
 RELEASE_PANEL = Table(PANEL.name, {**PANEL.types, "extras": "array<string>"})
@@ -21,55 +33,74 @@ def _suffixed(names: str, others: str, suffix: str) -> Column:
     return F.expr(f"transform({names}, n -> if(array_contains({others}, n), n || '{suffix}', n))")
 
 
-def _extra_names(records: DataFrame) -> DataFrame:
-    """For each release that loaded without a fault, the panel's names for its extra columns."""
-    names = (
-        F.expr(f"max(if(table_name = '{table.name}', extra_names, NULL)) AS {table.name}_names")
+def panel_layouts(records: DataFrame) -> DataFrame:
+    """For each release that loaded without a fault, how its panel is laid out.
+
+    ``extra_names`` are the panel's names for its extra columns. ``header_line`` has all columns
+    in the order of the delivered files, and ``cell_order`` finds each of them among the panel's
+    own columns followed by the extra ones.
+    """
+    lists = (
+        F.expr(f"max(if(table_name = '{table.name}', {name}, NULL)) AS {table.name}_{alias}")
         for table in COHORT_TABLES
+        for name, alias in (("extra_names", "names"), ("header", "header"))
     )
+    own_columns, n_before, orders = sql_array(PANEL.columns), str(len(PANEL.columns)), []
+    for table in (VITALS, LABS, PATIENTS):
+        joined_on = sql_array(() if table is VITALS else table.key)
+        shown = f"array_except({table.name}_header, {joined_on})"
+        as_extra = f"{n_before} + nullif(array_position({table.name}_names, name), 0)"
+        position = f"int(coalesce({as_extra}, array_position({own_columns}, name))) - 1"
+        orders.append(f"transform({shown}, name -> {position})")
+        n_before += f" + size({table.name}_names)"
+    orders.append(f"array({PANEL.columns.index(LABEL)})")
+
     sound = F.expr("bool_and(file_state = 'loaded' AND problem IS NULL)")
+    name_at = f"coalesce(get({own_columns}, n), extra_names[n - {len(PANEL.columns)}])"
+    names = f"transform(cell_order, n -> {name_at})"
     return (
         records.where("record_no = 0 OR problem IS NOT NULL")
         .groupBy(RELEASE)
-        .agg((sound & (F.count("*") == len(COHORT_TABLES))).alias("is_sound"), *names)
+        .agg((sound & (F.count("*") == len(COHORT_TABLES))).alias("is_sound"), *lists)
         .where("is_sound")
         .select(
             RELEASE,
+            F.expr(" || ".join(orders)).alias("cell_order"),
             _suffixed("vitals_names", "labs_names", "_x").alias("vitals_names"),
             _suffixed("labs_names", "vitals_names", "_y").alias("labs_names"),
             "patients_names",
         )
         .select(
             RELEASE,
+            "cell_order",
             F.concat(
                 _suffixed("vitals_names || labs_names", "patients_names", "_x"),
                 _suffixed("patients_names", "vitals_names || labs_names", "_y"),
             ).alias("extra_names"),
         )
+        .withColumn("header_line", F.array_join(F.transform(F.expr(names), csv_text.field), ","))
     )
 
 
+def joined_records(cohort: Cohort, layouts: DataFrame) -> DataFrame:
+    """The panel rows of the releases in ``layouts``, with their layout and ``extra_cells``."""
+    cohort = Cohort(
+        *(rows.withColumnRenamed("extra_cells", f"{t.name}_cells") for t, rows in cohort.tables())
+    )
+    panels = join_panel(cohort, scope=[RELEASE])
+    cells = F.expr("vitals_cells || labs_cells || coalesce(patients_cells, array())")
+    named = salted_join(panels, layouts, [RELEASE], skewed_like=cohort.vitals)
+    return named.withColumn("extra_cells", cells)
+
+
 def release_panels(records: DataFrame) -> DataFrame:
     """The panel of each release whose three files loaded without a bad record.
 
     Releases differ in their extra columns, so those come as one sorted array of ``name=text``.
     A name on both sides of a join gets the suffix ``_x`` on the left and ``_y`` on the right.
     """
-    cohort = Cohort(
-        *(
-            rows.withColumnRenamed("extra_cells", f"{table.name}_cells")
-            for table, rows in good_records(records, "extra_cells").tables()
-        )
-    )
-    named = salted_join(
-        join_panel(cohort, scope=[RELEASE]),
-        _extra_names(records),
-        [RELEASE],
-        skewed_like=cohort.vitals,
-    )
-    cells = "vitals_cells || labs_cells || coalesce(patients_cells, array())"
-    extras = F.expr(f"zip_with(extra_names, {cells}, (name, cell) -> name || '=' || cell)")
-    return named.select(
+    extras = F.expr("zip_with(extra_names, extra_cells, (name, cell) -> name || '=' || cell)")
+    return joined_records(good_records(records, "extra_cells"), panel_layouts(records)).select(
         RELEASE, *PANEL.columns, F.sort_array(F.array_compact(extras)).alias("extras")
     )
 
@@ -82,7 +113,7 @@ def build_release_panels(
     Neither manifests nor data rules are checked.
     """
     source = open_folders(spark, data_dir, RELEASE_FILES)
-    records = materialize(parse_records(source.contents(is_data_file())))
+    records = store_records(parse_records(source))
     stored = release_table(spark, output_folder(spark, out_dir, "panels"), RELEASE_PANEL)
     replace_releases(stored, source.listing().select(RELEASE).distinct(), release_panels(records))
     return stored.read()

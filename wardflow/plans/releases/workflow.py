@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.errors import WardflowError
+from wardflow.operators.ordering import running_totals
 from wardflow.operators.reshape import stack
 from wardflow.plans.releases.manifests import (
     MATCHES,
@@ -14,17 +18,18 @@ from wardflow.plans.releases.manifests import (
     check_manifests,
     is_checked,
 )
-from wardflow.plans.releases.panels import RELEASE_PANEL, release_panels
+from wardflow.plans.releases.panel_files import part_file, view_cells, with_panel_line, write_parts
+from wardflow.plans.releases.panels import joined_records, panel_layouts
 from wardflow.plans.releases.validation import first_error, judge_releases
-from wardflow.plans.views.publish import write_views
-from wardflow.runtime import materialize, output_folder
-from wardflow.schema import LABEL, ML_READY, PANEL, RELEASE, RELEASE_FILES
-from wardflow.sources.folders import FileTable, FileTree, open_folders, write_text_files
-from wardflow.sources.release_csv import is_data_file, parse_records
+from wardflow.runtime import materialize, output_folder, wide_rows
+from wardflow.schema import KEY, LABEL, ML_READY, PANEL, PATIENT, RELEASE, RELEASE_FILES
+from wardflow.sources.folders import FileTable, FileTree, open_folders
+from wardflow.sources.release_csv import good_records, parse_records, store_records
 from wardflow.sources.stored import AppendTable
 
 RELEASES_PER_CORE = 2_500
 MAX_WAVE_SIZE = 1_000_000
+STAYS_PER_PART = 20_000
 
 _OUTCOMES = (
     f"{RELEASE} bigint, outcome string, reason string, panel_rows bigint, positive_rows bigint, "
@@ -43,11 +48,13 @@ def release_run(
 
     A release ends as ``checksum_failed``, ``validation_failed`` or ``published``. Only the last
     has views: ordered, headered CSV in ``hourly_panel/release_id=<id>`` and
-    ``ml_ready/release_id=<id>``.
+    ``ml_ready/release_id=<id>``. The panel has the columns of the delivered files, extra ones
+    included, in their order.
 
-    Releases go through in waves, by default sized to the cluster. A wave's views are moved into
-    place whole, and only then are its outcomes added to the ``outcomes`` table. A later run into
-    the same folder takes up just the releases without an outcome, be they new or left by a stop.
+    Releases go through in waves, by default sized to the cluster. Tasks move each part of a
+    view into place whole, and only after the last are the wave's outcomes added to the
+    ``outcomes`` table. A later run into the same folder takes up just the releases without an
+    outcome, be they new or left by a stop, and writes the same parts under the same names.
     """
     out_dir = output_folder(spark, out_dir, "release-run")
     source = open_folders(spark, data_dir, RELEASE_FILES)
@@ -69,64 +76,85 @@ def release_run(
     return outcomes.read().drop("strict_mode")
 
 
-def _run_wave(
-    source: FileTable | FileTree, wave: DataFrame, id_range: Column, out_dir: str, strict: bool
-) -> DataFrame:
-    """Run the three stages. ``id_range`` holds the wave, and is pushed down into the scans."""
-
-    def only(releases: DataFrame, rows: DataFrame) -> DataFrame:
-        # No list of releases is longer than the wave, which bounds the broadcast.
-        return rows.join(F.broadcast(releases.select(RELEASE)), RELEASE, "left_semi")
+def screen_releases(
+    source: FileTable | FileTree,
+    only: Callable[[DataFrame | None, DataFrame], DataFrame],
+    id_range: Column | None = None,
+    strict: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Verify, then validate: each release's ``outcome`` and ``reason``, and the valid records.
 
+    ``only(releases, rows)`` keeps the rows of the given releases or, given None, of all that are
+    to be screened. ``id_range`` holds those, and is pushed down into the scans.
+    """
+    id_range = F.lit(True) if id_range is None else id_range
     digests = source.digests(id_range & is_checked()).where(id_range)
-    checked = materialize(check_manifests(only(wave, digests)))
-    intact = checked.where(F.col("result_code") == MATCHES)
-
-    records = materialize(parse_records(only(intact, source.contents(id_range & is_data_file()))))
-    judged = judge_releases(intact, records)
-    errors = materialize(judged.select(RELEASE, first_error(strict).alias("error")))
-    valid = errors.where("error IS NULL")
-
-    sizes = _publish(valid.select(RELEASE), only(valid, records), out_dir)
-
+    checked = materialize(check_manifests(only(None, digests)))
     code = F.col("result_code")
+    intact = checked.where(code == MATCHES).select(RELEASE)
+
+    records = store_records(parse_records(source, id_range, partial(only, intact)))
+    errors = judge_releases(intact, records).select(RELEASE, first_error(strict).alias("error"))
     checksum_error = F.when(code == NO_MANIFEST, "no_manifest").when(code == MISMATCH, "mismatch")
     outcome = (
         F.when(code != MATCHES, "checksum_failed")
         .when(F.col("error").isNotNull(), "validation_failed")
         .otherwise("published")
     )
-    return (
-        checked.join(errors, RELEASE, "left")
-        .join(sizes, RELEASE, "left")
-        .select(
-            RELEASE,
-            outcome.alias("outcome"),
-            F.coalesce(checksum_error, "error").alias("reason"),
-            "panel_rows",
-            "positive_rows",
+    outcomes = materialize(
+        checked.join(errors, RELEASE, "left").select(
+            RELEASE, outcome.alias("outcome"), F.coalesce(checksum_error, "error").alias("reason")
         )
     )
+    return outcomes, only(outcomes.where("reason IS NULL").select(RELEASE), records)
 
 
-def _publish(releases: DataFrame, records: DataFrame, out_dir: str) -> DataFrame:
+def _run_wave(
+    source: FileTable | FileTree, wave: DataFrame, id_range: Column, out_dir: str, strict: bool
+) -> DataFrame:
+    def only(releases: DataFrame | None, rows: DataFrame) -> DataFrame:
+        # No list of releases is longer than the wave, which bounds the broadcast.
+        return rows.join(F.broadcast(wave if releases is None else releases), RELEASE, "left_semi")
+
+    outcomes, records = screen_releases(source, only, id_range, strict)
+    return outcomes.join(_publish(records, out_dir), RELEASE, "left")
+
+
+def _publish(records: DataFrame, out_dir: str) -> DataFrame:
     """Write both views of each release, and return its ``panel_rows`` and ``positive_rows``."""
-    as_text = F.when(F.size("extras") > 0, F.to_json("extras"))
-    panels = write_views(release_panels(records).withColumn("extras", as_text), out_dir, [RELEASE])
-    sizes = materialize(
-        stack([panels.select(RELEASE, LABEL), releases])
-        .groupBy(RELEASE)
-        .agg(
-            F.count(LABEL).alias("panel_rows"),
-            F.count_if(F.col(LABEL) == 1).alias("positive_rows"),
+    layouts, cohort = materialize(panel_layouts(records)), good_records(records, "extra_cells")
+    stays = cohort.patients.withColumn("stays", F.lit(1))
+    ranked = running_totals(stays, [F.col(PATIENT)], ["stays"], [RELEASE])
+    patients = ranked.withColumn("part", F.expr(f"stays_before div {STAYS_PER_PART}"))
+    panels = with_panel_line(joined_records(cohort._replace(patients=patients), layouts))
+    with wide_rows(records.sparkSession):
+        rows = materialize(
+            panels.select(
+                RELEASE,
+                "part",
+                LABEL,
+                F.struct(*KEY).alias("place"),
+                "line",
+                F.array_join(view_cells(ML_READY), ",", "").alias("ml_line"),
+            )
         )
-    )
 
-    # Spark writes no folder for a release without rows, whose views are just their headers.
-    empty = sizes.where("panel_rows = 0")
-    if not empty.isEmpty():
-        for view, columns in ((PANEL, RELEASE_PANEL.columns), (ML_READY, ML_READY.columns)):
-            file = F.format_string(f"{view.name}/{RELEASE}=%d/part-00000.csv", RELEASE)
-            header = F.lit(",".join(columns))
-            write_text_files(empty.select(file.alias("file"), header.alias("line")), out_dir)
-    return sizes
+    def in_both_views(panel_line: Column, ml_line: Column) -> Column:
+        lines = F.create_map(part_file(PANEL), panel_line, part_file(ML_READY), ml_line)
+        return F.explode(lines).alias("file", "line")
+
+    # A release without rows still has a first part, which holds just the header.
+    parts = materialize(
+        stack([rows, layouts.select(RELEASE, F.lit(0).alias("part"))])
+        .groupBy(RELEASE, "part")
+        .agg(F.count(LABEL).alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives"))
+    )
+    headers = in_both_views(F.col("header_line"), F.lit(",".join(ML_READY.columns)))
+    write_parts(
+        parts.join(layouts, RELEASE).select(headers),
+        rows.select("place", in_both_views(F.col("line"), F.col("ml_line"))),
+        out_dir,
+    )
+    return parts.groupBy(RELEASE).agg(
+        F.sum("rows").alias("panel_rows"), F.sum("positives").alias("positive_rows")
+    )
