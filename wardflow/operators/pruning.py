@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -10,13 +11,46 @@ from pyspark.sql import functions as F
 
 from wardflow.runtime import scan_tasks
 from wardflow.schema import PATIENT
+from wardflow.sources import paths
+from wardflow.sources.stored import MARK_SUCCESS
 
 MAX_RANGES = 16
+BUCKETS_PER_TASK = 16
+MAX_BUCKETS = 1 << 16
 
 _BLOCK_BITS = 12
 _MAX_BLOCKS = 10_000
 
 
+class BucketedCopy:
+    """A table stored once in many small folders by a hash of the patient id.
+
+    This serves batches whose patients are scattered over all ids, which no few ranges can hold.
+    A table that one task can read is used as it is. A later run finds the copy below ``path``.
+    """
+
+    def __init__(self, rows: DataFrame, path: str) -> None:
+        spark, self._rows, self._bucket = rows.sparkSession, rows, None
+        if scan_tasks(rows) <= 1:
+            return
+        found = paths.matching(spark, path, "*/_SUCCESS")
+        wanted = min(math.ceil(BUCKETS_PER_TASK * scan_tasks(rows)), MAX_BUCKETS)
+        buckets = int(found[0].path.split("/")[-2]) if found else wanted
+        self._bucket = F.pmod(F.hash(PATIENT), F.lit(buckets))
+        bucketed, folder = rows.withColumn("id_bucket", self._bucket), f"{path}/{buckets}"
+        if not found:
+            writer = bucketed.hint("rebalance", "id_bucket").write.partitionBy("id_bucket")
+            writer.mode("overwrite").options(**MARK_SUCCESS).parquet(folder)
+        self._rows = spark.read.schema(bucketed.schema).parquet(paths.literal(folder))
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The rows of the buckets in which the batch's patients lie. They still need a join."""
+        if self._bucket is None:
+            return self._rows
+        needed = [str(row[0]) for row in batch.select(self._bucket).distinct().collect()]
+        return self._rows.where(f"id_bucket IN ({', '.join(needed) or 'NULL'})").drop("id_bucket")
+
+
 def near_patients(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Narrow ``stored`` to a few ranges of ids that together hold all patients of ``batch``.
 

@@ -15,6 +15,7 @@ _SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*,metadata,stages}"
 
 class Entry(NamedTuple):
     path: str
+    size: int
     modified_ms: int
 
 
@@ -47,8 +48,22 @@ def uri(spark: SparkSession, path: str) -> str:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     """The entries below ``folder`` that match a glob pattern, by path."""
     filesystem, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    found = filesystem.globStatus(location) or []
-    return sorted(Entry(item.getPath().toString(), item.getModificationTime()) for item in found)
+    return sorted(map(_entry, filesystem.globStatus(location) or []))
+
+
+def data_files(spark: SparkSession, path: str) -> list[Entry]:
+    """The file at ``path``, or all below it that Spark's readers do not take for hidden."""
+    filesystem, location = _locate(spark, path)
+    found = []
+    for status in filesystem.listStatus(location):
+        if not status.getPath().getName().startswith(("_", ".")):
+            entry = _entry(status)
+            found += data_files(spark, entry.path) if status.isDirectory() else [entry]
+    return found
+
+
+def _entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())
 
 
 def replaceable(spark: SparkSession, path: str) -> str:
@@ -61,7 +76,13 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return str(path)
 
 
-def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
-    """Set a file's modification time. Object stores ignore this."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    return path
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
     filesystem, location = _locate(spark, path)
-    filesystem.setTimes(location, modified_ms, -1)
+    if not filesystem.rename(location, _locate(spark, target)[1]):
+        raise WardflowError(f"{path} could not be moved to {target}")

@@ -87,13 +87,14 @@ class KeyedTable:
         if batch and batch % self.compact_every == 0:
             self._snapshots.append(batch, self.read().sortWithinPartitions(*self.key))
 
+    def versions(self) -> DataFrame:
+        """The current rows, and those replaced since the last snapshot. This needs no join."""
+        return self._stored_rows(*self._live_batches()).drop(_BATCH)
+
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns is pushed down to every batch."""
-        snapshot = self._snapshots.batches()[-1:]
-        batches = [n for n in self._changes.batches() if n > max(snapshot, default=-1)]
-        rows = self._changes.read_numbered(batches).where(~F.col(_REMOVED)).drop(_REMOVED)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_numbered(snapshot))
+        snapshot, batches = self._live_batches()
+        rows = self._stored_rows(snapshot, batches)
         # The oldest folder, usually the bulk of the table, cannot replace anything.
         if replacing := (snapshot + batches)[1:]:
             newest = (
@@ -104,3 +105,11 @@ class KeyedTable:
             current = salted_join(rows, newest, self.key, "left")
             rows = current.where(f"_newest IS NULL OR _newest = {_BATCH}").selectExpr(*rows.columns)
         return rows.drop(_BATCH)
+
+    def _live_batches(self) -> tuple[list[int], list[int]]:
+        snapshot = self._snapshots.batches()[-1:]
+        return snapshot, [n for n in self._changes.batches() if n > max(snapshot, default=-1)]
+
+    def _stored_rows(self, snapshot: list[int], batches: list[int]) -> DataFrame:
+        rows = self._changes.read_numbered(batches).where(~F.col(_REMOVED)).drop(_REMOVED)
+        return rows.unionByName(self._snapshots.read_numbered(snapshot)) if snapshot else rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.plans.alerts.scores import ALERT_THRESHOLD, alerts
 from wardflow.schema import PATIENT, SCORE
 from wardflow.sources.tables import write_table
-from wardflow.streaming.feed import is_kind, on_time, run_on_stored_feed, without_replays
+from wardflow.streaming.feed import is_kind, on_time, real_time, run_on_stored_feed, without_replays
 from wardflow.streaming.runner import BATCHES, append_to_table, read_state
 
 _LIVE_SCORE = f"lab_values.{SCORE}"
@@ -31,8 +31,8 @@ def track_episodes(
         without_replays(on_time(alerting))
         .groupBy(F.session_window("observed_at", max_gap), PATIENT)
         .agg(
-            F.min("observed_at").alias("started_at"),
-            F.max("observed_at").alias("ended_at"),
+            F.min(real_time("observed_at")).alias("started_at"),
+            F.max(real_time("observed_at")).alias("ended_at"),
             F.count("*").alias("alert_count"),
             F.max(_LIVE_SCORE).alias("peak_score"),
         )
@@ -85,7 +85,7 @@ def track_load(
         return (
             rows.groupBy("window")
             .agg(*(F.sum(name).alias(name) for name in counts), patients)
-            .selectExpr("window.start AS window_start", *counts, "alerted_patients")
+            .select(real_time("window.start").alias("window_start"), *counts, "alerted_patients")
         )
 
     closed = append_to_table(per_window(cells), out_dir, "closed_windows")

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.changes import correction_problem, precedence, upserts, winning_corrections
-from wardflow.operators.panel import join_panel, panel_for
-from wardflow.operators.pruning import near_patients
+from wardflow.operators.panel import join_panel
+from wardflow.operators.pruning import BucketedCopy, near_patients
 from wardflow.runtime import cached, concurrently, output_folder, wide_rows
 from wardflow.schema import CORRECTIONS, HOUR, KEY, PANEL, PATIENT, VITALS
 from wardflow.sources.stored import AppendTable, KeyedTable
 from wardflow.sources.tables import Cohort, read_cohort, read_table
-from wardflow.streaming.runner import BATCHES, for_each_batch, replay
+from wardflow.streaming.replay import replay
+from wardflow.streaming.runner import BATCHES, for_each_batch
 
 _LEDGER = f"{PATIENT} bigint, {HOUR} int, issued_at timestamp, correction_id bigint"
 
@@ -64,7 +65,7 @@ def _maintain(
     ``rows_for`` turns winning upserts into rows of the table.
     """
     spark = corrections.sparkSession
-    ledger = AppendTable(spark, f"{out_dir}/ledger", _LEDGER)
+    ledger = KeyedTable(spark, f"{out_dir}/ledger", _LEDGER, KEY)
     quarantine = quarantined_corrections(spark, out_dir)
     if table.next_batch() == 0:
         with wide_rows(spark):
@@ -72,10 +73,10 @@ def _maintain(
 
     def apply(batch: DataFrame, number: int) -> None:
         unusable = batch.withColumn("problem", correction_problem()).where("problem IS NOT NULL")
-        winners = _not_superseded(batch, ledger.read())
+        winners = _not_superseded(batch, ledger.versions())
         writes = [
             lambda: table.upsert(number + 1, rows_for(upserts(winners)), cleared=winners),
-            lambda: ledger.append(number, winners.select(*KEY, "issued_at", "correction_id")),
+            lambda: ledger.upsert(number, winners.select(*KEY, "issued_at", "correction_id")),
             lambda: quarantine.append(number, unusable),
         ]
         with cached(winners):
@@ -102,12 +103,20 @@ def correct_vitals(vitals: DataFrame, corrections: DataFrame, out_dir: str) -> D
 def correct_panel(cohort: Cohort, corrections: DataFrame, out_dir: str) -> DataFrame:
     """Store a cohort's panel, keep it current under a stream of corrections, and return it.
 
-    A batch joins only the corrected hours of the affected stays again.
+    A batch joins only the corrected hours again. Corrections are scattered over all stays, so
+    labs and patients are stored once in buckets by id, and a batch reads just its own buckets.
     """
+    patients = BucketedCopy(cohort.patients, f"{out_dir}/patients_by_id")
+    labs = BucketedCopy(cohort.labs, f"{out_dir}/labs_by_id")
+
+    def rows_for(winners: DataFrame) -> DataFrame:
+        vitals = winners.select(*VITALS.columns)
+        return join_panel(Cohort(patients.near(vitals), vitals, labs.near(vitals)))
+
     return _maintain(
         stored_panel(corrections.sparkSession, out_dir),
         lambda: join_panel(cohort),
-        lambda winners: panel_for(winners.select(*VITALS.columns), cohort),
+        rows_for,
         corrections,
         out_dir,
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.hourly import keyed
 from wardflow.runtime import output_folder
 from wardflow.schema import FEED
-from wardflow.streaming.runner import replay
+from wardflow.streaming.replay import replay, replay_in_order
 
 KINDS = ("vitals", "labs", "deterioration", "discharge")
 RECEIPT_ORDER = ("received_at", "message_id")
@@ -18,6 +18,10 @@ MAX_DELAY_HOURS = 6
 MICROS_PER_SECOND = 1_000_000
 MAX_DELAY_MICROS = MAX_DELAY_HOURS * 3600 * MICROS_PER_SECOND
 
+# Spark's watermark starts in 1970 and drops anything earlier, so streams run on a clock that is
+# about 2,100 years ahead. Any usual window length divides this number of days.
+_CLOCK_LEAD_MICROS = 776_160 * 86_400 * MICROS_PER_SECOND
+
 
 def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
@@ -38,9 +42,17 @@ def on_time(feed: DataFrame) -> DataFrame:
 
     The filter comes first, so that a clock that is ahead cannot push the watermark. As long as
     messages arrive in order of receipt, the watermark then never passes one that is on time.
+    ``observed_at`` is moved to the streams' clock; :func:`real_time` converts back.
     """
     punctual = feed.where(delay_micros().between(0, MAX_DELAY_MICROS))
-    return punctual.withWatermark("observed_at", f"{MAX_DELAY_HOURS} hours 1 second")
+    ahead = F.timestamp_micros(F.unix_micros("observed_at") + _CLOCK_LEAD_MICROS)
+    shifted = punctual.withColumn("observed_at", ahead)
+    return shifted.withWatermark("observed_at", f"{MAX_DELAY_HOURS} hours 1 second")
+
+
+def real_time(name: str) -> Column:
+    """A time on the clock of :func:`on_time` as the instant that it stands for."""
+    return F.timestamp_micros(F.unix_micros(name) - _CLOCK_LEAD_MICROS)
 
 
 def without_replays(messages: DataFrame) -> DataFrame:
@@ -58,5 +70,8 @@ def run_on_stored_feed(
 ) -> DataFrame:
     """Run a job on the feed of a data folder. Jobs with a watermark need it in order of receipt."""
     out_dir = output_folder(spark, out_dir, "feed")
-    order = RECEIPT_ORDER if in_order else ()
-    return job(replay(spark, data_dir, FEED, out_dir, batches, order), out_dir)
+    if not in_order:
+        return job(replay(spark, data_dir, FEED, out_dir, batches), out_dir)
+    for feed, folder in replay_in_order(spark, data_dir, FEED, out_dir, RECEIPT_ORDER, batches):
+        result = job(feed, folder)
+    return result

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.hourly import keyed
 from wardflow.operators.reshape import stack
-from wardflow.runtime import output_folder
+from wardflow.operators.skew import rows_per_task
 from wardflow.schema import FEED, HOUR, KEY, PATIENT, SCORE
-from wardflow.sources.tables import write_table
-from wardflow.streaming.feed import RECEIPT_ORDER, is_kind, on_time, without_replays
-from wardflow.streaming.runner import BATCHES, append_to_table, read_state, replay, replayed_rows
+from wardflow.sources.stored import AppendTable
+from wardflow.sources.tables import read_table, write_table
+from wardflow.streaming.feed import is_kind, on_time, run_on_stored_feed, without_replays
+from wardflow.streaming.runner import BATCHES, append_to_table, read_state
 
 MAX_GAP = "INTERVAL 1 HOUR"
+# The salts of every sender in a feed about which nothing is known.
+PRECAUTIONARY_SALTS = 8
 
 _VITAL_SIGNS = ("heart_rate", "systolic_bp")
 _LAB_RESULTS = ("lactate", SCORE)
-_MAX_BUSY = 20
+_MAX_BUSY = 1_000
 _MAX_SALTS = 256
 
 # The state store in which the join keeps its left rows, and whether each has found a partner.
@@ -29,14 +32,28 @@ _LEFT_ROWS = "left-keyWithIndexToValue"
 def busy_patients(messages: DataFrame) -> dict[int, int]:
     """The busiest senders in a stretch of the feed, each with a number of salts for the join.
 
-    That is the sender's number of vitals per labs message, so the copies of its labs never
-    outnumber its vitals, and an ordinary stay is not salted at all.
+    A sender gets a salt for each vitals message per labs message, or for each task's worth of
+    pairs that it could form, whichever is more. An ordinary stay is not salted at all.
     """
-    vitals, labs = F.count_if(is_kind("vitals")), F.count_if(is_kind("labs"))
-    salts = F.least(F.floor(vitals / (labs + 1)), F.lit(_MAX_SALTS))
-    senders = keyed(messages).groupBy(PATIENT).agg(vitals.alias("vitals"), salts.alias("salts"))
-    busiest = senders.where("salts > 1").orderBy(F.desc("vitals"), PATIENT).limit(_MAX_BUSY)
-    return {row[PATIENT]: row.salts for row in busiest.collect()}
+    return dict(_salt_table(messages).collect())
+
+
+def _salt_table(messages: DataFrame) -> DataFrame:
+    kinds = (F.count_if(is_kind(kind)).cast("double").alias(kind) for kind in ("vitals", "labs"))
+    lopsided = F.floor(F.sum("vitals") / (F.sum("labs") + 1))
+    laborious = F.ceil(F.expr("sum(vitals * labs)") / rows_per_task(messages.sparkSession))
+    salts = F.least(F.greatest(lopsided, laborious), F.lit(_MAX_SALTS))
+    return (
+        keyed(messages)
+        .groupBy(*KEY)
+        .agg(*kinds)
+        .groupBy(PATIENT)
+        .agg(F.sum("vitals").alias("sent"), salts.alias("salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("sent"), PATIENT)
+        .limit(_MAX_BUSY)
+        .drop("sent")
+    )
 
 
 def pair_readings(
@@ -49,13 +66,14 @@ def pair_readings(
     result holds both tables.
 
     A stream's join cannot adapt to skew, so the vitals of the patients in ``salts`` are spread
-    over that many partitions, and their labs copied to each; see :func:`busy_patients`. The
-    mapping must stay the same for one ``out_dir``.
+    over that many partitions, and their labs copied to each; see :func:`busy_patients`. Without a
+    mapping, every sender gets a few salts. The choice must stay the same for one ``out_dir``.
     """
     spark = feed.sparkSession
-    own_salts = F.coalesce(
-        *(F.when(F.col(PATIENT) == busy, count) for busy, count in (salts or {}).items()), F.lit(1)
-    )
+    own_salts = F.lit(PRECAUTIONARY_SALTS if salts is None else 1)
+    if salts:
+        entries = ", ".join(f"{busy}L, {count}" for busy, count in salts.items())
+        own_salts = F.expr(f"coalesce(try_element_at(map({entries}), {PATIENT}), 1)")
 
     def messages(kind: str) -> DataFrame:
         return without_replays(on_time(keyed(feed).where(is_kind(kind))))
@@ -96,6 +114,11 @@ def stream_pair_readings(
 
     This runs :func:`pair_readings` on the bedside feed of a data folder, with busy patients salted.
     """
-    out_dir = output_folder(spark, out_dir, "feed")
-    feed = replay(spark, data_dir, FEED, out_dir, batches, RECEIPT_ORDER)
-    return pair_readings(feed, out_dir, busy_patients(replayed_rows(spark, FEED, out_dir)))
+
+    def with_recorded_salts(feed: DataFrame, folder: str) -> DataFrame:
+        recorded = AppendTable(spark, f"{folder}/salts", f"{PATIENT} bigint, salts bigint")
+        if not recorded.batches():
+            recorded.append(0, _salt_table(read_table(spark, data_dir, FEED)))
+        return pair_readings(feed, folder, dict(recorded.read().collect()))
+
+    return run_on_stored_feed(with_recorded_salts, spark, data_dir, out_dir, batches, in_order=True)

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from wardflow.runtime import default_settings, scan_tasks
+from wardflow.runtime import default_settings, is_local
 from wardflow.schema import Table
 from wardflow.sources import paths
-from wardflow.sources.stored import MARK_SUCCESS
-from wardflow.sources.tables import locate, read_table
 
 BATCHES = 3
 
@@ -54,67 +50,13 @@ def arrivals(
     return reader.parquet(paths.literal(folder))
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: Table,
-    out_dir: str,
-    batches: int = BATCHES,
-    order: Sequence[str] = (),
-) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, optionally in a given order.
-
-    A folder of Parquet files is streamed as it is, and files added later are picked up by the
-    next run. A single file, or a table that must come in order, is first cut into files under
-    ``out_dir``; a resumed run finds them there.
-    """
-    source, inbox = locate(spark, data_dir, table), f"{out_dir}/inbox"
-    if not order and source.endswith(".parquet") and paths.is_folder(spark, source):
-        files = read_table(spark, data_dir, table).inputFiles()
-        return arrivals(spark, source, table, math.ceil(len(files) / batches))
-
-    if not paths.exists(spark, f"{inbox}/_SUCCESS"):
-        _cut_into_files(read_table(spark, data_dir, table), inbox, batches, order)
-    if order and not _make_oldest_first(spark, inbox):
-        # A single batch is in order however its files are listed.
-        return arrivals(spark, inbox, table)
-    parts = paths.matching(spark, inbox, "part-*")
-    return arrivals(spark, inbox, table, math.ceil(len(parts) / batches))
-
-
-def replayed_rows(spark: SparkSession, table: Table, out_dir: str) -> DataFrame:
-    """All that an ordered :func:`replay` delivers, at rest. It is the same on every resumed run."""
-    return spark.read.schema(table.ddl).parquet(paths.literal(f"{out_dir}/inbox"))
-
-
-def _cut_into_files(rows: DataFrame, inbox: str, batches: int, order: Sequence[str]) -> None:
-    if order:
-        files_per_batch = max(1, math.ceil(scan_tasks(rows) / batches))
-        writer = rows.repartitionByRange(batches * files_per_batch, *order).write
-    else:
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-    writer.mode("overwrite").options(**MARK_SUCCESS).parquet(inbox)
-
-
-def _make_oldest_first(spark: SparkSession, inbox: str) -> bool:
-    """A file stream goes by modification time, so date the parts in the order of their numbers."""
-
-    def parts() -> list[paths.Entry]:
-        found = paths.matching(spark, inbox, "part-*")
-        return sorted(found, key=lambda part: (len(part.path), part.path))
-
-    written = parts()
-    start = min(part.modified_ms for part in written)
-    for number, part in enumerate(written):
-        paths.set_modified(spark, part.path, start + number)
-    return all(earlier.modified_ms < later.modified_ms for earlier, later in pairwise(parts()))
-
-
 def _stream_settings(spark: SparkSession, out_dir: str) -> AbstractContextManager[None]:
     """A query copies the session's settings as it starts, so these need only last until then."""
-    # Spark never merges the partitions of state, so one per core is a better default than 200.
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = {**_SETTINGS, "spark.sql.shuffle.partitions": cores}
+    settings = dict(_SETTINGS)
+    # A stream keeps its first number of state partitions for ever. One per core suits a single
+    # machine; a cluster can grow, so there the session's number stands.
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if paths.uri(spark, out_dir).startswith("file:"):
         settings |= _MOUNTED_DISK_SETTINGS
     return default_settings(spark, settings)

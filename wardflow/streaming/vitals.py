@@ -11,13 +11,15 @@ from wardflow.functions.values import sql_value, without_nan
 from wardflow.operators.panel import panel_for
 from wardflow.operators.reshape import aggregate_lines, stack
 from wardflow.operators.rules import breaks_any, broken_rule_ids
+from wardflow.operators.skew import KeySample
 from wardflow.plans.quality.catalogue import ROW_RULES, UNIQUE_VITALS
 from wardflow.plans.quality.validation import rule_status
 from wardflow.runtime import cached, concurrently, output_folder, wide_rows
 from wardflow.schema import HOUR, KEY, LABS, PANEL, PATIENT, PATIENTS, VITALS
 from wardflow.sources.stored import AppendTable, KeyedTable
 from wardflow.sources.tables import Cohort, read_tables
-from wardflow.streaming.runner import BATCHES, for_each_batch, replay
+from wardflow.streaming.replay import replay
+from wardflow.streaming.runner import BATCHES, for_each_batch
 
 _REPORT = "rule_id string, violations bigint, status string, rows_seen bigint"
 # As a struct, a key equals itself even if it holds a null.
@@ -33,10 +35,11 @@ def extend_panel(cohort: Cohort, out_dir: str) -> DataFrame:
     small batch is broadcast and the hot keys of a large one are salted.
     """
     panel = AppendTable(cohort.labs.sparkSession, f"{out_dir}/{PANEL.name}", PANEL.ddl)
+    labs_sample = KeySample(cohort.labs, KEY)
 
     def store(batch: DataFrame, number: int) -> None:
         with wide_rows(batch.sparkSession):
-            panel.append(number, panel_for(batch, cohort))
+            panel.append(number, panel_for(batch, cohort, labs_sample))
 
     for_each_batch(cohort.vitals, out_dir, store)
     return panel.read()
