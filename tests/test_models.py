@@ -11,13 +11,28 @@ from pyspark.sql import functions as F
 
 from tests.support import metrics
 from tests.support.compare import rows_of, run_sql
-from tests.support.tables import frame, patient, stored_rows, valid_cohort, write_tables
+from tests.support.tables import (
+    frame,
+    labs_row,
+    patient,
+    stored_rows,
+    valid_cohort,
+    vitals_row,
+    write_tables,
+)
 from wardflow.models.admission import admission_outcome_models
 from wardflow.models.classifier import RiskModel
-from wardflow.models.encoding import training_set
+from wardflow.models.encoding import lay_out, plausible_sql, training_set
 from wardflow.models.explanation import feature_importance, prediction_attributions
 from wardflow.models.logistic import fit_logistic_grid
-from wardflow.models.risk import deep_sequence_model, logistic_risk_model, tree_trend_model
+from wardflow.models.risk import (
+    SEQUENCE_CHANNELS,
+    deep_sequence_model,
+    fit_vitals_model,
+    logistic_risk_model,
+    tree_trend_model,
+    with_taps,
+)
 from wardflow.models.selection import cross_validated_tuning, model_comparison, rolling_validation
 from wardflow.models.study import load_study
 from wardflow.plans.features.splits import patient_split, stratified_patient_folds
@@ -31,6 +46,7 @@ from wardflow.schema import (
     KEY,
     LABEL,
     ML_READY,
+    PANEL,
     PATIENT,
     PATIENTS,
     SCORE,
@@ -116,6 +132,44 @@ def test_the_logistic_model_is_calibrated_and_loads_for_any_row(spark, trained,
     assert 0 < scores[0] == scores[1] < 1
 
 
+def test_the_sequence_model_reads_earlier_hours_of_every_channel_and_no_later_ones(spark, trained):
+    usual = patient(0) | vitals_row(0, 0) | labs_row(0, 0)
+    others = {"oxygen_device": "mask", SCORE: 0.9}
+    stays = [(None, None), *product(SEQUENCE_CHANNELS, (2, 7))]
+    rows = [
+        usual | {PATIENT: n, HOUR: t} | ({c: others.get(c) or usual[c] + 1} if t == changed else {})
+        for n, (c, changed) in enumerate(stays)
+        for t in range(8)
+    ]
+    model = RiskModel.load(str(trained[deep_sequence_model][1] / "model"))
+    scored = model.score(with_taps(frame(spark, PANEL, rows), SEQUENCE_CHANNELS, 6))
+    scores = dict(rows_of(scored.where(f"{HOUR} = 6").select(PATIENT, "probability")))
+    assert [scores[n] != scores[0] for n in range(len(stays))] == [at == 2 for _, at in stays]
+
+
+def test_the_vitals_model_learns_from_rows_that_share_a_key(spark, tmp_path):
+    rates = {0: (150.0, 160.0), 5: (70.0, 75.0)}
+    rows = [vitals_row(1, hour, heart_rate=rate) for hour in rates for rate in rates[hour]]
+    data_dir = write_tables(tmp_path, {PATIENTS: [patient(1, 12, 1)], VITALS: rows})
+    scored = fit_vitals_model(spark, data_dir).score(frame(spark, VITALS, rows))
+    assert list(pandas_of(scored).probability.round()) == [1, 1, 0, 0]
+
+
+def test_a_keyed_layout_does_not_follow_the_cores(spark, monkeypatch):
+    def layout(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        laid_out = lay_out(spark.range(50), 170_000, ["id"])
+        return rows_of(laid_out.select("id", F.spark_partition_id()))
+
+    assert layout(2) == layout(4)
+
+
+def test_unbounded_features_keep_their_order_however_large(spark):
+    flows = frame(spark, VITALS, [{"oxygen_flow": f} for f in (-1, np.inf, 0, 100, 101, 1e308)])
+    encoded = [row[0] for row in rows_of(flows.selectExpr(plausible_sql("oxygen_flow")))]
+    assert encoded[:2] == [None, None] and encoded[2:] == sorted(set(encoded[2:]))
+
+
 def test_models_fitted_together_equal_those_that_mllib_fits_alone(spark, sample_dir):
     study, part = load_study(spark, sample_dir), F.col(PATIENT) % 3
     subsets, penalties = [{0, 1}, {2}], [0.01, 1.0]
@@ -236,3 +290,4 @@ def test_jobs_cope_with_nothing_to_learn(spark, empty_dir, tmp_path):
         rows = pandas_of(result)
         assert len(rows) == NOTHING_TO_LEARN[job][folders.index(data_dir)], job.__name__
         assert (rows.filter(regex="probability|importance$") < 1e-6).all(axis=None), job.__name__
+        assert not rows.filter(["chosen"]).any(axis=None)
