@@ -3,10 +3,11 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plain_rules import broken_rules
-from tests.support.tables import frame, stored_rows, vitals_row, write_tables
+from tests.support.tables import frame, patient, stored_rows, valid_cohort, vitals_row, write_tables
 from wardflow.errors import WardflowError
 from wardflow.operators.changes import diff_versions
 from wardflow.plans.maintenance.cleaning import (
@@ -91,6 +92,27 @@ def test_reconciling_notices_a_value_in_the_wrong_column(spark, small_dir):
     assert rows_of(reconcile(original, copy).where("NOT same_content")) == [("vitals", 1, 1, False)]
 
 
+def test_reconciling_covers_extra_columns_and_folds_markers_only_for_csv(spark, small_dir):
+    cohort = read_cohort(spark, small_dir)
+
+    def differing(original, copy, **options):
+        cohorts = (cohort._replace(labs=cohort.labs.withColumn("a.b", v)) for v in (original, copy))
+        return [row[0] for row in rows_of(reconcile(*cohorts, **options)) if not row[-1]]
+
+    marker, missing = F.lit("NA"), F.lit(None).cast("string")
+    assert differing(F.lit(1), F.lit("2"), through_csv=True) == ["labs"]
+    assert differing(marker, missing) == ["labs"]
+    assert differing(marker, missing, through_csv=True) == []
+
+
+def test_typed_extra_columns_survive_the_export(spark, tmp_path):
+    extras = "timestamp_micros(1700000000123456) AS seen", "0.1D AS dose", "true AS fasting"
+    for table, rows in valid_cohort(patient(1)).items():
+        extended = frame(spark, table, rows).selectExpr("*", *extras)
+        extended.write.parquet(f"{tmp_path}/{table.name}.parquet")
+    assert [row[-1] for row in rows_of(export_cohort_csv(spark, tmp_path))] == [True] * 3
+
+
 def test_versions_are_compared_as_multisets(spark):
     same, copied = vitals_row(1, 0, heart_rate=None), vitals_row(1, 1)
     old = [same, copied, copied, vitals_row(1, 2), vitals_row(1, 3)]

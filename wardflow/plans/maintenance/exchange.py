@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.csv_text import typed_sql
-from wardflow.functions.values import sql_value, without_nan
+from wardflow.functions.values import sql_name, sql_value, without_nan
 from wardflow.operators.reshape import aggregate_lines, stack
 from wardflow.runtime import concurrently, output_folder
 from wardflow.schema import Table
@@ -30,7 +30,7 @@ def export_cohort_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
             for table, rows in cohort.tables()
         ],
     )
-    return reconcile(cohort, read_cohort(spark, out_dir))
+    return reconcile(cohort, read_cohort(spark, out_dir, keep_extras=True), through_csv=True)
 
 
 def import_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,19 +44,31 @@ def import_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return reconcile(cohort, Cohort(*concurrently(spark, writes)))
 
 
-def reconcile(original: Cohort, copy: Cohort) -> DataFrame:
+def reconcile(original: Cohort, copy: Cohort, through_csv: bool = False) -> DataFrame:
     """Compare two cohorts by row counts and by sums of row hashes, so that no row is shuffled.
 
-    All spellings of a missing value count as the same, since CSV cannot keep them apart.
+    All columns count, extra ones too. In a copy that went ``through_csv``, these are text and are
+    converted back, and all spellings of a missing value are the same.
     """
 
-    def hashed(table: Table, rows: DataFrame, sign: int) -> DataFrame:
-        values = [typed_sql(n, kind) if kind == "string" else n for n, kind in table.types.items()]
-        # The hash skips nulls, so it is also given their positions.
-        row_hash = f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
-        return without_nan(rows).select(
-            F.lit(sign).alias("sign"), F.expr(row_hash).cast("decimal(28, 0)").alias("row_hash")
+    def hashed(rows: DataFrame, types: dict[str, str], sign: int) -> DataFrame:
+        rows = rows.selectExpr(
+            *(
+                f"try_cast({sql_name(name)} AS {types[name]}) AS {sql_name(name)}"
+                if through_csv and name in types
+                else sql_name(name)
+                for name in sorted(rows.columns)
+            )
         )
+        terms = []
+        for name, kind in rows.dtypes:
+            value = f"string({sql_name(name)})" if "map<" in kind else sql_name(name)
+            value = typed_sql(value, kind) if through_csv and kind == "string" else value
+            # The hash skips nulls, so it is also given their positions.
+            terms += [sql_value(name), value, f"{value} IS NULL"]
+        row_hash = F.expr(f"xxhash64({', '.join(terms)})").cast("decimal(28, 0)")
+        rows = without_nan(rows) if through_csv else rows
+        return rows.select(F.lit(sign).alias("sign"), row_hash.alias("row_hash"))
 
     def compared(table: Table, rows: DataFrame, copied: DataFrame) -> DataFrame:
         line = {
@@ -65,6 +77,7 @@ def reconcile(original: Cohort, copy: Cohort) -> DataFrame:
             "copied_rows": "count_if(sign < 0)",
             "same_content": "coalesce(sum(sign * row_hash), 0) = 0",
         }
-        return aggregate_lines(stack([hashed(table, rows, 1), hashed(table, copied, -1)]), [line])
+        types = dict(rows.dtypes)
+        return aggregate_lines(stack([hashed(rows, types, 1), hashed(copied, types, -1)]), [line])
 
     return stack(compared(t, rows, copied) for (t, rows), copied in zip(original.tables(), copy))
