@@ -2,6 +2,8 @@
 
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import rows_of
@@ -70,6 +72,33 @@ def test_an_empty_file_lacks_all_its_columns(spark, tmp_path):
     assert validate(spark, tmp_path / "data").failure == Finding("R01", 10)
 
 
+def test_findings_show_their_offenders_and_missing_columns(spark, tmp_path):
+    files = edited((VITALS, 3, {"oxygen_device": "nasal"}))
+    write_folder(tmp_path, files | {PATHS[LABS]: files[PATHS[LABS]].replace(b"lactate", b"other")})
+    verdict = validate(spark, tmp_path / "data")
+    assert str(verdict.failure).splitlines()[1:] == ["  lactate is missing"]
+    assert verdict.warnings[0].samples == ("patient 1, hour 3: 0.0",)
+
+    cohort = valid_cohort(patient(4, gender="f"), patient(5, gender=None))
+    failure = validate(spark, write_tables(tmp_path, cohort)).failure
+    assert failure.samples == ("patient 4: 'f'", "patient 5: no value")
+
+
+@pytest.mark.parametrize(("fitting", "misfit"), [([4.0, math.nan], 4.9), (["4", "NA"], "4.9")])
+def test_a_stored_value_is_never_rounded_to_fit(spark, tmp_path, fitting, misfit):
+    cohort = valid_cohort(patient(1))
+    write_tables(tmp_path, cohort)
+
+    def verdict_with(scores):
+        rows = [row | {"mobility_score": score} for row, score in zip(cohort[VITALS], scores * 12)]
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "vitals.parquet")
+        return validate(spark, tmp_path, strict=True)
+
+    assert verdict_with(fitting).passed
+    with pytest.raises(Exception, match="vitals.mobility_score is not of type int: 4.9"):
+        verdict_with([*fitting, misfit])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="patients"):
         validate(spark, tmp_path)

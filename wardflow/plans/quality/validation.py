@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.values import sql_value
 from wardflow.operators.reshape import aggregate_lines, lines_sql, stack
 from wardflow.operators.rules import count_violations
 from wardflow.operators.stays import stay_facts, tagged_rows
-from wardflow.plans.quality.catalogue import COLUMN_RULES, ROW_RULES, RULES, STAY_RULES
+from wardflow.plans.quality.catalogue import (
+    COLUMN_RULES,
+    KNOWN_ID_RULES,
+    ROW_RULES,
+    RULES,
+    STAY_RULES,
+)
+from wardflow.plans.quality.violations import sample_violations
 from wardflow.runtime import concurrently
-from wardflow.schema import COHORT_TABLES
+from wardflow.schema import COHORT_TABLES, HOUR, PATIENT
 from wardflow.sources.tables import Cohort, empty_table, read_as_delivered
 
 
 @dataclass(frozen=True)
 class Finding:
-    """A broken rule and how often it is broken."""
+    """A broken rule, how often it is broken, and the missing columns or first few offenders."""
 
     rule_id: str
     violations: int
+    samples: tuple[str, ...] = field(default=(), compare=False)
 
     def __str__(self) -> str:
         rule = RULES[self.rule_id]
-        return f"{rule.rule_id} {rule.table_name}: {rule.description} (broken {self.violations}x)"
+        head = f"{rule.rule_id} {rule.table_name}: {rule.description} (broken {self.violations}x)"
+        return "\n  ".join([head, *self.samples])
 
 
 @dataclass(frozen=True)
@@ -103,8 +113,7 @@ def validation_report(cohort: Cohort) -> DataFrame:
 
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on all 51 schema, key, range, logic and alignment rules for a data folder."""
-    tables = [partial(read_as_delivered, spark, data_dir, table) for table in COHORT_TABLES]
-    return validation_report(Cohort(*concurrently(spark, tables)))
+    return validation_report(_delivered(spark, data_dir))
 
 
 def validation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +134,34 @@ def validation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate(spark: SparkSession, data_dir: str, strict: bool = False) -> Verdict:
     """Pass or fail a data folder. With ``strict``, a broken soft rule is a failure too."""
-    findings: dict[str, list[Finding]] = {"fail": [], "warn": []}
-    for row in validate_dataset(spark, data_dir).collect():
-        status = row.strict_status if strict else row.status
-        if status in findings:
-            findings[status].append(Finding(row.rule_id, row.violations))
-    return Verdict(next(iter(findings["fail"]), None), tuple(findings["warn"]))
+    cohort = _delivered(spark, data_dir)
+    report, status = validation_report(cohort).collect(), "strict_status" if strict else "status"
+    failed = [row for row in report if row[status] == "fail"][:1]
+    warned = [row for row in report if row[status] == "warn"]
+
+    samples = defaultdict(list)
+    for table, rows in cohort.tables():
+        samples[COLUMN_RULES[table]] = [f"{n} is missing" for n in table.missing_from(rows.columns)]
+    offenders = sample_violations(cohort, [row.rule_id for row in failed + warned])
+    for offender in [] if offenders is None else sorted(offenders.collect(), key=lambda r: r[:2]):
+        samples[offender.rule_id].append(_described(offender))
+
+    def finding(row: Row) -> Finding:
+        return Finding(row.rule_id, row.violations, tuple(samples[row.rule_id]))
+
+    return Verdict(next(map(finding, failed), None), tuple(map(finding, warned)))
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> Cohort:
+    tables = [partial(read_as_delivered, spark, data_dir, table) for table in COHORT_TABLES]
+    return Cohort(*concurrently(spark, tables))
+
+
+def _described(offender: Row) -> str:
+    where = f"patient {offender[PATIENT]}"
+    if offender.rule_id in KNOWN_ID_RULES.values():
+        return where
+    if offender[HOUR] is not None:
+        where += f", hour {offender[HOUR]}"
+    value = offender.text_value if offender.number_value is None else offender.number_value
+    return f"{where}: {'no value' if value is None else repr(value):.100}"

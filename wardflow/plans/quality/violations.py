@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.reshape import stack
 from wardflow.operators.rules import list_violations
-from wardflow.plans.quality.catalogue import KNOWN_ID_RULES, ROW_RULES
+from wardflow.plans.quality.catalogue import KNOWN_ID_RULES, ROW_RULES, RULES
 from wardflow.plans.quality.keys import orphan_ids
 from wardflow.schema import KEY, LABS, PATIENT, PATIENTS, VITALS, Table
-from wardflow.sources.tables import read_cohort, read_table
+from wardflow.sources.tables import Cohort, empty_table, read_cohort, read_table
 
 
 def _violations(table: Table, rows: DataFrame) -> DataFrame:
@@ -43,11 +45,24 @@ def violation_samples(
     They are chosen by key and value, so a failure message reads the same on every run. Each task
     keeps only its own first few, so the shuffle is tiny even if every row is bad.
     """
-    cohort = read_cohort(spark, data_dir)
-    found = [_violations(table, rows) for table, rows in cohort.tables()]
-    for table, rows in cohort.series():
-        unknown = orphan_ids(rows, cohort.patients)
-        found.append(unknown.withColumn("rule_id", F.lit(KNOWN_ID_RULES[table])))
+    return sample_violations(read_cohort(spark, data_dir), RULES, hard_samples, soft_samples)
+
+
+def sample_violations(
+    cohort: Cohort, rule_ids: Collection[str], hard_samples: int = 10, soft_samples: int = 5
+) -> DataFrame | None:
+    """The :func:`violation_samples` of some rules, or None if none of them has samples."""
+    found = []
+    for table, rows in cohort.tables():
+        if rules := [rule for rule in ROW_RULES[table] if rule.rule_id in rule_ids]:
+            found.append(list_violations(rows, rules, table.key))
+        if KNOWN_ID_RULES.get(table) in rule_ids:
+            unknown = orphan_ids(rows, cohort.patients)
+            found.append(unknown.withColumn("rule_id", F.lit(KNOWN_ID_RULES[table])))
+    if not found:
+        return None
+    # No rows, but every column that the kinds of finding have between them.
+    found.append(_violations(VITALS, empty_table(cohort.vitals.sparkSession, VITALS)))
 
     shown = [*KEY, "number_value", "text_value"]
     in_order = Window.partitionBy("rule_id").orderBy(*map(F.asc_nulls_last, shown))
