@@ -69,9 +69,10 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_text(spark, corpu
     ]
     counts = Counter(token for _, held_out, tokens in docs if not held_out for token in tokens)
     n = counts.total()
+    mass = n + (len(counts) + 1) / 2
 
     def base_score(tokens):
-        return math.fsum(math.log10((counts[t] + 0.5) / (n + (len(counts) + 1) / 2)) for t in tokens)
+        return math.fsum(math.log10((counts[t] + 0.5) / mass) for t in tokens)
 
     expected = [
         (i, held_out, len(tokens), sum(t in counts for t in tokens), n, base_score(tokens))

@@ -40,7 +40,8 @@ def fill_levels(pieces):
     return list(filled.values())
 
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0 　'sté1.😀漢", "  ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0 \u3000'sté1.😀漢"]
+FRAGMENTS += ["  ", "the", "'ll", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=500)

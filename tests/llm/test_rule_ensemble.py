@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, read_rows, write_folder
 from tests.support.compare import assert_same_rows, rows_of
+from wardflow.llm.corpus import read_documents
 from wardflow.llm.jobs import quality_report
 from wardflow.llm.lasso import fit_lasso, sigmoid
 from wardflow.llm.rule_ensemble import (
@@ -53,7 +54,7 @@ def test_rules_compile_to_one_pass_in_the_jvm(spark, small_dir):
     expected = zip(sigmoid(np.array([1.0, 0.5, -2.5])).tolist(), [1, 1, 0])
     assert_same_rows(rows_of(scored.select("score", "predicted")), expected)
 
-    kept = model.classify(spark.read.parquet(f"{small_dir}/documents.parquet")).where("predicted = 1")
+    kept = model.classify(read_documents(spark, small_dir)).where("predicted = 1")
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan) and plan.count("split(") == 1
 

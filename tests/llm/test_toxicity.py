@@ -41,7 +41,7 @@ def restored(model, *texts):
         ("f.o.o.l", "fool"),
         ("niiiitwiiitttt foooool", "nitwit fool"),
         ("n-1-t-w-1-t", "nitwit"),
-        ("“nit​wit”", " nitwit "),
+        ("“nit\u200bwit”", " nitwit "),
         ("bama 2024, (10%) kolé", "bama 2024, (10%) kolé"),
     ],
 )

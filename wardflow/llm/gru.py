@@ -48,7 +48,7 @@ class Network(NamedTuple):
 
     @classmethod
     def untrained(cls, masses: np.ndarray, hidden: int, seed: int) -> Network:
-        """A network that predicts units in proportion to ``masses``, a table of classes by slots."""
+        """A network that predicts units in proportion to ``masses``, given as classes by slots."""
         random = np.random.default_rng(seed)
         weights = (
             random.normal(0, 0.3, (3, masses.size, hidden)),

@@ -34,9 +34,7 @@ from wardflow.operators.skew import salted_join
 GRAM_SHARES = (0.25, 0.92, 1.0)
 
 
-def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 21
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 21) -> DataFrame:
     """Add ``removed_spans`` and ``kept_bytes``, the UTF-8 text without those spans, to every row.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else in the
@@ -95,7 +93,8 @@ def _with_spans(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("parts"))
         .select("key", merged.alias("spans"))
     )
-    marked = docs.select(key, F.struct("*").alias("row")).join(staged(spans, "spans"), "key", "left")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    marked = rows.join(staged(spans, "spans"), "key", "left")
     return marked.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 

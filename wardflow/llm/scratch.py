@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardflow.runtime import default_settings, materialize, output_folder
-from wardflow.sources.tables import write_table
+from wardflow.runtime import default_settings, materialize, stage
 
 # Nothing reads a shuffle again once its result is stored, so its disk space can go at once.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -22,6 +21,5 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, name: str, folders: Sequence[str] = ()) -> DataFrame:
     """``rows``, computed once into Parquet. Unlike a checkpoint it has a true size, and prunes."""
-    spark = rows.sparkSession
-    with default_settings(spark, _RELEASE_SHUFFLES):
-        return write_table(rows, output_folder(spark, None, name), folders)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return stage(rows, name, folders)
