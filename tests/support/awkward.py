@@ -14,6 +14,7 @@ from tests.support.tables import correction, labs_row, message, patient, vitals_
 from wardflow.operators.timeline import BLOCK_HOURS
 from wardflow.schema import (
     CATEGORIES,
+    CONSCIOUSNESS,
     CORRECTIONS,
     DRAFT_FILES,
     FEED,
@@ -180,4 +181,7 @@ def awkward_tables(seed=7):
     tables |= {FEED: _feed(rng), RELEASE_FILES: awkward_releases(), DRAFT_FILES: awkward_drafts()}
     for rows in tables.values():
         rng.shuffle(rows)
+    levels = [*"AAACVPU", "a", " V", None]
+    checked = rng.sample(tables[VITALS], 300)
+    tables[CONSCIOUSNESS] = [row | {"consciousness": rng.choice(levels)} for row in checked]
     return tables

@@ -40,7 +40,9 @@ from wardflow.plans.features.splits import patient_split, rolling_folds, stratif
 from wardflow.plans.features.trends import smoothed_vitals, trend_features
 from wardflow.plans.maintenance.cleaning import publish_valid_stays, repair_oxygen_rows
 from wardflow.plans.maintenance.exchange import export_cohort_csv, import_cohort
+from wardflow.plans.maintenance.filling import fill_hourly_series
 from wardflow.plans.maintenance.versions import vitals_version_diff
+from wardflow.plans.quality.drift import feed_drift
 from wardflow.plans.quality.keys import (
     duplicate_keys,
     key_alignment,
@@ -56,6 +58,7 @@ from wardflow.plans.quality.violations import (
     violation_samples,
     vitals_violations,
 )
+from wardflow.plans.releases.failures import release_failure_details
 from wardflow.plans.releases.loading import load_release_csv, release_header_check
 from wardflow.plans.releases.manifests import (
     file_digests,
@@ -63,7 +66,9 @@ from wardflow.plans.releases.manifests import (
     manifest_check,
     manifest_file_status,
 )
+from wardflow.plans.releases.panel_files import reload_release_panels
 from wardflow.plans.releases.panels import build_release_panels
+from wardflow.plans.releases.pooling import pool_releases
 from wardflow.plans.releases.validation import validate_releases
 from wardflow.plans.releases.workflow import release_run
 from wardflow.plans.views.audit import label_audit, target_rate
@@ -105,6 +110,7 @@ JOBS = (
     column_completeness,
     column_profile,
     validation_verdict,
+    feed_drift,
     # Releases
     validate_releases,
     manifest_build,
@@ -115,12 +121,16 @@ JOBS = (
     manifest_file_status,
     release_header_check,
     file_digests,
+    release_failure_details,
+    reload_release_panels,
+    pool_releases,
     # Maintenance
     publish_valid_stays,
     repair_oxygen_rows,
     vitals_version_diff,
     export_cohort_csv,
     import_cohort,
+    fill_hourly_series,
     # Cohort analyses
     cohort_summary,
     outcome_prevalence,

@@ -8,10 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.errors import MissingInputError
 from wardflow.functions.labels import horizon_label
-from wardflow.operators.hourly import keyed, with_event_hour
-from wardflow.schema import KEY, LABEL, PATIENTS, SUPPORT_DEVICES, VALID_RANGES, VITALS
-from wardflow.sources.tables import read_tables
+from wardflow.operators.hourly import keyed, with_event_hour, within_stay
+from wardflow.schema import (
+    CONSCIOUSNESS,
+    HOUR,
+    KEY,
+    LABEL,
+    PATIENT,
+    PATIENTS,
+    SUPPORT_DEVICES,
+    VALID_RANGES,
+    VITALS,
+)
+from wardflow.sources.tables import empty_table, read_table, read_tables
 
 # The bands of the National Early Warning Score 2 (Royal College of Physicians, 2017), each as
 # its highest value and its points.
@@ -23,6 +34,10 @@ POINT_BANDS = {
     "temperature_c": ((35, 3), (36, 1), (38, 0), (39, 1), (math.inf, 2)),
 }
 OXYGEN_POINTS = 2
+# Alert; newly confused, responding to voice, responding to pain, unresponsive.
+CONSCIOUSNESS_POINTS = {"A": 0, "C": 3, "V": 3, "P": 3, "U": 3}
+# Consciousness is checked only every few hours, so a check stands for this many, its own included.
+CHECK_HOLDS_HOURS = 12
 
 
 def _points(name: str, bands: Sequence[tuple[float, int]]) -> Column:
@@ -31,12 +46,31 @@ def _points(name: str, bands: Sequence[tuple[float, int]]) -> Column:
     return F.when(value.between(*VALID_RANGES[name]), points)
 
 
+def _consciousness_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient-hour, the points of the latest valid check that still holds."""
+    try:
+        checks = read_table(spark, data_dir, CONSCIOUSNESS)
+    except MissingInputError:
+        checks = empty_table(spark, CONSCIOUSNESS)
+    level = F.col("consciousness")
+    points = F.coalesce(*(F.when(level == name, n) for name, n in CONSCIOUSNESS_POINTS.items()))
+    return (
+        within_stay(keyed(checks))
+        .where(level.isin(*CONSCIOUSNESS_POINTS))
+        .groupBy(PATIENT, F.col(HOUR).alias("checked"))
+        .agg(F.max(points).alias("points"))
+        .withColumn(HOUR, F.expr(f"explode(sequence(checked, checked + {CHECK_HOLDS_HOURS - 1}))"))
+        .groupBy(*KEY)
+        .agg(F.max_by("points", "checked").alias("consciousness"))
+    )
+
+
 def early_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient-hour's warning points from vital signs and oxygen, with risk band and label.
 
     Of several readings in an hour, each sign counts with its worst. A missing or invalid one
-    adds nothing, and ``signs_scored`` says how many of the six remain. Consciousness, which the
-    published score also rates, is not recorded in these cohorts.
+    adds nothing, and ``signs_scored`` says how many of the seven remain. Consciousness is that of
+    the last check within twelve hours, if the data folder has ``consciousness_checks``.
     """
     patients, vitals = read_tables(spark, data_dir, PATIENTS, VITALS)
     device = F.col("oxygen_device")
@@ -44,11 +78,15 @@ def early_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *(_points(name, bands) for name, bands in POINT_BANDS.items()),
         F.when(device.isin(*SUPPORT_DEVICES), OXYGEN_POINTS).when(device == "none", 0),
     ]
-    worst = [F.max(points) for points in signs]
+    names = [*POINT_BANDS, "oxygen", "consciousness"]
+    worst = list(map(F.col, names))
     hours = (
         keyed(vitals)
         .groupBy(*KEY)
-        .agg(
+        .agg(*(F.max(points).alias(name) for name, points in zip(names, signs)))
+        .join(_consciousness_points(spark, data_dir), list(KEY), "left")
+        .select(
+            *KEY,
             sum(F.coalesce(points, F.lit(0)) for points in worst).alias("points"),
             sum(points.isNotNull().cast("int") for points in worst).alias("signs_scored"),
             F.greatest(*worst).alias("worst_sign"),

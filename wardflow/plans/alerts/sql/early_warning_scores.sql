@@ -43,8 +43,22 @@ WITH signs AS (
     FROM ${vitals_without_nan}
     WHERE patient_id IS NOT NULL AND hour_from_admission IS NOT NULL
 ),
+checks AS (
+    SELECT patient_id, hour_from_admission AS checked, if(consciousness = 'A', 0, 3) AS check_points
+    FROM consciousness_checks
+    WHERE consciousness IN ('A', 'C', 'V', 'P', 'U') AND hour_from_admission BETWEEN 0 AND 71
+),
 worst AS (
     SELECT patient_id, hour_from_admission, sign, max(sign_points) AS most FROM signs GROUP BY ALL
+    UNION ALL
+    SELECT
+        patient_id,
+        hour_from_admission,
+        6,
+        first(check_points ORDER BY checked DESC, check_points DESC)
+    FROM (SELECT DISTINCT patient_id, hour_from_admission FROM signs) JOIN checks USING (patient_id)
+    WHERE hour_from_admission BETWEEN checked AND checked + 11
+    GROUP BY patient_id, hour_from_admission
 )
 SELECT
     patient_id,

@@ -119,6 +119,10 @@ FEATURES = (HOUR, *VITALS.values, *LABS.values, *ADMISSION_FEATURES)
 PANEL = Table("hourly_panel", {**COHORT_TYPES, LABEL: "int"}, key=KEY)
 ML_READY = Table("ml_ready", {name: PANEL.types[name] for name in (*FEATURES, LABEL)})
 
+CONSCIOUSNESS = Table(
+    "consciousness_checks", {PATIENT: "bigint", HOUR: "int", "consciousness": "string"}, key=KEY
+)
+
 CORRECTIONS = Table(
     "vitals_corrections",
     {
