@@ -54,7 +54,7 @@ def odd_rows():
         (8, prose("other text", 80)),
         (9, prose("copy", 100)),
         (10, prose("copy", 100)),
-        (-(2**63), "ÉCOLE\xa0école 😀 漢字 漢字 a\x00b \x1c\x85 it's  <|endoftext|> İ"),
+        (-(2**63), "ÉCOLE\xa0école 😀 漢字\u2003漢字 a\x00b \x1c\x85 it's  <|endoftext|> İ"),
         (2**63 - 1, "a" * 3000),
         (11, "to and fro " * 300),
         (12, prose("long", 110_000)),

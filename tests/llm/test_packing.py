@@ -40,7 +40,7 @@ def fill_levels(pieces):
     return list(filled.values())
 
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0 \u3000'sté1.😀漢"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000'sté1.😀漢"]
 FRAGMENTS += ["  ", "the", "'ll", "<|endoftext|>"]
 
 

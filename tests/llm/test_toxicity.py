@@ -1,5 +1,6 @@
 import random
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -89,12 +90,18 @@ def test_every_row_is_scored(spark, corpus):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in report)
 
 
-def test_held_out_labels_are_predicted_but_never_learnt(spark, sample_dir, tmp_path):
-    report = {row.doc_id: row for row in toxicity_report(spark, sample_dir).collect()}
-    labels = read_rows(sample_dir, "labels", ("doc_id", "toxic"))
+def test_held_out_labels_are_predicted(spark, sample_dir):
+    # Most toxic words are rare, so it takes the labels of the larger sample to have seen them.
+    data_dir = Path(sample_dir).with_name("sf0.1")
+    report = {row.doc_id: row for row in toxicity_report(spark, data_dir).collect()}
+    labels = read_rows(data_dir, "labels", ("doc_id", "toxic"))
     pairs = [(report[i].predicted, toxic) for i, toxic in labels if report[i].held_out]
     assert sum(a == b for a, b in pairs) >= 0.97 * len(pairs)
 
+
+def test_held_out_labels_are_never_learnt(spark, sample_dir, tmp_path):
+    report = {row.doc_id: row for row in toxicity_report(spark, sample_dir).collect()}
+    labels = read_rows(sample_dir, "labels", ("doc_id", "toxic"))
     flipped = [(i, 0, toxic ^ report[i].held_out) for i, toxic in labels]
     rerun = toxicity_report(spark, write_folder(tmp_path, read_rows(sample_dir), flipped))
     assert_same_rows(rows_of(rerun), report.values())
