@@ -10,6 +10,7 @@ from wardflow.llm.fingerprints import (
     MAX_PIECES,
     add_fingerprints,
     compare,
+    compare_texts,
     edit_distance,
     fingerprint_texts,
     likeness,
@@ -69,3 +70,11 @@ def test_signatures_of_repetitive_and_empty_texts_stay_short():
 def test_likeness_of_columns(spark):
     pairs = spark.createDataFrame([("3::", "3::"), ("3:a:a", "3::"), (None, "3::")], ["a", "b"])
     assert rows_of(pairs.select(likeness("a", "b"))) == [(1.0,), (0.0,), (None,)]
+
+
+def test_texts_of_one_row_are_compared_in_one_pass(spark):
+    pairs = [(prose(5, 300), prose(5, 280)), (None, "")]
+    result = compare_texts(spark.createDataFrame(pairs, ["text", "draft"]), ["draft"])
+    prints = [tuple(map(fingerprint_of, pair)) for pair in pairs]
+    shown = result.select("fingerprint", "draft_fingerprint", "near_draft")
+    assert rows_of(shown) == [(*both, compare(*both)) for both in prints]

@@ -8,14 +8,15 @@ only on nearby bytes, an edit changes the symbols around it and no others.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import RollingHash, Texts, map_texts
-from wardflow.llm.corpus import text_bytes
+from wardflow.llm.batches import RollingHash, Texts, map_texts, struct_of
+from wardflow.llm.corpus import text_bytes, with_fields
 
 CONTEXT_BYTES = 7
 MIN_BLOCK_SIZE = 3
@@ -38,12 +39,7 @@ def fingerprint(name: str = "text") -> Column:
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """How alike two fingerprint columns are, from 0 to 1; see :func:`compare`. Null gives null."""
-
-    def compare_all(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.to_pylist(), rights.to_pylist())
-        return pa.array([None if None in pair else compare(*pair) for pair in pairs], pa.float64())
-
-    return F.arrow_udf(compare_all, "double")(left, right)
+    return F.arrow_udf(_compare_all, "double")(left, right)
 
 
 def add_fingerprints(docs: DataFrame) -> DataFrame:
@@ -51,6 +47,24 @@ def add_fingerprints(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint())
 
 
+def compare_texts(docs: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Compare ``text`` with other texts of the same row, such as its revisions, in one pass.
+
+    Adds ``fingerprint`` and, for each named column, ``<name>_fingerprint`` and ``near_<name>``.
+    """
+    fields = ["fingerprint", *(f"{name}_fingerprint" for name in others)]
+    scores = [f"near_{name}" for name in others]
+
+    def describe(*columns: pa.Array) -> pa.Array:
+        chunked = (Texts.of(column).chunks() for column in columns)
+        own, *rest = (pa.concat_arrays(map(fingerprint_texts, chunks)) for chunks in chunked)
+        values = [own, *rest, *(_compare_all(own, other) for other in rest)]
+        return struct_of(**dict(zip(fields + scores, values)))
+
+    types = ", ".join([*(f"`{n}` string" for n in fields), *(f"`{n}` double" for n in scores)])
+    return with_fields(docs, F.arrow_udf(describe, types)(*map(text_bytes, ["text", *others])))
+
+
 def fingerprint_texts(texts: Texts) -> pa.Array:
     hashes = RollingHash(texts.data)
     contexts = hashes.windows(CONTEXT_BYTES)
@@ -111,6 +125,11 @@ def edit_distance(left: str, right: str) -> int:
     return len(left) + len(right) - 2 * common
 
 
+def _compare_all(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    pairs = zip(lefts.to_pylist(), rights.to_pylist())
+    return pa.array([None if None in pair else compare(*pair) for pair in pairs], pa.float64())
+
+
 def _signatures(described: str) -> dict[int, str]:
     block_size, fine, coarse = described.split(":")
     return {int(block_size): fine, 2 * int(block_size): coarse}
