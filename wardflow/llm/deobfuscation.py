@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,9 @@ STRETCH_COST = 1.0
 DOUBLING_COST = 4.0
 SIGN_IN_WORD_COST = 5.0
 
+# A longer stretch, such as an encoded attachment, is decoded in parts of this size.
+MAX_LATTICE_BYTES = 1 << 14
+
 # The model predicts a symbol from the three before it in the same word. The symbols are the word
 # boundary, a to z, and one for all bytes beyond ASCII.
 ORDER = 4
@@ -89,7 +92,10 @@ class CharacterModel:
         starts, ends = _suspect_spans(texts)
         data = texts.data.tobytes()
         suspects = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        decoded = {suspect: self.decode(lattice(suspect)) for suspect in set(suspects)}
+        decoded = {}
+        for suspect in set(suspects):
+            parts = map(bytes, batched(suspect, MAX_LATTICE_BYTES))
+            decoded[suspect] = b"".join(self.decode(lattice(part)) for part in parts)
 
         pieces = [b""] * (2 * len(suspects) + 1)
         pieces[0::2] = map(data.__getitem__, map(slice, [0, *ends], [*starts, len(data)]))

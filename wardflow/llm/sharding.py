@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.corpus import id_order, whole_text
 from wardflow.llm.prefix_sums import prefix_sums
-from wardflow.sources.tables import write_table
 
 RECORD_HEADER_BYTES = 8
 
@@ -59,7 +58,7 @@ def assign_shards(
 
 def write_shards(
     docs: DataFrame, path: str, shards: int, order: Sequence[Column] | None = None
-) -> DataFrame:
-    """Write one Parquet file per shard, in slot order, below ``path/shard=N``; return the table."""
+) -> None:
+    """Write one Parquet file per shard, in slot order, below ``path``, which must be new."""
     placed = assign_shards(docs, shards, order).repartitionById(shards, "shard")
-    return write_table(placed.sortWithinPartitions("shard", "slot"), path, ["shard"])
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import cycle
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import Texts, map_texts, offsets_of, ranges
+from wardflow.llm.batches import Texts, map_texts
 from wardflow.llm.components import connected_components
 from wardflow.llm.corpus import content_key, text_bytes
 from wardflow.llm.scratch import staged
@@ -25,6 +25,8 @@ from wardflow.operators.skew import salted_join
 BITS = 64
 SHINGLE_SEED = 42
 
+_SHINGLES_AT_ONCE = 1 << 15
+
 
 def simhash(shingle_words: int = 3) -> Column:
     """The 64-bit SimHash of ``text``, as a signed long.
@@ -32,6 +34,8 @@ def simhash(shingle_words: int = 3) -> Column:
     A bit is set if it is set in the XXH64 of more than half of the shingles: runs of words, with
     A to Z in lower case, joined by spaces. A shorter text is one shingle; one without words is 0.
     """
+    if shingle_words < 1:
+        raise ValueError("a shingle has at least one word")
     return map_texts(text_bytes(), partial(_simhashes, shingle_words=shingle_words), "long")
 
 
@@ -129,18 +133,18 @@ def _simhashes(texts: Texts, shingle_words: int) -> pa.Array:
     spaced = np.insert(words.data, words.offsets[1:], ord(" ")).tobytes()
     word_starts = words.offsets + np.arange(len(words) + 1)
 
-    n_words = np.diff(bounds)
-    widths = np.minimum(n_words, shingle_words)
-    n_shingles = np.where(n_words > 0, n_words - widths + 1, 0)
-    firsts = ranges(bounds[:-1], n_shingles)
-    ends = word_starts[firsts + np.repeat(widths, n_shingles)] - 1
-    spans = zip(word_starts[firsts].tolist(), ends.tolist())
-    digests = [xxhash.xxh64_intdigest(spaced[start:end], SHINGLE_SEED) for start, end in spans]
-
-    bits = np.unpackbits(np.array(digests, np.uint64).view(np.uint8)).reshape(-1, BITS)
-    per_text = np.split(bits, offsets_of(n_shingles)[1:-1])
-    votes = np.array([own.sum(axis=0, dtype=np.uint32) for own in per_text])
-    return pa.array(np.packbits(votes > n_shingles[:, None] // 2).view(np.int64))
+    is_set = np.zeros((len(texts), BITS), bool)
+    for text, (first, last) in enumerate(pairwise(bounds.tolist())):
+        width = max(1, min(last - first, shingle_words))
+        starts, ends = word_starts[first : last - width + 1], word_starts[first + width : last + 1]
+        votes = np.zeros(BITS, np.int64)
+        for at in range(0, len(starts), _SHINGLES_AT_ONCE):
+            spans = zip(*(side[at : at + _SHINGLES_AT_ONCE].tolist() for side in (starts, ends)))
+            hashes = [xxhash.xxh64_intdigest(spaced[a : b - 1], SHINGLE_SEED) for a, b in spans]
+            bits = np.unpackbits(np.array(hashes, np.uint64).view(np.uint8))
+            votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        is_set[text] = 2 * votes > len(starts)
+    return pa.array(np.packbits(is_set).view(np.int64))
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
