@@ -17,7 +17,7 @@ from wardflow.llm.packing import pack_documents
 from wardflow.llm.repeats import strip_repeats
 from wardflow.llm.simhash import drop_near_duplicates
 from wardflow.runtime import output_folder, use_all_cores
-from wardflow.sources.tables import write_table
+from wardflow.sources import paths
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +55,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents; each writes Parquet below ``out_dir``."""
+    """Apply the stages to the folder's documents; each writes a new table below ``out_dir``."""
     folder = output_folder(spark, out_dir, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(paths.literal(f"{folder}/{name}"))
     return docs
