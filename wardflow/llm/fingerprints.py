@@ -3,6 +3,10 @@
 A rolling hash over the last few bytes ends a piece wherever it falls below a bound, on average
 once per *block size* bytes. Each piece adds one symbol to a signature. Since the boundaries depend
 only on nearby bytes, an edit changes the symbols around it and no others.
+
+A null text is an empty one, and a text of any length is hashed whole. Each row is handled alone, so
+null ids, repeated rows and empty tables need no care. An input column that is named like an output
+is replaced.
 """
 
 from __future__ import annotations

@@ -3,6 +3,10 @@
 The probability of a token is that of its class, times that of its unit within the class, both
 given by the network from all earlier tokens of the document, times the token's share of its unit
 by the corpus counts. Units of endings keep a share for unseen words, so every score is finite.
+
+A null or empty text is the end token alone, and the state is carried through a text of any length.
+Null ids are kept, and repeated rows count each time. A model fitted on an empty table knows no
+token. Extra columns pass through, unless an output has their name.
 """
 
 from __future__ import annotations

@@ -5,6 +5,11 @@ document *finishes* at the number of words that its source has given up to and i
 divided by the source's weight. Sorting all queues by that time and stopping at the budget gives
 every source its weighted share, in the whole mix and in each stretch of it. A source that runs dry
 leaves its share to the others.
+
+A null or empty text has size 0, and a very long one is taken whole or not at all. Null is a source
+like any other. Repeated rows and null ids are documents of their own. Equal finish times go by
+epoch, then by source. An empty table gives no rows. Extra columns pass through, unless an output
+has their name.
 """
 
 from __future__ import annotations

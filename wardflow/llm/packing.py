@@ -3,6 +3,10 @@
 The rule (Csirik et al., 2006) takes documents as they come. It counts the partly filled sequences
 at each fill level, and puts a document where the sum of the squared counts ends up smallest. That
 keeps gaps of many sizes open, so that later documents tend to find one that they fill exactly.
+
+A null or empty text is the end id alone, and a very long one fills whole sequences first. Null ids
+are kept, and repeated rows are packed once each. An empty table gives no rows. Columns of the
+documents other than ``doc_id`` and ``text`` are not read.
 """
 
 from __future__ import annotations

@@ -11,6 +11,10 @@ from the first of them to ``min_bytes`` after the last.
 3. Blocks of buckets are sorted by :class:`SuffixSorter`. Ties in the suffix array are repeats.
 4. A bucket that is too large for a task is divided by the same steps with a longer gram. The last
    gram is ``min_bytes`` long, so no line, however common, leaves a large bucket.
+
+A null text is an empty one, and long texts are scanned in overlapping segments. Ids may be null or
+repeated; every row counts as a document. An empty table gives no rows. Extra columns pass through,
+unless an output has their name.
 """
 
 from __future__ import annotations

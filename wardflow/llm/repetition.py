@@ -1,4 +1,9 @@
-"""Quality rules on repetition: how much of a text lies in n-grams and lines that it had before."""
+"""Quality rules on repetition: how much of a text lies in n-grams and lines that it had before.
+
+A null or empty text has all measures 0 and fails for lack of words; long ones are measured whole. A
+value exactly at a limit passes. Each row is handled alone, so null ids, repeated rows and empty
+tables need no care. An input column that is named like an output is replaced.
+"""
 
 from __future__ import annotations
 

@@ -3,6 +3,10 @@
 Boosted trees over text statistics propose rules: each path from a root is a conjunction of
 thresholds. A lasso logistic fit keeps the few that matter. Statistics and rules are all column
 expressions, so scoring is one pass in the JVM, without a shuffle.
+
+A null text is an empty one, and long ones are measured whole. Rows with null or repeated ids are
+scored like any others; null labels are ignored. An empty table gives no rows. Input columns named
+``score`` or ``predicted`` are replaced.
 """
 
 from __future__ import annotations

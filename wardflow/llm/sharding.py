@@ -1,4 +1,9 @@
-"""Contiguous shards of nearly equal size in bytes, from DataFrame operations alone."""
+"""Contiguous shards of nearly equal size in bytes, from DataFrame operations alone.
+
+A null text has no bytes, a very long one is never divided, and null ids come last. Rows that tie
+take neighbouring places. An empty table gives no rows. Carried columns named ``size``, ``shard`` or
+``slot`` are replaced.
+"""
 
 from __future__ import annotations
 

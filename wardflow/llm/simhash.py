@@ -2,6 +2,10 @@
 
 A covering family (Pagh, 2016) has, for any ``radius`` bit positions, a mask that hides them all.
 Two fingerprints within the radius therefore agree under some mask, and meet in one of its buckets.
+
+Null, empty and blank texts have fingerprint 0, and long ones are hashed whole. Repeated rows are
+copies like any others, and a null id comes after all ids. An empty table gives no rows. Extra
+columns, whatever their names, only break ties between rows of one id.
 """
 
 from __future__ import annotations

@@ -3,6 +3,10 @@
 Texts are restored by :mod:`wardflow.llm.deobfuscation`. The score is then a sparse logistic model
 over *terms*, the words and word stems that a text contains. Terms can only raise the score, so a
 few insults count as much in a long text as in a short one, and harmless filler cannot hide them.
+
+A null text is an empty one, and malformed UTF-8 separates words. Rows with null or repeated ids are
+scored like any others; null labels are ignored. An empty table gives no rows. Input columns named
+``score`` or ``predicted`` are replaced.
 """
 
 from __future__ import annotations
