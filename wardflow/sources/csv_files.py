@@ -38,13 +38,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_view(spark: SparkSession, path: str, view: Table) -> DataFrame:
     """Read back what :func:`write_csv` wrote: the view's columns typed, and extra ones as text."""
-    options = {"header": True, "multiLine": True, **_DIALECT}
+    options = {"header": True, **_DIALECT}
     names = spark.read.options(**options).csv(paths.literal(path)).columns
     if missing := view.missing_from(names):
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
     return (
         spark.read.schema(", ".join(f"{sql_name(n)} {view.types.get(n, 'string')}" for n in names))
-        .options(enforceSchema=False, mode="FAILFAST", **options)
+        .options(enforceSchema=False, multiLine=True, mode="FAILFAST", **options)
         .csv(paths.literal(path))
     )
 
