@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from wardflow.llm.batches import offsets_of
 from wardflow.llm.lasso import sigmoid
 
 # The unit that ends a document. As an input it starts the next one, and clears the state.
@@ -24,6 +27,8 @@ MAX_LANES = 512
 MIN_UPDATES = 128
 MAX_GRADIENT_NORM = 1.0
 
+_SAFE_LOGIT = 70
+
 
 class _Step(NamedTuple):
     """What backpropagation needs to know about one step."""
@@ -134,10 +139,11 @@ class Network(NamedTuple):
             from_later[inputs[time] == END] = 0
             gates[2] = to_candidate
 
-        per_token = to_gates.reshape(3, inputs.size, -1)
-        for unit, rows in _groups(inputs.ravel()):
-            ones = np.ones(len(rows), per_token.dtype)
-            totals.inputs[:, unit] = ones @ per_token.take(rows, axis=1)
+        order = np.argsort(inputs.ravel(), kind="stable")
+        sizes = np.bincount(inputs.ravel())
+        seen = np.flatnonzero(sizes)
+        by_unit = to_gates.reshape(3, inputs.size, -1).take(order, axis=1)
+        totals.inputs[:, seen] = np.add.reduceat(by_unit, (sizes.cumsum() - sizes)[seen], axis=1)
         return -float(chances.sum()), totals, steps[-1].after
 
     def _blank_state(self, lanes: int) -> np.ndarray:
@@ -159,21 +165,31 @@ class Network(NamedTuple):
         """Log probabilities of the targets. Given ``totals``, also the gradient at each state."""
         flat_states = states.reshape(targets.size, -1)
         classes, slots = np.divmod(targets.ravel(), self.slot_biases.shape[1])
-        chances, errors = _softmax(self.class_weights, self.class_biases, flat_states, classes)
+        softmax = partial(_softmax, with_gradient=totals is not None)
+        chances, errors = softmax(self.class_weights, self.class_biases, flat_states, classes)
         to_states = np.empty_like(flat_states)
         if totals:
             totals.class_weights[:] = errors @ flat_states
             totals.class_biases[:] = errors.sum(axis=1)
             to_states = errors.T @ self.class_weights
-        for number, rows in _groups(classes):
-            weights, members = self.slot_weights[number], flat_states.take(rows, axis=0)
-            within, errors = _softmax(weights, self.slot_biases[number], members, slots[rows])
-            chances[rows] += within
+
+        # Sorted by class, the tokens of each class form one block.
+        order = np.argsort(classes, kind="stable")
+        members, slots = flat_states.take(order, axis=0), slots[order]
+        within, to_members = np.empty_like(chances), np.empty_like(members)
+        for number, (start, end) in enumerate(pairwise(offsets_of(np.bincount(classes)).tolist())):
+            own, weights = slice(start, end), self.slot_weights[number]
+            biases = self.slot_biases[number]
+            within[own], errors = softmax(weights, biases, members[own], slots[own])
             if totals:
-                totals.slot_weights[number] = errors @ members
+                totals.slot_weights[number] = errors @ members[own]
                 totals.slot_biases[number] = errors.sum(axis=1)
-                to_states[rows] = to_states.take(rows, axis=0) + errors.T @ weights
-        return chances.reshape(targets.shape), to_states.reshape(states.shape)
+                np.matmul(errors.T, weights, out=to_members[own])
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        if totals:
+            to_states += to_members.take(places, axis=0)
+        return (chances + within[places]).reshape(targets.shape), to_states.reshape(states.shape)
 
 
 def _windows(grid: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -184,26 +200,25 @@ def _windows(grid: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]
         yield window, previous[:, window].T.copy(), grid[:, window].T.copy()
 
 
-def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each key that occurs, with the places where it does."""
-    order, start = np.argsort(keys, kind="stable"), 0
-    for key, size in enumerate(np.bincount(keys).tolist()):
-        if size:
-            yield key, order[start : start + size]
-            start += size
-
-
 def _softmax(
-    weights: np.ndarray, biases: np.ndarray, states: np.ndarray, targets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    weights: np.ndarray,
+    biases: np.ndarray,
+    states: np.ndarray,
+    targets: np.ndarray,
+    with_gradient: bool,
+) -> tuple[np.ndarray, np.ndarray | None]:
     """The log probability of each state's target, and the gradient of the loss at the logits."""
     logits = weights @ states.T
     logits += biases[:, None]
-    logits -= logits.max(axis=0)
+    # States lie between -1 and 1, so the weights alone tell whether ``exp`` could overflow.
+    if (np.abs(weights).sum(axis=1) + np.abs(biases)).max() > _SAFE_LOGIT:
+        logits -= logits.max(axis=0)
     chosen = targets.astype(np.int64) * len(targets) + np.arange(len(targets))
     picked = logits.take(chosen)
     errors = np.exp(logits, out=logits)
     sums = errors.sum(axis=0)
+    if not with_gradient:
+        return picked - np.log(sums), None
     errors *= 1 / sums
     errors.ravel()[chosen] -= 1
     return picked - np.log(sums), errors
