@@ -54,8 +54,10 @@ def near_duplicate_groups(
     """
     members = _grouped(docs, shingle_words, radius, max_bucket)
     members = members.select("key.doc_id", "fingerprint", "root")
-    smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return salted_join(members, smallest, ["root"], "left").drop("root")
+    groups = members.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    # Stored first, the groups get a shuffle of their own, which lets Spark split a large one.
+    named = salted_join(members, staged(groups.where("n > 1"), "groups"), ["root"], "left")
+    return named.selectExpr("doc_id", "fingerprint", "coalesce(first, doc_id) AS component_id")
 
 
 def drop_near_duplicates(
