@@ -25,6 +25,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the size up to which the session broadcasts a side of a join."""
+    threshold = setting_bytes(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= threshold
+
+
 class KeySample:
     """A sample of a frame's keys. It is drawn at most once, however many joins ask for it."""
 
@@ -82,9 +88,7 @@ def salted_join(
     for its hot keys, or samples that other joins use too. So does ``lookup_sample``.
     """
     keys, salts = list(keys), []
-    threshold = setting_bytes(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    broadcastable = [lookup, rows] if how == "inner" else [lookup]
-    if any(estimated_bytes(side) <= threshold for side in broadcastable):
+    if is_broadcastable(lookup) or (how == "inner" and is_broadcastable(rows)):
         return rows.join(lookup, keys, how)
 
     hot_in_rows = hot_keys(rows if skewed_like is None else skewed_like, keys)

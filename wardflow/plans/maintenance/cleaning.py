@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.values import finite, holds, without_nan
 from wardflow.operators.ordering import exact_quantiles
-from wardflow.operators.skew import salted_join
+from wardflow.operators.skew import is_broadcastable, salted_join
 from wardflow.operators.stays import tagged_rows
 from wardflow.plans.quality.verdicts import first_failure, judge_stays
-from wardflow.runtime import cached, concurrently, output_folder
+from wardflow.runtime import concurrently, materialize, output_folder
 from wardflow.schema import COHORT_TABLES, KEY, PATIENT, SUPPORT_DEVICES, VITALS, Table
 from wardflow.sources.tables import read_cohort, read_table, version_folder, write_table
 
@@ -49,11 +49,19 @@ def publish_valid_stays(
 
     def divide(table: Table, rows: DataFrame) -> None:
         reason = F.when(has_id, F.col("_rule")).otherwise(NO_PATIENT_ID)
-        with cached(salted_join(rows, rejected, [PATIENT], "left")) as judged_rows:
-            kept = judged_rows.where(reason.isNull())
-            set_aside = judged_rows.where(reason.isNotNull()).withColumn(REASON, reason)
-            write_table(kept.drop("_rule"), f"{published}/{table.name}.parquet")
-            write_table(set_aside.drop("_rule"), f"{quarantine}/{table.name}.parquet")
+        judged_rows = salted_join(rows, rejected, [PATIENT], "left")
+        if not is_broadcastable(rejected):
+            # Both outputs are cut from one shuffle. Without a shuffle, a second scan is cheaper.
+            judged_rows = materialize(judged_rows)
+        outputs = {
+            published: judged_rows.where(reason.isNull()),
+            quarantine: judged_rows.where(reason.isNotNull()).withColumn(REASON, reason),
+        }
+        writes = (
+            partial(write_table, own.drop("_rule"), f"{folder}/{table.name}.parquet")
+            for folder, own in outputs.items()
+        )
+        concurrently(spark, writes)
 
     concurrently(spark, [partial(divide, table, rows) for table, rows in cohort.tables()])
     return verdicts
