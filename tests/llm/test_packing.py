@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -46,6 +46,7 @@ FRAGMENTS += ["  ", "the", "'ll", "<|endoftext|>"]
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
+@example(texts=["\n\n", "'"])
 def test_wordwise_ids_equal_those_of_whole_texts(encoder, plain_ids, texts):
     ids, bounds = encoder.encode(Texts.of(pa.array(texts)))
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(plain_ids, texts))

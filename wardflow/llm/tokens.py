@@ -102,6 +102,8 @@ def _safe_cuts(texts: Texts) -> np.ndarray:
     may_be_blank = (data <= ord(" ")) | (data == 0xC2) | (data - 0xE1 <= 0xE3 - 0xE1)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = is_blank[:-1] & ~may_be_blank[1:]
+    # What follows the last byte of a text belongs to another one.
+    is_cut[texts.offsets[1:] - 1] = False
     is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
