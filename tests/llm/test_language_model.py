@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import documents, lower_words, prose, read_rows
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.settings import LARGE_CLUSTER, session_settings
 from wardflow.llm.gru import END, UNIT_TYPE, Network
 from wardflow.llm.jobs import language_model_report
 from wardflow.llm.language_model import fit_language_model
@@ -43,6 +44,14 @@ def test_lanes_and_windows_give_the_likelihood_of_whole_documents(network):
     assert network.log_likelihoods(docs) == pytest.approx(expected)
 
 
+def test_large_weights_do_not_overflow(network):
+    shifted = network._replace(
+        class_biases=network.class_biases + 1000, slot_biases=network.slot_biases + 1000
+    )
+    docs = [np.array([3, 11, 7, END], UNIT_TYPE)]
+    assert shifted.log_likelihoods(docs) == pytest.approx(network.log_likelihoods(docs))
+
+
 def test_gradients_equal_finite_differences(network):
     random = np.random.default_rng(3)
     window = (*random.integers(0, 12, (2, 6, 7)), random.normal(size=(7, 5)))
@@ -98,3 +107,13 @@ def test_scores_depend_neither_on_partitions_nor_on_the_shortlist(spark):
     # The masses hold every token's count, and an unseen word for each of the 8 units of endings.
     vocabulary = split.vocabulary
     assert vocabulary.shortlist.masses.sum() == vocabulary.n_tokens + (vocabulary.n_types + 8) / 2
+
+
+def test_a_word_that_only_the_scored_texts_overuse_is_spread_over_tasks(spark):
+    training = documents(spark, [(0, "seldom"), *((i, "a b c " * 9) for i in range(1, 9))])
+    model = fit_language_model(training, max_shortlist=4, **TINY)
+    docs = documents(spark, [(i, "seldom unseen " * 50 + f"word{i}") for i in range(600)])
+    with session_settings(spark, LARGE_CLUSTER):
+        scored = model.score(docs)
+        assert "_row_salt" in scored._jdf.queryExecution().optimizedPlan().toString()
+        assert rows_of(scored.select("n_tokens", "n_known")) == [(102, 51)] * 600

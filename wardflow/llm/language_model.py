@@ -31,6 +31,7 @@ from wardflow.llm.vocabulary import (
     Vocabulary,
     count_vocabulary,
 )
+from wardflow.operators.skew import salted_join
 
 # Sums that pass through a shuffle are taken in whole multiples of this, so their order is moot.
 _QUANTUM = 2.0**-32
@@ -60,11 +61,12 @@ class LanguageModel:
 
         # A task counts a word off the shortlist as unseen; the words that were seen add the rest.
         gain = F.log10((F.col("n") + SMOOTHING) / SMOOTHING)
+        # A word that was rare or absent in training may be very common in the texts to score.
+        unlisted = scored.select("number", F.explode("unlisted").alias("token"))
         seen = (
-            scored.select("number", F.explode("unlisted").alias("token"))
-            .join(self.vocabulary.rare, "token")
+            salted_join(unlisted, self.vocabulary.rare, ["token"], "left")
             .groupBy("number")
-            .agg(F.count("*").alias("n"), F.sum(F.rint(gain / _QUANTUM)).alias("gain"))
+            .agg(F.count("n").alias("n"), F.sum(F.rint(gain / _QUANTUM)).alias("gain"))
         )
         total_mass = self.vocabulary.n_tokens + SMOOTHING * (self.vocabulary.n_types + 1)
         log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0)) * _QUANTUM
