@@ -52,6 +52,19 @@ def test_wordwise_ids_equal_those_of_whole_texts(encoder, plain_ids, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(plain_ids, texts))
 
 
+def test_blank_words_that_are_learnt_together_stay_apart(plain_ids):
+    texts = [".\n", "\n", "'", "s", " a", " ", "b"]
+    ids, bounds = WordwiseEncoder(read_tokenizer()).encode(Texts.of(pa.array(texts)))
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(plain_ids, texts))
+
+
+def test_ids_do_not_depend_on_what_earlier_tasks_of_a_worker_saw(spark, plain_ids):
+    rows = [(number, prose(number, 30)) for number in range(96)]
+    pieces = cut_pieces(documents(spark, rows).repartition(32)).collect()
+    found = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces}
+    assert found == {doc_id: [*plain_ids(text), 1] for doc_id, text in rows}
+
+
 def test_a_tokenizer_that_rewrites_text_is_refused(tmp_path):
     (tmp_path / "lower.json").write_text('{"normalizer": {"type": "Lowercase"}}')
     with pytest.raises(WardflowError, match="byte-level"):

@@ -11,7 +11,7 @@ documents other than ``doc_id`` and ``text`` are not read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,7 +23,7 @@ from wardflow.llm.batches import Texts, offsets_of, ranges
 from wardflow.llm.corpus import whole_text
 from wardflow.llm.prefix_sums import prefix_sums
 from wardflow.llm.scratch import staged
-from wardflow.llm.tokens import WordwiseEncoder, read_tokenizer
+from wardflow.llm.tokens import WordwiseEncoder, worker_encoder
 
 # Token ids are stored as bytes, in this type.
 ID_TYPE = np.dtype("<u4")
@@ -47,8 +47,8 @@ def cut_pieces(
         f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, "
         "start long, length long, doc_tokens long, ids binary"
     )
-    cut = partial(_cut, tokenizer=read_tokenizer(tokenizer_path), size=max_tokens, end_id=end_id)
-    return texts.mapInArrow(cut, columns)
+    encoder = worker_encoder(docs.sparkSession, tokenizer_path)
+    return texts.mapInArrow(partial(_cut, encoder=encoder, size=max_tokens, end_id=end_id), columns)
 
 
 def pack_pieces(
@@ -143,14 +143,15 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, n
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], tokenizer: str, size: int, end_id: int
+    batches: Iterator[pa.RecordBatch],
+    encoder: Callable[[], WordwiseEncoder],
+    size: int,
+    end_id: int,
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in batches:
-        encoder = encoder or WordwiseEncoder(tokenizer)
         first_row = 0
         for texts in Texts.of(batch["bytes"]).chunks(_ENCODED_AT_ONCE):
-            ids, bounds = encoder.encode(texts)
+            ids, bounds = encoder().encode(texts)
             ids = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id)
             doc_tokens = np.diff(bounds) + 1
             n_pieces = -(-doc_tokens // size)

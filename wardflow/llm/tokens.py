@@ -1,23 +1,26 @@
-"""Token ids under a byte-level BPE vocabulary, with each distinct word encoded once per task."""
+"""Token ids under a byte-level BPE vocabulary, with each distinct word encoded once per worker."""
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardflow.errors import WardflowError
 from wardflow.llm.batches import Texts, is_ascii_letter, is_space, offsets_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_REMEMBERED_WORDS = 1 << 20
+MAX_REMEMBERED_WORDS = 1 << 21
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -38,6 +41,23 @@ def read_tokenizer(path: str | None = None) -> str:
     return definition
 
 
+def worker_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], WordwiseEncoder]:
+    """A function that gives a task the encoder of its Python worker.
+
+    The definition, one file of a few MB, is broadcast. The encoder is kept beside it, so a task
+    starts with the words that earlier tasks learnt, and Spark releases both together. The ids do
+    not depend on what is remembered.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def encoder() -> WordwiseEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordwiseEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class WordwiseEncoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
@@ -55,55 +75,76 @@ class WordwiseEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._max_words = max_words
-        self._forget()
+        self._words = pa.array([], pa.large_binary())
+        self._ids = np.empty(0, np.uint32)
+        self._bounds = np.zeros(1, np.int64)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and bounds: text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
         if len(self._words) > self._max_words:
-            self._forget()
+            self._keep_first(self._max_words // 2)
         cuts = _safe_cuts(texts)
         parts = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        known = pc.index_in(parts.dictionary, self._words)
-        is_new = known.is_null().to_numpy(zero_copy_only=False)
-        entries = np.where(is_new, len(self._words) + np.cumsum(is_new) - 1, known.fill_null(0))
-        self._remember(parts.dictionary.filter(is_new))
-
-        entries = entries[parts.indices.to_numpy()]
-        lengths = np.diff(self._bounds)[entries]
-        ids = self._ids[ranges(self._bounds[entries], lengths)]
+        entries, codes = self._entries(parts.dictionary), parts.indices.to_numpy()
+        starts = self._bounds[entries]
+        lengths = (self._bounds[entries + 1] - starts).take(codes)
+        ids = self._ids.take(ranges(starts.take(codes), lengths))
         return ids, offsets_of(lengths)[np.searchsorted(cuts, texts.offsets)]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = np.empty(0, np.uint32)
-        self._bounds = np.zeros(1, np.int64)
-
-    def _remember(self, words: pa.Array) -> None:
-        strings, ids = words.view(pa.large_string()).to_pylist(), []
-        for first in range(0, len(strings), _WORDS_PER_CALL):
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words is remembered, after adding those that were not."""
+        # Arrow builds its hash table from the second argument, so that is the shorter one.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        entries = np.full(len(words), -1)
+        entries[places[known]] = known
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._remember(Texts.of(words.take(new)))
+        return entries
+
+    def _keep_first(self, n_words: int) -> None:
+        """Forget the words that came last; frequent words are met early."""
+        self._words, self._bounds = self._words[:n_words], self._bounds[: n_words + 1]
+        self._ids = self._ids[: self._bounds[-1]]
+
+    def _remember(self, words: Texts) -> None:
+        # Each string costs the tokenizer extra, so words that it will part anyway stay joined.
+        is_break = ~_is_last_blank(words)[words.offsets]
+        calls = np.r_[0 : len(words) : _WORDS_PER_CALL, len(words)]
+        is_break[calls] = True
+        breaks = np.flatnonzero(is_break)
+        strings = Texts(words.data, words.offsets[breaks]).to_arrow().view(pa.large_string())
+        strings, ids = strings.to_pylist(), []
+        for first, last in pairwise(np.searchsorted(breaks, calls).tolist()):
             (encoded,) = self._tokenizer.encode_batch_fast(
-                [strings[first : first + _WORDS_PER_CALL]],
-                is_pretokenized=True,
-                add_special_tokens=False,
+                [strings[first:last]], is_pretokenized=True, add_special_tokens=False
             )
             ids += encoded.ids
         ids = np.array(ids, np.uint32)
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), Texts.of(words).offsets[1:])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
-        self._words = pa.concat_arrays([self._words, words])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets[1:])
+        self._words, self._bounds, self._ids = (
+            pa.concat_arrays([self._words, words.to_arrow()]),
+            np.concatenate([self._bounds, len(self._ids) + ends]),
+            np.concatenate([self._ids, ids]),
+        )
 
 
 def _safe_cuts(texts: Texts) -> np.ndarray:
     """Text bounds, the last blank before a word, and the end of a run of ASCII letters."""
+    is_cut, is_letter = _is_last_blank(texts), is_ascii_letter(texts.data)
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (texts.data[1:] < 128)
+    is_cut[texts.offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _is_last_blank(texts: Texts) -> np.ndarray:
+    """For each byte, and for the end: whether it is a blank that a word of its text follows."""
     data = texts.data
-    is_blank, is_letter = is_space(data), is_ascii_letter(data)
     # All white space beyond ASCII starts with one of these bytes.
     may_be_blank = (data <= ord(" ")) | (data == 0xC2) | (data - 0xE1 <= 0xE3 - 0xE1)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = is_blank[:-1] & ~may_be_blank[1:]
+    is_last = np.zeros(len(data) + 1, bool)
+    is_last[:-2] = is_space(data[:-1]) & ~may_be_blank[1:]
     # What follows the last byte of a text belongs to another one.
-    is_cut[texts.offsets[1:] - 1] = False
-    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
-    is_cut[texts.offsets] = True
-    return np.flatnonzero(is_cut)
+    is_last[texts.offsets[1:] - 1] = False
+    return is_last
