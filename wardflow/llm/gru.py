@@ -9,14 +9,12 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from wardflow.llm.batches import offsets_of
-from wardflow.llm.lasso import sigmoid
 
 # The unit that ends a document. As an input it starts the next one, and clears the state.
 END = 0
@@ -33,11 +31,13 @@ _SAFE_LOGIT = 70
 class _Step(NamedTuple):
     """What backpropagation needs to know about one step."""
 
+    restarted: np.ndarray
     before: np.ndarray
     update: np.ndarray
     reset: np.ndarray
-    recalled: np.ndarray
+    admitted: np.ndarray
     candidate: np.ndarray
+    change: np.ndarray
     after: np.ndarray
 
 
@@ -125,18 +125,21 @@ class Network(NamedTuple):
 
         to_gates = np.empty((3, *from_outputs.shape), from_outputs.dtype)
         backwards = np.ascontiguousarray(self.recurrent.transpose(0, 2, 1))
-        from_later = np.zeros_like(state)
+        to_state = np.zeros_like(state)
         for time, step in reversed(list(enumerate(steps))):
-            to_after = from_outputs[time] + from_later
-            to_mix = to_after * step.update
-            to_candidate = to_mix * (1 - step.candidate**2)
-            gates = to_gates[:, time]
-            gates[0] = to_mix * (step.candidate - step.before) * (1 - step.update)
-            gates[2] = to_candidate * step.reset
-            gates[1] = gates[2] * step.recalled * (1 - step.reset)
+            to_update, to_reset, to_recalled = gates = to_gates[:, time]
+            to_state += from_outputs[time]
+            to_mix = to_state * step.update
+            to_state -= to_mix
+            to_candidate = to_mix * (1 - step.candidate * step.candidate)
+            np.multiply(to_state, step.change, out=to_update)
+            np.multiply(to_candidate, step.reset, out=to_recalled)
+            np.multiply(to_candidate - to_recalled, step.admitted, out=to_reset)
             totals.recurrent[:] += step.before.T @ gates
-            from_later = to_after - to_mix + (gates @ backwards).sum(axis=0)
-            from_later[inputs[time] == END] = 0
+            for through_gate in gates @ backwards:
+                to_state += through_gate
+            to_state[step.restarted] = 0
+            # The candidate's input does not pass the reset gate.
             gates[2] = to_candidate
 
         order = np.argsort(inputs.ravel(), kind="stable")
@@ -150,46 +153,65 @@ class Network(NamedTuple):
         return np.zeros((lanes, self.inputs.shape[-1]), self.inputs.dtype)
 
     def _advance(self, inputs: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
+        # The two gates are sigmoids, taken as (1 + tanh(x / 2)) / 2 with the weights halved.
+        halves = np.array([0.5, 0.5, 1], self.inputs.dtype)[:, None, None]
+        by_unit, recurrent = halves * self.inputs, halves * self.recurrent
         for units in inputs:
+            (restarted,) = (units == END).nonzero()
             before = state.copy()
-            before[units == END] = 0
-            given, recalled = self.inputs.take(units, axis=1), before @ self.recurrent
-            update, reset = sigmoid(given[:2] + recalled[:2])
-            candidate = np.tanh(given[2] + reset * recalled[2])
-            state = before + update * (candidate - before)
-            yield _Step(before, update, reset, recalled[2], candidate, state)
+            before[restarted] = 0
+            given, recalled = by_unit.take(units, axis=1), before @ recurrent
+            gates, candidate, admitted = given[:2], given[2], recalled[2]
+            gates += recalled[:2]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            update, reset = gates
+            admitted *= reset
+            candidate += admitted
+            np.tanh(candidate, out=candidate)
+            change = candidate - before
+            change *= update
+            state = before + change
+            yield _Step(restarted, before, update, reset, admitted, candidate, change, state)
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, totals: Network | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray | None]:
         """Log probabilities of the targets. Given ``totals``, also the gradient at each state."""
-        flat_states = states.reshape(targets.size, -1)
-        classes, slots = np.divmod(targets.ravel(), self.slot_biases.shape[1])
-        softmax = partial(_softmax, with_gradient=totals is not None)
-        chances, errors = softmax(self.class_weights, self.class_biases, flat_states, classes)
-        to_states = np.empty_like(flat_states)
-        if totals:
-            totals.class_weights[:] = errors @ flat_states
-            totals.class_biases[:] = errors.sum(axis=1)
-            to_states = errors.T @ self.class_weights
-
-        # Sorted by class, the tokens of each class form one block.
-        order = np.argsort(classes, kind="stable")
-        members, slots = flat_states.take(order, axis=0), slots[order]
-        within, to_members = np.empty_like(chances), np.empty_like(members)
-        for number, (start, end) in enumerate(pairwise(offsets_of(np.bincount(classes)).tolist())):
-            own, weights = slice(start, end), self.slot_weights[number]
-            biases = self.slot_biases[number]
-            within[own], errors = softmax(weights, biases, members[own], slots[own])
-            if totals:
-                totals.slot_weights[number] = errors @ members[own]
-                totals.slot_biases[number] = errors.sum(axis=1)
-                np.matmul(errors.T, weights, out=to_members[own])
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        if totals:
-            to_states += to_members.take(places, axis=0)
-        return (chances + within[places]).reshape(targets.shape), to_states.reshape(states.shape)
+        # Sorted by unit, the tokens of each class form one block.
+        order = np.argsort(targets.ravel(), kind="stable")
+        places = np.empty(targets.shape, np.int64)
+        places.ravel()[order] = np.arange(len(order))
+        members = states.reshape(targets.size, -1).take(order, axis=0)
+        classes, slots = np.divmod(targets.take(order), self.slot_biases.shape[1])
+        blocks = [slice(*ends) for ends in pairwise(offsets_of(np.bincount(classes)).tolist())]
+
+        of_classes = self.class_weights @ members.T
+        of_classes += self.class_biases[:, None]
+        of_slots = np.empty((self.slot_biases.shape[1], len(members)), members.dtype)
+        for own, weights in zip(blocks, self.slot_weights):
+            np.matmul(weights, members[own].T, out=of_slots[:, own])
+        of_slots += self.slot_biases[: len(blocks)].T.repeat(np.bincount(classes), axis=1)
+        settings = {"may_overflow": self._may_overflow(), "to_gradient": totals is not None}
+        chances = _softmax(of_classes, classes, **settings) + _softmax(of_slots, slots, **settings)
+        if totals is None:
+            return chances[places], None
+
+        ones = np.ones(len(members), members.dtype)
+        totals.class_weights[:] = of_classes @ members
+        totals.class_biases[:] = of_classes @ ones
+        to_members = of_classes.T @ self.class_weights
+        for number, own in enumerate(blocks):
+            totals.slot_weights[number] = of_slots[:, own] @ members[own]
+            totals.slot_biases[number] = of_slots[:, own] @ ones[own]
+            to_members[own] += of_slots[:, own].T @ self.slot_weights[number]
+        return chances[places], to_members.take(places, axis=0)
+
+    def _may_overflow(self) -> bool:
+        """States lie between -1 and 1, so the weights alone tell whether ``exp`` is safe."""
+        layers = [(self.class_weights, self.class_biases), (self.slot_weights, self.slot_biases)]
+        return any((np.abs(w).sum(axis=-1) + np.abs(b)).max() > _SAFE_LOGIT for w, b in layers)
 
 
 def _windows(grid: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -201,24 +223,18 @@ def _windows(grid: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]
 
 
 def _softmax(
-    weights: np.ndarray,
-    biases: np.ndarray,
-    states: np.ndarray,
-    targets: np.ndarray,
-    with_gradient: bool,
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each state's target, and the gradient of the loss at the logits."""
-    logits = weights @ states.T
-    logits += biases[:, None]
-    # States lie between -1 and 1, so the weights alone tell whether ``exp`` could overflow.
-    if (np.abs(weights).sum(axis=1) + np.abs(biases)).max() > _SAFE_LOGIT:
+    logits: np.ndarray, targets: np.ndarray, may_overflow: bool, to_gradient: bool
+) -> np.ndarray:
+    """The log probability of each column's target.
+
+    The logits are used up; with ``to_gradient`` they become the gradient of the loss.
+    """
+    if may_overflow:
         logits -= logits.max(axis=0)
     chosen = targets.astype(np.int64) * len(targets) + np.arange(len(targets))
     picked = logits.take(chosen)
-    errors = np.exp(logits, out=logits)
-    sums = errors.sum(axis=0)
-    if not with_gradient:
-        return picked - np.log(sums), None
-    errors *= 1 / sums
-    errors.ravel()[chosen] -= 1
-    return picked - np.log(sums), errors
+    sums = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
+    if to_gradient:
+        logits *= 1 / sums
+        logits.ravel()[chosen] -= 1
+    return picked - np.log(sums)
