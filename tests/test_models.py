@@ -1,5 +1,6 @@
 """Learned models: held-out accuracy, no leakage, and a score for every row however odd."""
 
+import re
 from functools import partial
 from itertools import product
 
@@ -20,6 +21,7 @@ from tests.support.tables import (
     vitals_row,
     write_tables,
 )
+from tests.support.work import executed_plans, shuffles
 from wardflow.models.admission import admission_outcome_models
 from wardflow.models.classifier import RiskModel
 from wardflow.models.encoding import lay_out, plausible_sql, training_set
@@ -147,6 +149,14 @@ def test_the_sequence_model_reads_earlier_hours_of_every_channel_and_no_later_on
     assert [scores[n] != scores[0] for n in range(len(stays))] == [at == 2 for _, at in stays]
 
 
+def test_the_sequence_model_neither_shuffles_nor_stores_its_windows(spark, small_dir):
+    with executed_plans(spark) as plans:
+        deep_sequence_model(spark, small_dir, steps=1, channels=["heart_rate"])
+    shuffled = {name for names in shuffles(plans) for name in names}
+    assert "heart_rate" in shuffled and not shuffled & {"features", "heart_rate_back_1"}
+    assert not re.search(r"\) Scan .*\nOutput .*heart_rate_back_1", "".join(plans))
+
+
 def test_the_vitals_model_learns_from_rows_that_share_a_key(spark, tmp_path):
     rates = {0: (150.0, 160.0), 5: (70.0, 75.0)}
     rows = [vitals_row(1, hour, heart_rate=rate) for hour in rates for rate in rates[hour]]
