@@ -192,6 +192,14 @@ def test_models_fitted_together_equal_those_that_mllib_fits_alone(spark, sample_
             assert together.weights == pytest.approx(alone.coefficients.toArray(), abs=1e-3)
 
 
+def test_models_fitted_together_prepare_their_rows_once_for_all_passes(spark):
+    rows = spark.range(300).selectExpr("id", "60 + id % 50 AS heart_rate", "int(id % 7 = 0) AS y")
+    with executed_plans(spark) as plans:
+        fit_logistic_grid(rows, ["heart_rate"], "y", F.col("id") % 2, [{0}, {0, 1}])
+    passes = [plan for plan in plans if "task_sums" in plan]
+    assert len(passes) > 2 and not any("heart_rate" in plan for plan in passes)
+
+
 def test_comparison_follows_from_the_written_predictions(trained, sample_dir):
     result, out_dir = trained[model_comparison]
     report = pandas_of(result).set_index("model_name")
