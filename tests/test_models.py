@@ -174,6 +174,12 @@ def test_a_keyed_layout_does_not_follow_the_cores(spark, monkeypatch):
     assert layout(2) == layout(4)
 
 
+def test_a_layout_divides_a_partition_that_is_too_large_for_a_learner(spark):
+    laid_out = lay_out(spark.range(0, 600_000, 1, 1), 600_000)
+    sizes = [size for _, size in rows_of(laid_out.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 600_000 and max(sizes) < 50_000
+
+
 def test_unbounded_features_keep_their_order_however_large(spark):
     flows = frame(spark, VITALS, [{"oxygen_flow": f} for f in (-1, np.inf, 0, 100, 101, 1e308)])
     encoded = [row[0] for row in rows_of(flows.selectExpr(plausible_sql("oxygen_flow")))]
