@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plain_rules import broken_rules
 from tests.support.tables import frame, patient, stored_rows, valid_cohort, vitals_row, write_tables
+from tests.support.work import executed_plans, shuffles
 from wardflow.errors import WardflowError
 from wardflow.operators.changes import diff_versions
 from wardflow.plans.maintenance.cleaning import (
@@ -16,8 +17,9 @@ from wardflow.plans.maintenance.cleaning import (
     repair_oxygen_rows,
 )
 from wardflow.plans.maintenance.exchange import export_cohort_csv, import_cohort, reconcile
+from wardflow.plans.maintenance.filling import fill_hourly_series
 from wardflow.plans.quality.validation import validate
-from wardflow.schema import COHORT_TABLES, KEY, PATIENT, VITALS
+from wardflow.schema import COHORT_TABLES, HOUR, KEY, PATIENT, VITALS
 from wardflow.sources.tables import read_cohort
 from wardflow.sqltext import statement
 
@@ -125,3 +127,14 @@ def test_versions_are_compared_as_multisets(spark):
         (1, 3, "modified", 1, 1, ["spo2_pct", "nurse_alert"]),
         (1, 4, "added", 0, 1, []),
     ]
+
+
+def test_filling_shuffles_readings_once_and_takes_medians_in_stays_of_any_size(spark, tmp_path):
+    cohort = valid_cohort(patient(1, 3), patient(2, 3))
+    cohort[VITALS] = [vitals_row(1, 1, heart_rate=rate) for rate in (90.0, 60.0, 70.0, 80.0, 999.0)]
+    cohort[VITALS] += [vitals_row(2, 0, heart_rate=100 + n / 32) for n in range(3202)]
+    with executed_plans(spark) as plans:
+        filled = fill_hourly_series(spark, write_tables(tmp_path, cohort))
+        rates = rows_of(filled.select(PATIENT, HOUR, "heart_rate"))
+    assert sorted(rates) == [(n, t, rate) for n, rate in ((1, 70), (2, 150)) for t in range(3)]
+    assert sum(len(names) > 16 for names in shuffles(plans)) == 1

@@ -12,7 +12,7 @@ from wardflow.operators.hourly import keyed, per_patient, within_stay
 from wardflow.operators.ordering import lower_medians
 from wardflow.operators.reshape import stack
 from wardflow.operators.skew import salted_join
-from wardflow.runtime import concurrently, materialize, output_folder, stage, wide_rows
+from wardflow.runtime import concurrently, output_folder, stage, wide_rows
 from wardflow.schema import (
     HOUR,
     KEY,
@@ -31,6 +31,11 @@ COLUMNS = (*VITALS.values, *LABS.values)
 
 _RANGES = {**VALID_RANGES, "oxygen_flow": (0, float("inf")), "nurse_alert": (0, 1)}
 
+# Up to this many readings of one stay are put in order in memory.
+_MAX_STAY_READINGS = 2_000
+# So many readings are sorted in one task without spilling.
+_READINGS_PER_TASK = 300_000
+
 
 def fill_hourly_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write vitals and labs without gaps, and return them side by side with what was filled.
@@ -41,22 +46,20 @@ def fill_hourly_series(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = version_folder(spark, data_dir, output_folder(spark, out_dir, "filled"))
     with wide_rows(spark):
-        observed = materialize(_observed_hours(read_cohort(spark, data_dir)))
-    typical = dict(lower_medians(_by_value(observed), ["column_no"], "value").collect())
-
-    so_far = Window.partitionBy(PATIENT).orderBy(HOUR).rowsBetween(Window.unboundedPreceding, 0)
-    values = {
-        name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.lit(typical.get(number)))
-        for number, name in enumerate(COLUMNS)
-    }
-    values["nurse_alert"] = F.coalesce("nurse_alert", F.lit(0))
+        carried = stage(_carried_forward(_observed_hours(read_cohort(spark, data_dir))), "hours")
+    is_filled = {name: F.col(f"{name}_is_filled") for name in COLUMNS}
+    observed = {name: F.when(~is_filled[name], F.col(name)) for name in COLUMNS}
+    by_value = _by_value(carried.withColumns(observed))
+    typical = dict(lower_medians(by_value, ["column_no"], "value").collect())
+
+    values = {name: F.coalesce(name, F.lit(typical.get(i))) for i, name in enumerate(COLUMNS)}
+    values["nurse_alert"] = F.coalesce(observed["nurse_alert"], F.lit(0))
     level = values["oxygen_device"].cast("int")
     values["oxygen_device"] = device = F.element_at(F.expr(sql_array(OXYGEN_DEVICES)), level)
     values["oxygen_flow"] = F.when(device == "none", 0.0).otherwise(values["oxygen_flow"])
-    unobserved = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in COLUMNS)))
+    unobserved = F.array_compact(F.array(*(F.when(is_filled[name], name) for name in COLUMNS)))
     typed = (value.cast(PANEL.types[name]).alias(name) for name, value in values.items())
-    with wide_rows(spark):
-        filled = materialize(observed.select(*KEY, *typed, unobserved.alias("filled_columns")))
+    filled = carried.select(*KEY, *typed, unobserved.alias("filled_columns"))
     concurrently(
         spark,
         [
@@ -81,27 +84,41 @@ def _by_value(rows: DataFrame) -> DataFrame:
 def _observed_hours(cohort: Cohort) -> DataFrame:
     """Every hour that a stay should have, with each column's lower median or null.
 
-    Nearly all hours have readings that agree, and are settled by one aggregation. Only the others
-    are ranked, in a way that copes with any number of readings.
+    Readings are shuffled once, by patient, and the result is still partitioned that way. Crowded
+    stays are first reduced to their medians, in a way that copes with any number of readings.
     """
     readings = within_stay(keyed(stack([cohort.vitals, cohort.labs])))
     readings = readings.select(*KEY, *(_valid_number(name).alias(name) for name in COLUMNS))
-    differ = F.expr(" OR ".join(f"min({name}) < max({name})" for name in COLUMNS))
-    minima = (F.min(name).alias(name) for name in COLUMNS)
-    lowest = stage(readings.groupBy(*KEY).agg(differ.alias("differ"), *minima), "hours")
-
-    disputed = salted_join(readings, lowest.where("differ").select(*KEY), KEY, "left_semi")
-    medians = lower_medians(_by_value(disputed), [*KEY, "column_no"], "value").selectExpr(
+    counts = readings.groupBy(PATIENT).count()
+    crowded = stage(counts.where(F.col("count") > _MAX_STAY_READINGS).select(PATIENT), "crowded")
+    ordinary = salted_join(readings, crowded, [PATIENT], "left_anti")
+    piled_up = salted_join(readings, crowded, [PATIENT], "left_semi")
+    medians = lower_medians(_by_value(piled_up), [*KEY, "column_no"], "value").selectExpr(
         *KEY, *(f"if(column_no = {i}, value, NULL) AS {name}" for i, name in enumerate(COLUMNS))
     )
     last_hour = F.least(F.max("los_hours") - 1, F.lit(LAST_HOUR)).alias("last_hour")
     expected = per_patient(cohort.patients.where("los_hours > 0"), last_hour).select(
         PATIENT, F.explode(F.sequence(F.lit(0), "last_hour")).alias(HOUR), "last_hour"
     )
-    # A median is never below the minimum, so it prevails wherever there is one.
+
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (cohort.vitals.count() + cohort.labs.count()) // _READINGS_PER_TASK)
+    middles = (f"get(sort_array({name}), (size({name}) - 1) div 2) AS {name}" for name in COLUMNS)
     return (
-        stack([lowest, medians, expected])
+        stack([ordinary, medians, expected])
+        .repartition(tasks, PATIENT)
         .groupBy(*KEY)
-        .agg(*(F.max(name).alias(name) for name in (*COLUMNS, "last_hour")))
+        .agg(F.max("last_hour").alias("last_hour"), *(F.collect_list(c).alias(c) for c in COLUMNS))
         .where("last_hour IS NOT NULL")
+        .selectExpr(*KEY, *middles)
+    )
+
+
+def _carried_forward(observed: DataFrame) -> DataFrame:
+    """Each column's latest observed value in the stay, and whether this hour had none."""
+    so_far = Window.partitionBy(PATIENT).orderBy(HOUR).rowsBetween(Window.unboundedPreceding, 0)
+    return observed.select(
+        *KEY,
+        *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in COLUMNS),
+        *(F.isnull(name).alias(f"{name}_is_filled") for name in COLUMNS),
     )
