@@ -13,9 +13,11 @@ from tests.support.files import read_csv_parts, write_folder
 from tests.support.releases import PATHS, cohort_files, edited, to_csv, two_stays
 from tests.support.settings import session_settings
 from tests.support.tables import patient, valid_cohort, write_tables
+from tests.support.work import executed_plans, shuffles
 from wardflow.errors import MissingColumnsError, MissingInputError
 from wardflow.functions.csv_text import cells
 from wardflow.operators import panel as panel_operators
+from wardflow.operators.skew import ROWS_PER_TASK_SETTING
 from wardflow.plans.views.publish import build_ml_ready_view, build_views, hourly_panel
 from wardflow.schema import HOUR, KEY, LABEL, LABS, ML_READY, PANEL, PATIENT, PATIENTS, VITALS
 from wardflow.sources.csv_files import read_view
@@ -46,6 +48,20 @@ def test_both_views_share_one_order(spark, awkward_dir, as_on_a_cluster, tmp_pat
     assert read_csv_parts(tmp_path / ML_READY.name) == (ML_READY.columns, cut)
 
 
+def test_views_of_many_parts_are_ordered_without_shuffling_the_panel(spark, awkward_dir, tmp_path):
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "300"}), executed_plans(spark) as plans:
+        built = build_views(spark, awkward_dir, tmp_path)
+    shuffled = shuffles(plans)
+    assert shuffled and not any({"heart_rate", "lactate"} <= set(names) for names in shuffled)
+    assert len(list((tmp_path / PANEL.name).glob("part-*"))) > 3
+
+    assert built.columns == PANEL.columns
+    assert_same_rows(rows_of(built), rows_of(run_sql(awkward_dir, statement("hourly_panel"))))
+    _, panel = read_csv_parts(tmp_path / PANEL.name)
+    keys = [(int(row[0]), int(row[1])) for row in panel]
+    assert keys == sorted(rows_of(built.select(*KEY)))
+
+
 def test_a_rerun_replaces_the_views(spark, small_dir, tmp_path):
     build_views(spark, small_dir, tmp_path)
     build_views(spark, small_dir, tmp_path, max_patients=0)

@@ -13,6 +13,7 @@ from wardflow.operators.hourly import shared_hours
 from wardflow.operators.ordering import running_totals
 from wardflow.operators.pruning import near_patients
 from wardflow.operators.skew import KeySample, salted_join
+from wardflow.operators.slices import SLICE, sliced_cohort
 from wardflow.schema import KEY, LABEL, LABS, ML_READY, PANEL, PATIENT, PATIENTS, VITALS
 from wardflow.sources.tables import Cohort
 
@@ -25,6 +26,7 @@ def join_panel(
     scope: Sequence[str] = (),
     known_only: bool = False,
     labs_sample: KeySample | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Pair vitals with labs by patient and hour, attach the patient's record and label the hour.
 
@@ -32,17 +34,24 @@ def join_panel(
     an unknown patient stay with null attributes, unless ``known_only``. NaN becomes null. Extra
     columns pass through, and get ``_x`` or ``_y`` where the other side has the same name.
     ``scope`` names further key columns that keep independent cohorts apart. One sample of each
-    series finds the hot keys of both joins; a job with many batches can pass that of labs.
+    series finds the hot keys of both joins; a job with many batches can pass that of labs. Tables
+    that are already dealt out evenly by ``scope`` are joined ``in_place``.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str], how: str, *samples) -> DataFrame:
+        if in_place:
+            return left.join(right.hint("merge"), keys, how)
+        return salted_join(left, right, keys, how, *samples)
+
     patients, vitals, labs = map(without_nan, cohort)
     hour, stay = [*scope, *KEY], [*scope, PATIENT]
     samples = [KeySample(vitals, hour), labs_sample or KeySample(labs, hour)]
     vitals, labs = _told_apart(vitals, labs, hour, VITALS.columns, LABS.columns)
-    series = salted_join(vitals, labs, hour, "inner", samples[:1], samples[1])
+    series = join(vitals, labs, hour, "inner", samples[:1], samples[1])
     series, patients = _told_apart(
         series, patients, stay, VITALS.columns + LABS.columns, PATIENTS.columns
     )
-    panel = salted_join(series, patients, stay, "inner" if known_only else "left", samples)
+    panel = join(series, patients, stay, "inner" if known_only else "left", samples)
     return panel.withColumn(LABEL, recorded_label())
 
 
@@ -102,6 +111,19 @@ def in_panel_order(panel: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return marked.orderBy(*scope, *PANEL.columns, "_origin").drop("_origin")
 
 
+def ordered_panel(cohort: Cohort, known_only: bool = False) -> DataFrame:
+    """The rows of :func:`join_panel` in the order of :func:`in_panel_order`.
+
+    The tables are joined and sorted within ranges of the key, so the wide panel is not shuffled.
+    Where they cannot be cut that way, the joins are salted and the whole panel is sorted.
+    """
+    sliced = sliced_cohort(cohort)
+    if sliced is None:
+        return in_panel_order(join_panel(cohort, known_only=known_only))
+    panel = join_panel(sliced, [SLICE], known_only, in_place=True)
+    return panel.drop(SLICE).sortWithinPartitions(*PANEL.columns)
+
+
 def first_patients(cohort: Cohort, limit: int) -> Cohort:
     """Keep the ids up to that of the ``limit``-th patients row, by rising id with nulls last.
 

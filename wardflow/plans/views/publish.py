@@ -7,11 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.panel import first_patients, in_panel_order, join_panel, ml_ready
+from wardflow.operators.panel import (
+    first_patients,
+    in_panel_order,
+    join_panel,
+    ml_ready,
+    ordered_panel,
+)
 from wardflow.runtime import concurrently, materialize, output_folder, wide_rows
 from wardflow.schema import FEATURES, LABEL, ML_READY, PANEL
 from wardflow.sources.csv_files import read_view, write_csv
-from wardflow.sources.tables import read_cohort
+from wardflow.sources.tables import Cohort, read_cohort
 
 
 def hourly_panel(spark: SparkSession, data_dir: str, max_patients: int | None = None) -> DataFrame:
@@ -20,13 +26,15 @@ def hourly_panel(spark: SparkSession, data_dir: str, max_patients: int | None =
     The panel is returned unsorted and nothing is written. ``max_patients`` keeps the patients in
     that many rows of the patients table, by rising id; a negative number drops rows from the end.
     """
+    return join_panel(_cohort(spark, data_dir, max_patients), known_only=max_patients is not None)
+
+
+def _cohort(spark: SparkSession, data_dir: str, max_patients: int | None = None) -> Cohort:
     cohort = read_cohort(spark, data_dir, keep_extras=True)
-    if max_patients is None:
-        return join_panel(cohort)
-    return join_panel(first_patients(cohort, max_patients), known_only=True)
+    return cohort if max_patients is None else first_patients(cohort, max_patients)
 
 
-def write_views(panel: DataFrame, out_dir: str) -> DataFrame:
+def write_views(panel: DataFrame, out_dir: str, is_ordered: bool = False) -> DataFrame:
     """Write ``hourly_panel`` and ``ml_ready`` below ``out_dir``, and return the ordered panel.
 
     The panel is joined and sorted once, and both views are cut from that copy, so line n of one
@@ -34,7 +42,7 @@ def write_views(panel: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = panel.sparkSession
     with wide_rows(spark):
-        ordered = materialize(in_panel_order(panel))
+        ordered = materialize(panel if is_ordered else in_panel_order(panel))
     views = {PANEL.name: ordered, ML_READY.name: ml_ready(ordered)}
     concurrently(
         spark, [partial(write_csv, rows, f"{out_dir}/{name}") for name, rows in views.items()]
@@ -49,8 +57,9 @@ def build_views(
 
     Nothing is validated or cleaned. A rerun replaces the earlier views.
     """
-    panel = hourly_panel(spark, data_dir, max_patients)
-    return write_views(panel, output_folder(spark, out_dir, "views"))
+    cohort = _cohort(spark, data_dir, max_patients)
+    panel = ordered_panel(cohort, known_only=max_patients is not None)
+    return write_views(panel, output_folder(spark, out_dir, "views"), is_ordered=True)
 
 
 def build_views_first_patients(
@@ -66,7 +75,7 @@ def build_ml_ready_view(
     """Publish only the training table, and return it as its users will load it from CSV."""
     path = f"{output_folder(spark, out_dir, 'views')}/{ML_READY.name}"
     with wide_rows(spark):
-        write_csv(ml_ready(in_panel_order(hourly_panel(spark, data_dir))), path)
+        write_csv(ml_ready(ordered_panel(_cohort(spark, data_dir))), path)
     return read_view(spark, path, ML_READY)
 
 
