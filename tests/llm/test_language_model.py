@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpora import documents, lower_words, prose, read_rows
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.settings import LARGE_CLUSTER, session_settings
+from tests.support.work import executed_plans, shuffles
 from wardflow.llm.gru import END, UNIT_TYPE, Network
 from wardflow.llm.jobs import language_model_report
 from wardflow.llm.language_model import fit_language_model
@@ -117,3 +118,9 @@ def test_a_word_that_only_the_scored_texts_overuse_is_spread_over_tasks(spark):
         scored = model.score(docs)
         assert "_row_salt" in scored._jdf.queryExecution().optimizedPlan().toString()
         assert rows_of(scored.select("n_tokens", "n_known")) == [(102, 51)] * 600
+
+
+def test_a_small_corpus_is_dealt_out_once_for_all_passes(spark, small_dir):
+    with executed_plans(spark) as plans:
+        language_model_report(spark, small_dir).collect()
+    assert sum("text" in names for names in shuffles(plans)) == 1

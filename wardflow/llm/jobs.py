@@ -12,6 +12,7 @@ from wardflow.llm.packing import cut_pieces, pack_pieces
 from wardflow.llm.repeats import remove_repeats
 from wardflow.llm.repetition import apply_repetition_rules
 from wardflow.llm.rule_ensemble import fit_rule_ensemble
+from wardflow.llm.scratch import checkpointed
 from wardflow.llm.sharding import assign_shards
 from wardflow.llm.simhash import near_duplicate_groups
 from wardflow.llm.toxicity import ToxicityModel, fit_toxicity_model
@@ -90,7 +91,7 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under word counts alone and under the recurrent model."""
-    docs = _texts(spark, data_dir)
+    docs = _texts(spark, data_dir, dealt_once=True)
     model = fit_language_model(docs.where(~in_fold(**LANGUAGE_HOLDOUT)))
     return model.score(docs).select(
         "doc_id",
@@ -122,8 +123,12 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*sorted(judged.columns, key=lambda name: name.endswith("_share")))
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_documents(spark, data_dir)).select("doc_id", "text")
+def _texts(spark: SparkSession, data_dir: str, dealt_once: bool = False) -> DataFrame:
+    """The texts on all cores. A small corpus is dealt out for every pass, unless ``dealt_once``."""
+    docs = read_documents(spark, data_dir)
+    dealt = use_all_cores(docs)
+    texts = dealt.select("doc_id", "text")
+    return checkpointed(texts) if dealt_once and dealt is not docs else texts
 
 
 def _held_out(holdout: dict[str, int]) -> Column:
