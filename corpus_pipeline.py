@@ -31,8 +31,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long passages that still occur twice, and drop documents that had no more."""
-    return strip_repeats(docs, jobs.MIN_REPEAT_BYTES)
+    """Cut out the long passages that still occur twice, and drop documents that had no more.
+
+    A passage is long by its bytes or by its words, so one of short words does not slip through.
+    """
+    return strip_repeats(docs, jobs.MIN_REPEAT_BYTES, min_words=jobs.MIN_REPEAT_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

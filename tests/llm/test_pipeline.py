@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, documents, prose, read_rows
-from tests.llm.test_repeats import plain_removal
+from tests.llm.test_repeats import plain_stripping
 from tests.llm.test_simhash import close_pairs, plain_simhash
 from tests.support.compare import rows_of
 from wardflow.functions.values import sql_name
@@ -35,8 +35,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, small_dir, t
 
     assert Counter(distinct) <= Counter(clean) <= Counter(read_rows(corpus))
     assert close_pairs([plain_simhash(text) for _, text in distinct], 2) == []
-    left = [(i, kept) for i, _, spans, kept in plain_removal(distinct, 400) if kept or not spans]
-    expected = Counter((i, kept.decode(errors="ignore")) for i, kept in left)
+    expected = Counter(plain_stripping(distinct, 400, 50))
     assert Counter((i, text or "") for i, text in stripped) == expected
     assert Counter(mixed) <= Counter(stripped * 2)
     assert Counter(p.doc_id for p in pieces if p.start == 0) == Counter(i for i, _ in mixed)
@@ -44,6 +43,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, small_dir, t
         assert 200 > len(clean) > len(distinct) > 150 and len(mixed) > len(stripped)
 
 
+def test_a_shared_passage_of_many_short_words_is_cut(spark, small_dir):
+    passage, own = " ".join(f"w{number}" for number in range(55)), prose(0, 80)
+    assert len(passage) < 400
+    docs = documents(spark, [(1, f"One {passage} two"), (2, f"Three {passage} four"), (3, own)])
+    result = corpus_pipeline.cut_repeated_passages(spark, docs, small_dir).select("doc_id", "text")
+    assert sorted(rows_of(result)) == [(1, "One  two"), (2, "Three  four"), (3, own)]
+
+
 def test_stages_pass_on_extra_columns_whatever_their_names(spark, small_dir):
     docs = with_clashing_columns(spark)
     *filters, (_, pack) = corpus_pipeline.STAGES

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from tests.llm.corpora import documents, prose, read_rows
 from tests.support.compare import assert_same_rows, rows_of
 from wardflow.llm.batches import CHUNK_BYTES
 from wardflow.llm.jobs import repeated_passage_report
-from wardflow.llm.repeats import remove_repeats, strip_repeats
+from wardflow.llm.repeats import WORD_CODE_BYTES, remove_repeats, strip_repeats
 from wardflow.llm.suffix_sort import SuffixSorter
 
 
@@ -28,6 +29,22 @@ def plain_removal(rows, size):
         yield doc_id, text, spans.tolist(), np.frombuffer(text, np.uint8)[~is_removed].tobytes()
 
 
+def plain_stripping(rows, size, n_words):
+    """The id and text of the rows that are left, from a count of every window of either kind."""
+    words = [list(re.finditer(rb"[^ \t-\r]+", (text or "").encode())) for _, text in rows]
+    spelled = [tuple(word[0] for word in own) for own in words]
+    runs = [[hash(own[i : i + n_words]) for i in range(len(own) - n_words + 1)] for own in spelled]
+    counts = Counter(run for own in runs for run in own)
+    for (doc_id, text, spans, _), own, own_runs in zip(plain_removal(rows, size), words, runs):
+        firsts = (i for i, run in enumerate(own_runs) if counts[run] > 1)
+        spans += [(own[i].start(), own[i + n_words - 1].end()) for i in firsts]
+        is_kept = np.ones(len(text), bool)
+        for start, end in spans:
+            is_kept[start:end] = False
+        if is_kept.any() or not spans:
+            yield doc_id, np.frombuffer(text, np.uint8)[is_kept].tobytes().decode(errors="ignore")
+
+
 def assert_removes_as_plainly(spark, rows, size, **options):
     result = remove_repeats(documents(spark, rows), size, **options)
     expected = [(doc_id, spans, kept) for doc_id, _, spans, kept in plain_removal(rows, size)]
@@ -93,3 +110,25 @@ def test_stripping_leaves_whole_characters_and_drops_emptied_documents(spark):
     rows = [(1, f"A{shared}é one"), (2, f"B{shared}è two"), (3, shared), (4, None), (5, "")]
     result = strip_repeats(documents(spark, rows)).select("doc_id", "text", "n_chars")
     assert_same_rows(rows_of(result), [(1, "A one", 5), (2, "B two", 5), (4, None, 0), (5, "", 0)])
+
+
+def test_stripping_by_words_and_bytes_equals_a_count_of_all_windows(spark):
+    a, b, c = ([f"{letter}{number}" for number in range(60)] for letter in "abé")
+    unbroken, long = prose(2, 100).replace(" ", "_"), prose(3, 99_000)
+    border = CHUNK_BYTES // WORD_CODE_BYTES
+    rows = [
+        *((1, " ".join([mark, *a[:50], mark])) for mark in "#%"),
+        *((2, " ".join([mark, *b[:49], mark])) for mark in "#%"),
+        (None, " ".join([*c, unbroken, "one"])),
+        (None, "\n\t".join([*c, f"{unbroken}s", "two"])),
+        (3, " ".join(c)),
+        (4, "x " * 50),
+        (5, "y " * 51),
+        (6, long),
+        (7, "  ".join(["start", *long.split()[border - 25 : border + 25]])),
+        *((8, text) for text in (None, "", " ")),
+    ]
+    result = strip_repeats(documents(spark, rows), min_words=50).select("doc_id", "text")
+    found = Counter((doc_id, text or "") for doc_id, text in rows_of(result))
+    assert found == Counter(plain_stripping(rows, 400, 50))
+    assert found[1, "#  #"] == found[rows[2]] == 1

@@ -21,6 +21,7 @@ from wardflow.runtime import use_all_cores
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 50
 SHARDS = 24
 SCORE_THRESHOLD = 0.3
 SEQUENCE_TOKENS = 2048

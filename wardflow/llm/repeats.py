@@ -12,6 +12,9 @@ from the first of them to ``min_bytes`` after the last.
 4. A bucket that is too large for a task is divided by the same steps with a longer gram. The last
    gram is ``min_bytes`` long, so no line, however common, leaves a large bucket.
 
+Repeated runs of words are found by the same steps, on texts in which every word is replaced by a
+code of fixed length.
+
 A null text is an empty one, and long texts are scanned in overlapping segments. Ids may be null or
 repeated; every row counts as a document. An empty table gives no rows. Extra columns pass through,
 unless an output has their name.
@@ -19,8 +22,10 @@ unless an output has their name.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import CHUNK_BYTES, RollingHash, Texts, ranges
-from wardflow.llm.corpus import content_key, text_bytes
+from wardflow.llm.corpus import WORD_PATTERN, content_key, text_bytes
 from wardflow.llm.scratch import checkpointed, staged
 from wardflow.llm.suffix_sort import SuffixSorter
 from wardflow.operators.skew import salted_join
@@ -37,6 +42,9 @@ from wardflow.operators.skew import salted_join
 # The grams by which buckets are formed and then divided, as shares of ``min_bytes``.
 GRAM_SHARES = (0.25, 0.92, 1.0)
 
+# A word's code is a hash. A clash matters only where the rest of a whole run agrees as well.
+WORD_CODE_BYTES = 6
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 21) -> DataFrame:
     """Add ``removed_spans`` and ``kept_bytes``, the UTF-8 text without those spans, to every row.
@@ -56,14 +64,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 <
     )
 
 
-def strip_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 21) -> DataFrame:
+def strip_repeats(
+    docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 21, min_words: int | None = None
+) -> DataFrame:
     """The documents with the spans of :func:`remove_repeats` cut out of ``text``.
 
+    With ``min_words``, every run of that many words that occurs twice goes too, however few bytes
+    it has and whatever white space parts its words. Both kinds are judged on the input.
+
     A character that a span cuts through goes with it, and a document of which nothing is left is
     dropped. Rows without spans are unchanged; in the others ``n_chars``, if present, is updated.
     """
-    marked = _with_spans(docs, min_bytes, block_bytes)
-    is_cut = F.size("spans") > 0
+    marked = _with_spans(docs, min_bytes, block_bytes, min_words)
+    is_cut = F.size("spans") + F.size("code_spans") > 0
     # As a generator, the filter on the new text cannot make Spark compute that text twice.
     kept = F.array(_outside_spans(whole_characters=True).cast("string"))
     marked = marked.withColumn("kept", F.explode(F.filter(kept, lambda t: ~is_cut | (t != ""))))
@@ -74,12 +87,52 @@ def strip_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 <<
     return marked.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
-    """Each input ``row`` as a struct, with its merged ``spans``."""
+def _with_spans(
+    docs: DataFrame, min_bytes: int, block_bytes: int, min_words: int | None = None
+) -> DataFrame:
+    """Each input ``row`` as a struct, with ``spans`` of text and ``code_spans`` of word codes."""
     if min_bytes < 1 or block_bytes < 1:
         raise ValueError("min_bytes and block_bytes must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     key = content_key("text").alias("key")
     texts = docs.select(key, text_bytes().alias("bytes"), F.lit(1).cast("long").alias("copies"))
+    spans = _merged_spans(texts, min_bytes, block_bytes)
+    if min_words is None:
+        spans = spans.withColumn("code_spans", F.slice("spans", 1, 0))
+    else:
+        codes = texts.mapInArrow(_code_words, texts.schema)
+        code_spans = _merged_spans(codes, min_words * WORD_CODE_BYTES, block_bytes)
+        spans = spans.join(code_spans.withColumnRenamed("spans", "code_spans"), "key", "full")
+        spans = staged(spans, "spans")
+    marked = docs.select(key, F.struct("*").alias("row")).join(spans, "key", "left")
+    return marked.select(
+        "row", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "code_spans"))
+    )
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first_row = 0
+        for texts in Texts.of(batch["bytes"]).chunks():
+            words, bounds = texts.words()
+            hashes = RollingHash(words.data).spans(words.offsets[:-1], words.offsets[1:])
+            codes = hashes.view(np.uint8).reshape(-1, 8)[:, :WORD_CODE_BYTES].ravel()
+            coded = Texts(codes, bounds * WORD_CODE_BYTES).to_arrow().cast(pa.binary())
+            rows = batch.slice(first_row, len(texts))
+            yield pa.record_batch({"key": rows["key"], "bytes": coded, "copies": rows["copies"]})
+            first_row += len(texts)
+
+
+def _word_spans(text: bytes, code_spans: list[dict[str, int]]) -> list[tuple[int, int]]:
+    """Where in ``text`` the words lie whose codes are wholly inside each of the spans."""
+    words = list(re.finditer(WORD_PATTERN.encode(), text)) if code_spans else []
+    runs = ((-(-s["start"] // WORD_CODE_BYTES), s["end"] // WORD_CODE_BYTES) for s in code_spans)
+    return [(words[first].start(), words[end - 1].end()) for first, end in runs if first < end]
+
+
+def _merged_spans(texts: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
+    """The ``key`` of each text that holds repeats, with their merged ``spans``."""
     grams = sorted({max(1, round(share * min_bytes)) for share in GRAM_SHARES})
     found = _repeated_spans(texts, min_bytes, grams, block_bytes)
 
@@ -97,9 +150,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("parts"))
         .select("key", merged.alias("spans"))
     )
-    rows = docs.select(key, F.struct("*").alias("row"))
-    marked = rows.join(staged(spans, "spans"), "key", "left")
-    return marked.select("row", F.coalesce("spans", F.array()).alias("spans"))
+    return staged(spans, "spans")
 
 
 def _repeated_spans(
@@ -257,18 +308,19 @@ def _sort_block(passages: pa.Table, min_bytes: int) -> pa.Table:
 
 
 def _outside_spans(whole_characters: bool) -> Column:
-    """The bytes of ``row.text`` that lie outside ``spans``."""
+    """The bytes of ``row.text`` that lie outside ``spans`` and the words of ``code_spans``."""
 
-    def keep(text: bytes, spans: list[dict[str, int]]) -> bytes:
-        starts = [0, *(span["end"] for span in spans)]
-        ends = [*(span["start"] for span in spans), len(text)]
+    def keep(text: bytes, spans: list[dict[str, int]], code_spans: list[dict[str, int]]) -> bytes:
+        cuts = sorted([(s["start"], s["end"]) for s in spans] + _word_spans(text, code_spans))
+        starts = accumulate((end for _, end in cuts), max, initial=0)
+        ends = [*(start for start, _ in cuts), len(text)]
         pieces = (text[start:end] for start, end in zip(starts, ends))
-        if whole_characters and spans:
+        if whole_characters and cuts:
             pieces = (piece.decode(errors="ignore").encode() for piece in pieces)
         return b"".join(pieces)
 
-    def keep_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = [keep(text.as_py(), own.as_py()) for text, own in zip(texts, spans)]
+    def keep_all(texts: pa.Array, spans: pa.Array, code_spans: pa.Array) -> pa.Array:
+        kept = [keep(*(value.as_py() for value in row)) for row in zip(texts, spans, code_spans)]
         return pa.array(kept, pa.binary())
 
-    return F.arrow_udf(keep_all, "binary")(text_bytes("row.text"), F.col("spans"))
+    return F.arrow_udf(keep_all, "binary")(text_bytes("row.text"), "spans", "code_spans")
