@@ -24,7 +24,7 @@ from tests.support.tables import (
 from tests.support.work import executed_plans, shuffles
 from wardflow.models.admission import admission_outcome_models
 from wardflow.models.classifier import RiskModel
-from wardflow.models.encoding import lay_out, plausible_sql, training_set
+from wardflow.models.encoding import fit_encodings, lay_out, plausible_sql, training_set
 from wardflow.models.explanation import feature_importance, prediction_attributions
 from wardflow.models.logistic import fit_logistic_grid
 from wardflow.models.risk import (
@@ -186,6 +186,22 @@ def test_unbounded_features_keep_their_order_however_large(spark):
     assert encoded[:2] == [None, None] and encoded[2:] == sorted(set(encoded[2:]))
 
 
+def test_wide_rows_get_the_same_encoding_without_a_row_for_each_value(spark):
+    columns = {f"x{i}": f"if(id % {i + 2} = 0, NULL, sin(id) * {i} + 3)" for i in range(40)}
+    columns |= {"heart_rate": "71.3D", "lactate": "double('NaN')"}
+    named = (f"{sql} AS {name}" for name, sql in columns.items())
+    rows = spark.range(0, 900, 1, 3).selectExpr("id", "int(id % 7 = 0) AS y", *named)
+    part, names = F.expr("nullif(id % 4, 3)"), list(columns)
+    fit = partial(fit_encodings, rows, label="y", part=part, subsets=[{0}, {1, 2}])
+    with executed_plans(spark) as plans:
+        encodings = fit(names)
+    assert plans and "posexplode" not in "".join(plans)
+    for wide, first, second in zip(encodings, fit(names[:21]), fit(names[21:])):
+        assert (wide.size, wide.positives) == (first.size, first.positives)
+        expected = [(each.mean, each.scale) for each in first.inputs + second.inputs]
+        np.testing.assert_allclose([(x.mean, x.scale) for x in wide.inputs], expected, 1e-10)
+
+
 def test_models_fitted_together_equal_those_that_mllib_fits_alone(spark, sample_dir):
     study, part = load_study(spark, sample_dir), F.col(PATIENT) % 3
     subsets, penalties = [{0, 1}, {2}], [0.01, 1.0]
