@@ -36,8 +36,9 @@ def plain_stripping(rows, size, n_words):
     runs = [[hash(own[i : i + n_words]) for i in range(len(own) - n_words + 1)] for own in spelled]
     counts = Counter(run for own in runs for run in own)
     for (doc_id, text, spans, _), own, own_runs in zip(plain_removal(rows, size), words, runs):
-        firsts = (i for i, run in enumerate(own_runs) if counts[run] > 1)
+        firsts = {i for i, run in enumerate(own_runs) if counts[run] > 1}
         spans += [(own[i].start(), own[i + n_words - 1].end()) for i in firsts]
+        spans += [(own[i - 1].end(), own[i].start()) for i in firsts if i - n_words in firsts]
         is_kept = np.ones(len(text), bool)
         for start, end in spans:
             is_kept[start:end] = False

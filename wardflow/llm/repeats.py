@@ -70,7 +70,8 @@ def strip_repeats(
     """The documents with the spans of :func:`remove_repeats` cut out of ``text``.
 
     With ``min_words``, every run of that many words that occurs twice goes too, however few bytes
-    it has and whatever white space parts its words. Both kinds are judged on the input.
+    it has and whatever white space parts its words. Runs that follow one another go as one, with
+    the white space between them. Both kinds of repeat are judged on the input.
 
     A character that a span cuts through goes with it, and a document of which nothing is left is
     dropped. Rows without spans are unchanged; in the others ``n_chars``, if present, is updated.
