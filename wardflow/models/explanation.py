@@ -20,17 +20,15 @@ from wardflow.schema import CATEGORIES, FEATURES, KEY, LABEL
 _IMPORTANCES = "model_name string, feature string, importance double, importance_rank int"
 
 
-def _term_deviations(rows: DataFrame, training: TrainingSet) -> dict[str, float]:
+def _term_deviations(training: TrainingSet) -> dict[str, float]:
     model = fit_logistic(training)
-    terms = rows.selectExpr(*(f"{model.term_sql(name)} AS {name}" for name in FEATURES))
-    spread = terms.unpivot([], None, "feature", "term").groupBy("feature").agg(F.stddev_pop("term"))
-    return dict.fromkeys(FEATURES, 0.0) | dict(spread.collect())
+    return {name: model.term_deviation(name) for name in FEATURES}
 
 
 def _impurity_reductions(training: TrainingSet) -> dict[str, float]:
     reductions = dict.fromkeys(FEATURES, 0.0)
     if training.examples is not None:
-        shares = random_forest().fit(training.examples).featureImportances.toArray().tolist()
+        shares = training.fit(random_forest()).featureImportances.toArray().tolist()
         for each, share in zip(training.encoding.inputs, shares):
             reductions[each.feature] += share
     return reductions
@@ -54,7 +52,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = rows.where(F.col(name).isin(*allowed))
     training = training_set(rows, FEATURES, LABEL, KEY)
     measures = {
-        "logistic": partial(_term_deviations, rows, training),
+        "logistic": partial(_term_deviations, training),
         "random_forest": partial(_impurity_reductions, training),
     }
     weights = concurrently(spark, measures.values())
