@@ -7,11 +7,12 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, prose, read_rows
+from tests.llm.corpora import documents, prose, read_rows, words_of, write_folder
 from tests.support.compare import assert_same_rows, rows_of
 from wardflow.llm.batches import CHUNK_BYTES
 from wardflow.llm.jobs import repeated_passage_report
 from wardflow.llm.repeats import WORD_CODE_BYTES, remove_repeats, strip_repeats
+from wardflow.llm.scratch import staged
 from wardflow.llm.suffix_sort import SuffixSorter
 
 
@@ -29,6 +30,19 @@ def plain_removal(rows, size):
         yield doc_id, text, spans.tolist(), np.frombuffer(text, np.uint8)[~is_removed].tobytes()
 
 
+def plain_word_spans(rows, n_words):
+    """Each row's spans of words that lie in repeated runs, from a count of every run."""
+    words = [tuple(words_of(text)) for _, text in rows]
+    runs = [[hash(own[i : i + n_words]) for i in range(len(own) - n_words + 1)] for own in words]
+    counts = Counter(run for own in runs for run in own)
+    for own, own_runs in zip(words, runs):
+        is_marked = np.zeros(len(own), bool)
+        for start, run in enumerate(own_runs):
+            if counts[run] > 1:
+                is_marked[start : start + n_words] = True
+        yield np.flatnonzero(np.diff(is_marked, prepend=0, append=0)).reshape(-1, 2).tolist()
+
+
 def plain_stripping(rows, size, n_words):
     """The id and text of the rows that are left, from a count of every window of either kind."""
     words = [list(re.finditer(rb"[^ \t-\r]+", (text or "").encode())) for _, text in rows]
@@ -72,13 +86,43 @@ def test_suffix_order_and_ties_equal_a_plain_sort(parts, depth):
 
 
 def test_report_equals_a_count_of_all_windows(spark, corpus):
+    rows = read_rows(corpus)
+    n_repeated = [sum(end - start for start, end in own) for own in plain_word_spans(rows, 50)]
     expected = [
-        (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, spans, kept in plain_removal(read_rows(corpus), 400)
+        (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n)
+        for (doc_id, text, spans, kept), n in zip(plain_removal(rows, 400), n_repeated)
     ]
     assert_same_rows(rows_of(repeated_passage_report(spark, corpus)), expected)
 
 
+def test_report_counts_shared_runs_of_words_that_are_too_short_to_remove(spark, tmp_path):
+    a, b = ([f"{letter}{number}" for number in range(55)] for letter in "ab")
+    rows = [
+        (1, " ".join(["one", *a, "end"])),
+        (2, "\n".join(["two", *a])),
+        (3, " ".join([*a[:50], "and", *a[5:]])),
+        *((4, " ".join([mark, *b[:49], mark])) for mark in "#%"),
+        (5, prose("alone", 200)),
+    ]
+    report = repeated_passage_report(spark, write_folder(tmp_path, rows))
+    assert_same_rows(
+        rows_of(report.select("doc_id", "n_removed", "n_repeated_words")),
+        [(1, 0, 55), (2, 0, 55), (3, 0, 100), (4, 0, 0), (4, 0, 0), (5, 0, 0)],
+    )
+
+
+def test_crowded_buckets_of_words_are_divided_without_changing_the_marks(spark):
+    draw, common = random.Random(0), words_of(prose("common", 70))
+    rows = [
+        (i, " ".join([prose(i, 15), *common[draw.randrange(5) : draw.randrange(60, 70)], str(i)]))
+        for i in range(60)
+    ]
+    rows += [(100 + i, " ".join(draw.choices("ab", [30, 1], k=200))) for i in range(10)]
+    result = remove_repeats(documents(spark, rows), 5000, block_bytes=3000, mark_words=62)
+    expected = [(doc_id, spans) for (doc_id, _), spans in zip(rows, plain_word_spans(rows, 62))]
+    assert_same_rows(rows_of(result.select("doc_id", "repeated_word_spans")), expected)
+
+
 def test_lengths_at_the_limit_and_matches_at_borders(spark):
     a, b, c, long = (prose(seed, n).replace("é", "e") for seed, n in enumerate([90] * 3 + [99_000]))
     rows = [
@@ -105,6 +149,18 @@ def test_crowded_buckets_are_divided_without_changing_the_result(spark):
     assert_removes_as_plainly(spark, rows, 100, block_bytes=3000)
 
 
+def test_fetching_passages_shuffles_the_texts_once(spark, as_on_a_cluster, monkeypatch, capsys):
+    def explain_and_stage(rows, name):
+        if name == "passages":
+            rows.explain()
+        return staged(rows, name)
+
+    monkeypatch.setattr("wardflow.llm.repeats.staged", explain_and_stage)
+    remove_repeats(documents(spark, [(1, prose(1, 100)), (2, prose(1, 100))]))
+    # The other two group the wanted places, which hold no text.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
 def test_stripping_leaves_whole_characters_and_drops_emptied_documents(spark):
     shared = prose(1, 100)
     # "é" and "è" begin with the same byte, which is therefore part of the repeat.

@@ -41,14 +41,23 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is repeated in the corpus, and a digest of what is left."""
+    """How much of each document is repeated in the corpus, and a digest of what is left.
+
+    Removal goes by bytes alone. ``n_repeated_words`` counts the words in long repeated runs of
+    words, removed or not, so a shared passage of short words shows as well.
+    """
+    docs = remove_repeats(_texts(spark, data_dir), MIN_REPEAT_BYTES, mark_words=MIN_REPEAT_WORDS)
     n_bytes = F.length(text_bytes()).cast("long")
-    return remove_repeats(_texts(spark, data_dir), MIN_REPEAT_BYTES).select(
+    n_repeated_words = F.aggregate(
+        "repeated_word_spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start
+    )
+    return docs.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_repeated_words.alias("n_repeated_words"),
     )
 
 

@@ -13,7 +13,8 @@ from the first of them to ``min_bytes`` after the last.
    gram is ``min_bytes`` long, so no line, however common, leaves a large bucket.
 
 Repeated runs of words are found by the same steps, on texts in which every word is replaced by a
-code of fixed length.
+code of fixed length. There a *symbol*, the unit in which suffixes start and are compared, is a
+whole code instead of a byte.
 
 A null text is an empty one, and long texts are scanned in overlapping segments. Ids may be null or
 repeated; every row counts as a document. An empty table gives no rows. Extra columns pass through,
@@ -46,7 +47,9 @@ GRAM_SHARES = (0.25, 0.92, 1.0)
 WORD_CODE_BYTES = 6
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 21) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 21, mark_words: int | None = None
+) -> DataFrame:
     """Add ``removed_spans`` and ``kept_bytes``, the UTF-8 text without those spans, to every row.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else in the
@@ -54,13 +57,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 <
     length lose everything. No match crosses documents, and shorter texts stay whole. The spans are
     the longest removed runs, ascending, as ``start`` and exclusive ``end``. ``block_bytes`` is
     about the text that is sorted at once, and has no effect on the result.
+
+    With ``mark_words``, ``repeated_word_spans`` is added as well: the spans, counted in words, that
+    are covered by runs of that many words which occur twice, however few bytes they have and
+    whatever white space parts them. They are only marked; :func:`strip_repeats` can cut them out.
     """
-    marked = _with_spans(docs, min_bytes, block_bytes)
-    others = docs.drop("removed_spans", "kept_bytes").columns
+    marked = _with_spans(docs, min_bytes, block_bytes, mark_words)
+    kept = _outside_spans(F.slice("code_spans", 1, 0), whole_characters=False)
+    added = {"removed_spans": F.col("spans"), "kept_bytes": kept}
+    if mark_words is not None:
+        added["repeated_word_spans"] = F.transform("code_spans", _counted_in_words)
     return marked.select(
-        *(F.col("row")[name].alias(name) for name in others),
-        F.col("spans").alias("removed_spans"),
-        _outside_spans(whole_characters=False).alias("kept_bytes"),
+        *(F.col("row")[name].alias(name) for name in docs.drop(*added).columns),
+        *(value.alias(name) for name, value in added.items()),
     )
 
 
@@ -79,7 +88,7 @@ def strip_repeats(
     marked = _with_spans(docs, min_bytes, block_bytes, min_words)
     is_cut = F.size("spans") + F.size("code_spans") > 0
     # As a generator, the filter on the new text cannot make Spark compute that text twice.
-    kept = F.array(_outside_spans(whole_characters=True).cast("string"))
+    kept = F.array(_outside_spans(F.col("code_spans"), whole_characters=True).cast("string"))
     marked = marked.withColumn("kept", F.explode(F.filter(kept, lambda t: ~is_cut | (t != ""))))
     columns = {name: F.col("row")[name] for name in docs.columns}
     for name, value in {"text": F.col("kept"), "n_chars": F.length("kept")}.items():
@@ -95,15 +104,15 @@ def _with_spans(
     if min_bytes < 1 or block_bytes < 1:
         raise ValueError("min_bytes and block_bytes must be positive")
     if min_words is not None and min_words < 1:
-        raise ValueError("min_words must be positive")
+        raise ValueError("min_words and mark_words must be positive")
     key = content_key("text").alias("key")
     texts = docs.select(key, text_bytes().alias("bytes"), F.lit(1).cast("long").alias("copies"))
-    spans = _merged_spans(texts, min_bytes, block_bytes)
+    spans = _merged_spans(texts, min_bytes, block_bytes, symbol_bytes=1)
     if min_words is None:
         spans = spans.withColumn("code_spans", F.slice("spans", 1, 0))
     else:
         codes = texts.mapInArrow(_code_words, texts.schema)
-        code_spans = _merged_spans(codes, min_words * WORD_CODE_BYTES, block_bytes)
+        code_spans = _merged_spans(codes, min_words * WORD_CODE_BYTES, block_bytes, WORD_CODE_BYTES)
         spans = spans.join(code_spans.withColumnRenamed("spans", "code_spans"), "key", "full")
         spans = staged(spans, "spans")
     marked = docs.select(key, F.struct("*").alias("row")).join(spans, "key", "left")
@@ -125,17 +134,35 @@ def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_row += len(texts)
 
 
+def _symbols(texts: Texts, symbol_bytes: int) -> Texts:
+    """The texts with one integer for each symbol, and with offsets that count symbols."""
+    if symbol_bytes == 1:
+        return texts
+    padded = np.zeros((len(texts.data) // symbol_bytes, 8), np.uint8)
+    padded[:, :symbol_bytes] = texts.data.reshape(-1, symbol_bytes)
+    return Texts(padded.view(np.uint64).ravel(), texts.offsets // symbol_bytes)
+
+
+def _counted_in_words(code_span: Column) -> Column:
+    return F.struct(
+        *((code_span[name] / WORD_CODE_BYTES).cast("long").alias(name) for name in ("start", "end"))
+    )
+
+
 def _word_spans(text: bytes, code_spans: list[dict[str, int]]) -> list[tuple[int, int]]:
-    """Where in ``text`` the words lie whose codes are wholly inside each of the spans."""
+    """Where in ``text`` the words lie whose codes make up each of the spans."""
     words = list(re.finditer(WORD_PATTERN.encode(), text)) if code_spans else []
-    runs = ((-(-s["start"] // WORD_CODE_BYTES), s["end"] // WORD_CODE_BYTES) for s in code_spans)
-    return [(words[first].start(), words[end - 1].end()) for first, end in runs if first < end]
+    runs = ((s["start"] // WORD_CODE_BYTES, s["end"] // WORD_CODE_BYTES) for s in code_spans)
+    return [(words[first].start(), words[end - 1].end()) for first, end in runs]
 
 
-def _merged_spans(texts: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
+def _merged_spans(
+    texts: DataFrame, min_bytes: int, block_bytes: int, symbol_bytes: int
+) -> DataFrame:
     """The ``key`` of each text that holds repeats, with their merged ``spans``."""
-    grams = sorted({max(1, round(share * min_bytes)) for share in GRAM_SHARES})
-    found = _repeated_spans(texts, min_bytes, grams, block_bytes)
+    min_symbols = min_bytes // symbol_bytes
+    grams = sorted({max(1, round(share * min_symbols)) * symbol_bytes for share in GRAM_SHARES})
+    found = _repeated_spans(texts, min_bytes, grams, block_bytes, symbol_bytes)
 
     # No span lies inside another, so in order of their starts their ends ascend as well.
     parts = F.col("parts")
@@ -155,11 +182,11 @@ def _merged_spans(texts: DataFrame, min_bytes: int, block_bytes: int) -> DataFra
 
 
 def _repeated_spans(
-    texts: DataFrame, min_bytes: int, grams: Sequence[int], block_bytes: int
+    texts: DataFrame, min_bytes: int, grams: Sequence[int], block_bytes: int, symbol_bytes: int
 ) -> DataFrame:
     """``key``, ``start`` and ``end`` of repeats in texts of ``key``, ``bytes`` and ``copies``."""
     gram_bytes, *longer_grams = grams
-    places = _contested_places(texts, min_bytes, gram_bytes)
+    places = _contested_places(texts, min_bytes, gram_bytes, symbol_bytes)
     passages = _fetch_passages(texts, places)
 
     loads = passages.groupBy("anchor").agg(F.sum("size").alias("load"))
@@ -170,33 +197,39 @@ def _repeated_spans(
 
     block = F.pmod("anchor", F.lit(2 * (load or 0) // block_bytes + 1))
     found = sortable.groupBy(block.alias("block")).applyInArrow(
-        lambda rows: _sort_block(rows, min_bytes), "passage binary, start long, end long"
+        lambda rows: _sort_block(rows, min_bytes, symbol_bytes),
+        "passage binary, start long, end long",
     )
     if n_crowded:
         divided = salted_join(passages, crowded, ["anchor"], "left_semi")
-        divided = divided.select(F.col("passage").alias("key"), "bytes", "copies")
-        further = _repeated_spans(staged(divided, "crowded"), min_bytes, longer_grams, block_bytes)
+        divided = staged(divided.selectExpr("passage AS key", "bytes", "copies"), "crowded")
+        further = _repeated_spans(divided, min_bytes, longer_grams, block_bytes, symbol_bytes)
         found = found.unionByName(further.withColumnRenamed("key", "passage"))
 
     everywhere = salted_join(places, staged(found, "repeats"), ["passage"])
     return everywhere.selectExpr("key", "offset + start AS start", "offset + end AS end")
 
 
-def _contested_places(texts: DataFrame, min_bytes: int, gram_bytes: int) -> DataFrame:
+def _contested_places(
+    texts: DataFrame, min_bytes: int, gram_bytes: int, symbol_bytes: int
+) -> DataFrame:
     """Every occurrence of a passage whose anchor occurs more than once."""
     # A long text is scanned in segments that overlap, so that each suffix belongs to just one.
     last_start = F.length("bytes") - min_bytes
-    segment = F.substring("bytes", F.col("base") + 1, CHUNK_BYTES + min_bytes - 1)
+    step = CHUNK_BYTES - CHUNK_BYTES % symbol_bytes
+    segment = F.substring("bytes", F.col("base") + 1, step + min_bytes - symbol_bytes)
     segments = (
         texts.where(last_start >= 0)
-        .withColumn("base", F.explode(F.sequence(F.lit(0), last_start, F.lit(CHUNK_BYTES))))
+        .withColumn("base", F.explode(F.sequence(F.lit(0), last_start, F.lit(step))))
         .withColumn("bytes", segment)
     )
     columns = (
         f"key {texts.schema['key'].dataType.simpleString()}, copies long, offset int, size int, "
         "anchor long, recurs boolean, passage binary"
     )
-    listing = partial(_list_passages, min_bytes=min_bytes, gram_bytes=gram_bytes)
+    listing = partial(
+        _list_passages, min_bytes=min_bytes, gram_bytes=gram_bytes, symbol_bytes=symbol_bytes
+    )
     places = checkpointed(segments.mapInArrow(listing, columns))
     is_contested = (F.sum("copies") > 1) | F.bool_or("recurs")
     contested = places.groupBy("anchor").agg(is_contested.alias("contested")).where("contested")
@@ -212,18 +245,23 @@ def _fetch_passages(texts: DataFrame, places: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("anchor", "passage", "size", "copies", "first.offset")))
         .toDF("key", "wanted")
     )
-    holders = texts.select("key", "bytes").dropDuplicates(["key"]).join(wanted, "key").drop("key")
+    # Stored keys have nullable fields. A cast left to the join would shuffle all texts once more.
+    key = F.col("key").cast(wanted.schema["key"].dataType)
+    holders = texts.select(key, "bytes").dropDuplicates(["key"]).join(wanted, "key").drop("key")
     columns = "anchor long, passage binary, size int, copies long, bytes binary"
     return staged(holders.mapInArrow(_copy_passages, columns), "passages")
 
 
 def _list_passages(
-    batches: Iterator[pa.RecordBatch], min_bytes: int, gram_bytes: int
+    batches: Iterator[pa.RecordBatch], min_bytes: int, gram_bytes: int, symbol_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first_row = 0
         for texts in Texts.of(batch["bytes"]).chunks():
-            starts, sizes, anchors, recurs = _cut_passages(texts, min_bytes, gram_bytes)
+            starts, sizes, anchors, recurs = _cut_passages(
+                _symbols(texts, symbol_bytes), min_bytes // symbol_bytes, gram_bytes // symbol_bytes
+            )
+            starts, sizes = starts * symbol_bytes, sizes * symbol_bytes
             owners = texts.owners(starts)
             rows = batch.select(["key", "copies", "base"]).take(owners + first_row)
             offsets = starts - texts.offsets[owners] + rows["base"].to_numpy()
@@ -287,14 +325,14 @@ def _copy_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             first_row += len(texts)
 
 
-def _sort_block(passages: pa.Table, min_bytes: int) -> pa.Table:
+def _sort_block(passages: pa.Table, min_bytes: int, symbol_bytes: int) -> pa.Table:
     """The spans of a block's passages that are covered by suffixes which tie with another."""
-    texts = Texts.of(passages["bytes"])
-    sizes = np.diff(texts.offsets)
+    texts = _symbols(Texts.of(passages["bytes"]), symbol_bytes)
+    sizes, depth = np.diff(texts.offsets), min_bytes // symbol_bytes
     weights = np.repeat(np.minimum(passages["copies"].to_numpy(), 2).astype(np.uint8), sizes)
     is_repeated = np.zeros(len(texts.data), bool)
-    sorter = SuffixSorter(texts.data, min_bytes)
-    for suffixes, ties in sorter.sorted_buckets(ranges(texts.offsets[:-1], sizes - min_bytes + 1)):
+    sorter = SuffixSorter(texts.data, depth)
+    for suffixes, ties in sorter.sorted_buckets(ranges(texts.offsets[:-1], sizes - depth + 1)):
         is_repeated[suffixes] = np.bincount(ties, weights[suffixes])[ties] > 1
 
     starts, ends = texts.runs(is_repeated)
@@ -302,13 +340,13 @@ def _sort_block(passages: pa.Table, min_bytes: int) -> pa.Table:
     return pa.table(
         {
             "passage": passages["passage"].take(owners),
-            "start": starts - texts.offsets[owners],
-            "end": ends - texts.offsets[owners] + min_bytes - 1,
+            "start": (starts - texts.offsets[owners]) * symbol_bytes,
+            "end": (ends - texts.offsets[owners] + depth - 1) * symbol_bytes,
         }
     )
 
 
-def _outside_spans(whole_characters: bool) -> Column:
+def _outside_spans(code_spans: Column, whole_characters: bool) -> Column:
     """The bytes of ``row.text`` that lie outside ``spans`` and the words of ``code_spans``."""
 
     def keep(text: bytes, spans: list[dict[str, int]], code_spans: list[dict[str, int]]) -> bytes:
@@ -324,4 +362,4 @@ def _outside_spans(whole_characters: bool) -> Column:
         kept = [keep(*(value.as_py() for value in row)) for row in zip(texts, spans, code_spans)]
         return pa.array(kept, pa.binary())
 
-    return F.arrow_udf(keep_all, "binary")(text_bytes("row.text"), "spans", "code_spans")
+    return F.arrow_udf(keep_all, "binary")(text_bytes("row.text"), "spans", code_spans)

@@ -25,7 +25,11 @@ _SPLITTER_STRIDE = 61
 
 
 class SuffixSorter:
-    """Orders suffixes of ``data`` by their first ``depth`` bytes."""
+    """Orders suffixes of ``data`` by their first ``depth`` bytes.
+
+    Wider integers, such as the codes of words, may stand in for the bytes. Positions and ``depth``
+    then count those, and they are ordered by the bytes that they are stored as.
+    """
 
     def __init__(self, data: np.ndarray, depth: int):
         # A comparison has three parts: one period of bytes, the ranks, and the bytes that are left.
@@ -97,9 +101,10 @@ class SuffixSorter:
 
 def _substrings(data: np.ndarray, width: int) -> np.ndarray:
     """A view with the ``width`` bytes from each position on as one comparable value."""
+    dtype = f"S{width * data.itemsize}"
     if len(data) < width:
-        return np.empty(0, f"S{width}")
-    return np.ndarray(len(data) - width + 1, f"S{width}", data, strides=(1,))
+        return np.empty(0, dtype)
+    return np.ndarray(len(data) - width + 1, dtype, data, strides=(data.itemsize,))
 
 
 def _dense_ranks(values: np.ndarray) -> np.ndarray:
